@@ -1,31 +1,44 @@
 """Reference SQL of the queries, for checking them with another engine.
 
-Each ``.sql`` file beside an operator module states, in DuckDB SQL over the
-store's tables registered as views under their own names, what one query
-returns.  ``{as_of}`` and ``{cutoff}`` stand for the store's query time and
-last compaction cutoff.
+Each ``*_sql`` module beside an operator module holds constants named
+``<QUERY>_SQL``: DuckDB SQL over the store's tables, registered as views
+under their own names, stating what one query returns.  ``{as_of}`` and
+``{cutoff}`` stand for the store's query time and last compaction cutoff.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+import importlib
 
-_PACKAGE = Path(__file__).resolve().parent
+_MODULES = [
+    "hourfold.operators.ingest_sql",
+    "hourfold.operators.rollup_sql",
+    "hourfold.operators.stats_sql",
+    "hourfold.operators.chart_sql",
+    "hourfold.operators.tiers_sql",
+    "hourfold.operators.catalog_sql",
+    "hourfold.plans.jobs_sql",
+]
 
 
-def sql_files() -> dict[str, Path]:
-    """Query name to its reference SQL file."""
-    return {p.stem: p for p in sorted(_PACKAGE.rglob("*.sql"))}
+def reference_sql() -> dict[str, str]:
+    """Query name to its reference SQL, with ``{as_of}``/``{cutoff}`` unfilled."""
+    found: dict[str, str] = {}
+    for module_name in _MODULES:
+        module = importlib.import_module(module_name)
+        for attribute, value in vars(module).items():
+            if attribute.endswith("_SQL") and isinstance(value, str):
+                found[attribute[: -len("_SQL")].lower()] = value
+    return found
 
 
 def oracle_queries(as_of: int | None = None, cutoff: int | None = None) -> dict[str, str]:
     """Reference SQL of every query that has one, parameters filled in."""
-    if as_of is None or cutoff is None:
-        from hourfold.plans.jobs import STORE_AS_OF, STORE_CUTOFF
+    from hourfold.plans.jobs import STORE_AS_OF, STORE_CUTOFF
 
-        as_of = STORE_AS_OF if as_of is None else as_of
-        cutoff = STORE_CUTOFF if cutoff is None else cutoff
+    as_of = STORE_AS_OF if as_of is None else as_of
+    cutoff = STORE_CUTOFF if cutoff is None else cutoff
     return {
-        name: path.read_text().replace("{as_of}", str(as_of)).replace("{cutoff}", str(cutoff))
-        for name, path in sql_files().items()
+        name: sql.replace("{as_of}", str(as_of)).replace("{cutoff}", str(cutoff))
+        for name, sql in reference_sql().items()
     }

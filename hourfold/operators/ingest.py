@@ -34,7 +34,7 @@ from hourfold.functions.logline import (
 from hourfold.functions.numbers import rate
 from hourfold.functions.timefmt import epoch_seconds
 from hourfold.model import KEY, RAW_COLUMNS
-from hourfold.session import bounded_broadcast
+from hourfold.session import bounded_broadcast, spread
 
 BLANK = "blank"
 MALFORMED = "malformed"
@@ -57,7 +57,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     The grammar pattern runs once per line.
     """
     fields = line_fields(F.col("value"))
-    captured = lines.withColumn("_fields", fields)
+    captured = spread(lines).withColumn("_fields", fields)
     fits = fits_grammar(F.col("_fields"))
     passthrough = [c for c in lines.columns if c != "value"]
     return captured.select(

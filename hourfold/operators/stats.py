@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.functions.numbers import percent_text, rate
+from hourfold.functions.numbers import fixed, rate
 from hourfold.functions.timefmt import minute_of
 from hourfold.model import (
     CURRENT_WINDOW,
@@ -182,43 +182,49 @@ def _total_requests() -> Column:
     return F.col("hourly_requests") + F.col("raw_requests")
 
 
-def _avg_rate() -> Column:
-    seconds = F.col("period_seconds")
-    return F.when(seconds > 0, rate(_total_requests() / seconds)).otherwise(F.lit(0.0))
-
-
-def _current_rate() -> Column:
-    return rate(F.col("current_count") / F.lit(CURRENT_WINDOW))
-
-
-def _peak_rate() -> Column:
-    candidate = F.greatest(
-        F.coalesce(F.col("hourly_peak"), F.lit(0.0)),
-        F.col("minute_peak") / F.lit(MINUTE),
-        _current_rate(),
-        F.lit(0.0),
-    )
-    return rate(candidate)
-
+def with_stats(measures: DataFrame) -> DataFrame:
+    """Add the report figures to :func:`period_measures` rows.
 
-def _uptime() -> Column:
+    Rounding repeats its argument many times, so every rounded figure is
+    computed from a column of the previous projection rather than from a
+    nested expression: the plan stays small and each value is computed once.
+    """
+    seconds = F.col("period_seconds")
     recorded = F.col("recorded_hours")
     live = F.when(F.col("live_count") > 0, F.lit(1)).otherwise(F.lit(0))
-    hours = F.greatest(F.lit(1).cast("long"), F.floor(F.col("period_seconds") / F.lit(HOUR)))
-    denominator = F.least(hours, recorded + F.lit(1))
-    share = (F.col("active_hours") + live) / denominator
-    return F.when((recorded == 0) & (live == 0), F.lit("N/A")).otherwise(percent_text(share))
-
-
-def stats_columns() -> list[Column]:
-    return [
+    hours = F.greatest(F.lit(1).cast("long"), F.floor(seconds / F.lit(HOUR)))
+    inputs = measures.select(
+        "*",
         _total_requests().alias("total_requests"),
         (F.col("hourly_errors") + F.col("raw_errors")).alias("total_errors"),
-        _avg_rate().alias("avg_req_per_sec"),
-        _current_rate().alias("current_req_per_sec"),
-        _peak_rate().alias("peak_req_per_sec"),
-        _uptime().alias("uptime"),
-    ]
+        F.when(seconds > 0, _total_requests() / seconds).alias("_avg_x"),
+        (F.col("current_count") / F.lit(CURRENT_WINDOW)).alias("_current_x"),
+        F.when((recorded == 0) & (live == 0), F.lit(None).cast("double"))
+        .otherwise((F.col("active_hours") + live) / F.least(hours, recorded + F.lit(1)) * F.lit(100))
+        .alias("_uptime_x"),
+    )
+    rated = inputs.select(
+        "*",
+        F.coalesce(rate(F.col("_avg_x")), F.lit(0.0)).alias("avg_req_per_sec"),
+        rate(F.col("_current_x")).alias("current_req_per_sec"),
+        F.when(
+            F.col("_uptime_x").isNotNull(), F.format_string("%.2f%%", fixed(F.col("_uptime_x"), 2))
+        ).alias("_uptime_text"),
+    )
+    peaked = rated.select(
+        "*",
+        F.greatest(
+            F.coalesce(F.col("hourly_peak"), F.lit(0.0)),
+            F.col("minute_peak") / F.lit(MINUTE),
+            F.col("current_req_per_sec"),
+            F.lit(0.0),
+        ).alias("_peak_x"),
+    )
+    return peaked.select(
+        "*",
+        rate(F.col("_peak_x")).alias("peak_req_per_sec"),
+        F.coalesce(F.col("_uptime_text"), F.lit("N/A")).alias("uptime"),
+    ).drop("_avg_x", "_current_x", "_uptime_x", "_uptime_text", "_peak_x")
 
 
 def _scope(keys: DataFrame, periods: list[Period], network, service, period):
@@ -238,8 +244,8 @@ def period_totals(raw, hourly, keys, periods, as_of):
 
 def avg_rate(raw, hourly, keys, periods, as_of):
     """Requests per second over each whole period, however little holds data."""
-    m = period_measures(raw, hourly, keys, periods, as_of)
-    return m.select(*KEY, "period", _avg_rate().alias("avg_req_per_sec"))
+    m = with_stats(period_measures(raw, hourly, keys, periods, as_of))
+    return m.select(*KEY, "period", "avg_req_per_sec")
 
 
 def current_rate(raw: DataFrame, keys: DataFrame, as_of: int) -> DataFrame:
@@ -258,15 +264,15 @@ def current_rate(raw: DataFrame, keys: DataFrame, as_of: int) -> DataFrame:
 def peak_rate(raw, hourly, keys, periods, as_of):
     """Largest of the period's stored hourly peaks, the busiest recent minute
     and the current rate, in requests per second."""
-    m = period_measures(raw, hourly, keys, periods, as_of)
-    return m.select(*KEY, "period", _peak_rate().alias("peak_req_per_sec"))
+    m = with_stats(period_measures(raw, hourly, keys, periods, as_of))
+    return m.select(*KEY, "period", "peak_req_per_sec")
 
 
 def uptime(raw, hourly, keys, periods, as_of):
     """Share of recorded hours with traffic, counting the live hour; ``N/A``
     without data."""
-    m = period_measures(raw, hourly, keys, periods, as_of)
-    return m.select(*KEY, "period", _uptime().alias("uptime"))
+    m = with_stats(period_measures(raw, hourly, keys, periods, as_of))
+    return m.select(*KEY, "period", "uptime")
 
 
 def period_latency(raw, hourly, keys, periods, as_of):
@@ -310,8 +316,8 @@ def service_stats(
     name raises ``ValueError``.
     """
     keys, periods = _scope(keys, periods, network, service, period)
-    m = period_measures(raw, hourly, keys, periods, as_of)
-    return m.select(*KEY, "period", *stats_columns())
+    m = with_stats(period_measures(raw, hourly, keys, periods, as_of))
+    return m.select(*KEY, "period", *STATS_COLUMNS)
 
 
 def network_overview(
@@ -326,5 +332,5 @@ def network_overview(
     """Stats of every service of a network, idle ones included, with each
     service's all-time request total.  One ``as_of`` serves all rows."""
     keys, periods = _scope(keys, periods, network, None, period)
-    m = period_measures(raw, hourly, keys, periods, as_of, all_time=True)
-    return m.select(*KEY, "period", *stats_columns(), "total_all_time")
+    m = with_stats(period_measures(raw, hourly, keys, periods, as_of, all_time=True))
+    return m.select(*KEY, "period", *STATS_COLUMNS, "total_all_time")

@@ -39,6 +39,19 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/hourfold/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over every core before per-row heavy work.
+
+    A few large files can arrive as fewer splits than there are cores; then
+    the rows are dealt round-robin.  An input that already has enough
+    partitions, as any large one has, is returned unchanged: no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``limit`` rows.
 

@@ -36,6 +36,17 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("date", F.date_from_unix_date(F.floor(F.col("ts") / F.lit(DAY)).cast("int")))
 
 
+def clustered_by_partition(events: DataFrame) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task opens a file in every (network, date) folder it
+    meets.  The rebalance hint lets adaptive execution split a hot folder's
+    rows over several tasks and merge small ones, so a network holding a
+    third of all traffic does not land in one task.
+    """
+    return with_event_date(events.select(*RAW_COLUMNS)).hint("rebalance", *RAW_PARTITIONS)
+
+
 def append_raw(events: DataFrame, path: str) -> None:
     """Append typed request events to a raw tier table.
 
@@ -44,7 +55,7 @@ def append_raw(events: DataFrame, path: str) -> None:
     files are never overwritten.
     """
     (
-        with_event_date(events.select(*RAW_COLUMNS))
+        clustered_by_partition(events)
         .write.mode("append")
         .partitionBy(*RAW_PARTITIONS)
         .parquet(path)
@@ -104,7 +115,7 @@ class TierStore:
         raw_path = self._version_path(version, "raw")
         hourly_path = self._version_path(version, "hourly")
         (
-            with_event_date(raw.select(*RAW_COLUMNS))
+            clustered_by_partition(raw)
             .write.mode("overwrite")
             .partitionBy(*RAW_PARTITIONS)
             .parquet(raw_path)

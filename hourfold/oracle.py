@@ -32,13 +32,15 @@ def reference_sql() -> dict[str, str]:
     return found
 
 
-def oracle_queries(as_of: int | None = None, cutoff: int | None = None) -> dict[str, str]:
-    """Reference SQL of every query that has one, parameters filled in."""
+def fill(sql: str, as_of: int | None = None, cutoff: int | None = None) -> str:
+    """Replace ``{as_of}`` and ``{cutoff}`` (default: the store's moment)."""
     from hourfold.plans.jobs import STORE_AS_OF, STORE_CUTOFF
 
     as_of = STORE_AS_OF if as_of is None else as_of
     cutoff = STORE_CUTOFF if cutoff is None else cutoff
-    return {
-        name: sql.replace("{as_of}", str(as_of)).replace("{cutoff}", str(cutoff))
-        for name, sql in reference_sql().items()
-    }
+    return sql.replace("{as_of}", str(as_of)).replace("{cutoff}", str(cutoff))
+
+
+def oracle_queries(as_of: int | None = None, cutoff: int | None = None) -> dict[str, str]:
+    """Reference SQL of every query that has one, parameters filled in."""
+    return {name: fill(sql, as_of, cutoff) for name, sql in reference_sql().items()}

@@ -46,6 +46,8 @@ def spread(df: DataFrame) -> DataFrame:
     the rows are dealt round-robin.  An input that already has enough
     partitions, as any large one has, is returned unchanged: no shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -12,6 +12,8 @@ replayed batch a no-op.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +77,12 @@ def read_raw(spark: SparkSession, path: str, since: int | None = None) -> DataFr
     return df.select(*RAW_COLUMNS)
 
 
-class TierStore:
-    """Versioned snapshots of both tiers under ``root``."""
+class SnapshotStore:
+    """Versioned snapshots of named tables under ``root``.
+
+    ``v=<version>/<table>`` folders hold the tables of a version; the
+    ``_commits`` table lists committed versions.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -102,18 +108,42 @@ class TierStore:
         commits = self._commits()
         return commits is not None and commits.filter(F.col("version") == version).limit(1).count() > 0
 
-    def _version_path(self, version: int, tier: str) -> str:
-        return f"{self.root}/v={version:010d}/{tier}"
+    def path(self, version: int, table: str) -> str:
+        return f"{self.root}/v={version:010d}/{table}"
+
+    def write(self, version: int, table: str, df: DataFrame) -> None:
+        """Write one table of an uncommitted version (replacing a partial one)."""
+        df.write.mode("overwrite").parquet(self.path(version, table))
+
+    def read_table(self, version: int, table: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(version, table))
 
-    def publish(self, version: int, raw: DataFrame, hourly: DataFrame) -> bool:
+    def commit(self, version: int, raw_rows: int | None = None, hourly_rows: int | None = None) -> None:
+        """Make ``version`` visible; call after all its tables are written."""
+        row = self.spark.createDataFrame([(version, raw_rows, hourly_rows)], schema=_COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+
+
+class TierStore(SnapshotStore):
+    """Versioned snapshots of both tiers, plus any tables derived from them."""
+
+    def publish(
+        self,
+        version: int,
+        raw: DataFrame,
+        hourly: DataFrame,
+        derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
+    ) -> bool:
         """Write both tiers as ``version`` and commit it.
 
-        Returns False, writing nothing, if the version is already committed.
+        ``derive`` computes further tables of the version from the tiers as
+        written.  Returns False, writing nothing, if the version is already
+        committed.
         """
         if self.is_committed(version):
             return False
-        raw_path = self._version_path(version, "raw")
-        hourly_path = self._version_path(version, "hourly")
+        raw_path = self.path(version, "raw")
+        hourly_path = self.path(version, "hourly")
         (
             clustered_by_partition(raw)
             .write.mode("overwrite")
@@ -121,12 +151,10 @@ class TierStore:
             .parquet(raw_path)
         )
         hourly.select(*HOURLY_COLUMNS).write.mode("overwrite").parquet(hourly_path)
-        written_raw = self.spark.read.schema(_RAW_STORED_SCHEMA).parquet(raw_path).count()
-        written_hourly = self.spark.read.schema(HOURLY_SCHEMA).parquet(hourly_path).count()
-        commit = self.spark.createDataFrame(
-            [(version, written_raw, written_hourly)], schema=_COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        written_raw, written_hourly = self.read(version)
+        for name, table in (derive(written_raw, written_hourly) if derive else {}).items():
+            self.write(version, name, table)
+        self.commit(version, written_raw.count(), written_hourly.count())
         return True
 
     def read(self, version: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -137,6 +165,6 @@ class TierStore:
             empty_raw = self.spark.createDataFrame([], RAW_SCHEMA)
             empty_hourly = self.spark.createDataFrame([], HOURLY_SCHEMA)
             return empty_raw, empty_hourly
-        raw = read_raw(self.spark, self._version_path(version, "raw"))
-        hourly = self.spark.read.schema(HOURLY_SCHEMA).parquet(self._version_path(version, "hourly"))
+        raw = read_raw(self.spark, self.path(version, "raw"))
+        hourly = self.spark.read.schema(HOURLY_SCHEMA).parquet(self.path(version, "hourly"))
         return raw, hourly

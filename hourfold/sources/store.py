@@ -8,6 +8,11 @@ highest committed version and so see both old tiers or both new ones.  A
 version that was started but never committed is invisible and is simply
 written again.  A committed version is never rewritten, which makes a
 replayed batch a no-op.
+
+The hourly tier of a version is a set of UTC-day folders.  A version writes
+only the days it changes and its commit row lists, for every day, the
+version whose folder holds it; a compaction that touches the last few days
+therefore never rewrites months of history.
 """
 
 from __future__ import annotations
@@ -24,13 +29,21 @@ from hourfold.model import DAY, HOURLY_COLUMNS, HOURLY_SCHEMA, RAW_COLUMNS, RAW_
 RAW_PARTITIONS = ["network", "date"]
 
 _RAW_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("date", T.DateType())])
+_DAY_ENTRY = T.StructType([T.StructField("date", T.StringType()), T.StructField("version", T.LongType())])
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("raw_rows", T.LongType()),
         T.StructField("hourly_rows", T.LongType()),
+        T.StructField("hourly_days", T.ArrayType(_DAY_ENTRY)),
     ]
 )
+_HOURLY_STORED_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("date", T.DateType())])
+
+
+def hour_date(hour_ts):
+    """UTC day of an hour start, the partition of the stored hourly tier."""
+    return F.date_from_unix_date(F.floor(hour_ts / F.lit(DAY)).cast("int"))
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -104,9 +117,15 @@ class SnapshotStore:
         row = commits.agg(F.max("version").alias("v")).collect()[0]
         return None if row["v"] is None else int(row["v"])
 
-    def is_committed(self, version: int) -> bool:
+    def _commit_row(self, version: int):
         commits = self._commits()
-        return commits is not None and commits.filter(F.col("version") == version).limit(1).count() > 0
+        if commits is None:
+            return None
+        rows = commits.filter(F.col("version") == version).limit(1).collect()
+        return rows[0] if rows else None
+
+    def is_committed(self, version: int) -> bool:
+        return self._commit_row(version) is not None
 
     def path(self, version: int, table: str) -> str:
         return f"{self.root}/v={version:010d}/{table}"
@@ -118,27 +137,47 @@ class SnapshotStore:
     def read_table(self, version: int, table: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(version, table))
 
-    def commit(self, version: int, raw_rows: int | None = None, hourly_rows: int | None = None) -> None:
+    def commit(
+        self,
+        version: int,
+        raw_rows: int | None = None,
+        hourly_rows: int | None = None,
+        hourly_days: list[tuple[str, int]] | None = None,
+    ) -> None:
         """Make ``version`` visible; call after all its tables are written."""
-        row = self.spark.createDataFrame([(version, raw_rows, hourly_rows)], schema=_COMMIT_SCHEMA)
+        days = None if hourly_days is None else [{"date": d, "version": v} for d, v in sorted(hourly_days)]
+        row = self.spark.createDataFrame([(version, raw_rows, hourly_rows, days)], schema=_COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
 
 class TierStore(SnapshotStore):
     """Versioned snapshots of both tiers, plus any tables derived from them."""
 
+    def hourly_days(self, version: int | None) -> dict[str, int]:
+        """Day (``YYYY-MM-DD``) to the version whose folder holds it."""
+        if version is None:
+            return {}
+        row = self._commit_row(version)
+        if row is None:
+            raise ValueError(f"version {version} is not committed")
+        return {entry["date"]: int(entry["version"]) for entry in (row["hourly_days"] or [])}
+
     def publish(
         self,
         version: int,
         raw: DataFrame,
         hourly: DataFrame,
         derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
+        base: int | None = None,
+        replaced_days: list[str] | None = None,
     ) -> bool:
         """Write both tiers as ``version`` and commit it.
 
-        ``derive`` computes further tables of the version from the tiers as
-        written.  Returns False, writing nothing, if the version is already
-        committed.
+        Without ``base``, ``hourly`` is the whole hourly tier.  With it,
+        ``hourly`` holds the complete rows of ``replaced_days`` only and the
+        other days are those of version ``base``.  ``derive`` computes
+        further tables of the version from the tiers as written.  Returns
+        False, writing nothing, if the version is already committed.
         """
         if self.is_committed(version):
             return False
@@ -150,21 +189,46 @@ class TierStore(SnapshotStore):
             .partitionBy(*RAW_PARTITIONS)
             .parquet(raw_path)
         )
-        hourly.select(*HOURLY_COLUMNS).write.mode("overwrite").parquet(hourly_path)
-        written_raw, written_hourly = self.read(version)
-        for name, table in (derive(written_raw, written_hourly) if derive else {}).items():
-            self.write(version, name, table)
-        self.commit(version, written_raw.count(), written_hourly.count())
+        (
+            hourly.select(*HOURLY_COLUMNS)
+            .withColumn("date", hour_date(F.col("hour_ts")))
+            .hint("rebalance", "date")
+            .write.mode("overwrite")
+            .partitionBy("date")
+            .parquet(hourly_path)
+        )
+        written = self.spark.read.schema(_HOURLY_STORED_SCHEMA).parquet(hourly_path)
+        days = {str(r["date"]): version for r in written.select("date").distinct().collect()}
+        if base is not None:
+            kept = {d: v for d, v in self.hourly_days(base).items() if d not in set(replaced_days or [])}
+            days = {**kept, **days}
+        written_raw = read_raw(self.spark, raw_path)
+        if derive is not None:
+            for name, table in derive(written_raw, self._read_days(days)).items():
+                self.write(version, name, table)
+        self.commit(version, written_raw.count(), None, list(days.items()))
         return True
 
+    def _read_days(self, days: dict[str, int]) -> DataFrame:
+        if not days:
+            return self.spark.createDataFrame([], HOURLY_SCHEMA)
+        paths = [f"{self.path(v, 'hourly')}/date={d}" for d, v in sorted(days.items())]
+        return self.spark.read.schema(HOURLY_SCHEMA).parquet(*paths).select(*HOURLY_COLUMNS)
+
+    def read_raw(self, version: int | None) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return read_raw(self.spark, self.path(version, "raw"))
+
+    def read_hourly(self, version: int | None, days: list[str] | None = None) -> DataFrame:
+        """The hourly tier of ``version``, or only its ``days``."""
+        held = self.hourly_days(version)
+        if days is not None:
+            held = {d: v for d, v in held.items() if d in set(days)}
+        return self._read_days(held)
+
     def read(self, version: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Both tiers of ``version`` (default: the latest committed one)."""
         if version is None:
             version = self.latest()
-        if version is None:
-            empty_raw = self.spark.createDataFrame([], RAW_SCHEMA)
-            empty_hourly = self.spark.createDataFrame([], HOURLY_SCHEMA)
-            return empty_raw, empty_hourly
-        raw = read_raw(self.spark, self.path(version, "raw"))
-        hourly = self.spark.read.schema(HOURLY_SCHEMA).parquet(self.path(version, "hourly"))
-        return raw, hourly
+        return self.read_raw(version), self.read_hourly(version)

@@ -20,13 +20,14 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourfold.model import LIVE_WINDOW, Period
 from hourfold.operators.ingest import import_events
-from hourfold.operators.rollup import compact
+from hourfold.operators.rollup import before, hour_partials, merge_rollups, raw_retention
 from hourfold.operators.stats import service_stats
-from hourfold.sources.store import TierStore
+from hourfold.sources.store import TierStore, hour_date
 from hourfold.streaming.source import log_segment_stream, trigger_options
 
 COMPACT_TRIGGER_SECONDS = 5
@@ -50,24 +51,45 @@ def compaction_batch(
         if store.is_committed(version):
             return
         now = clock(batch_id)
-        raw, hourly = store.read(store.latest())
+        derive = None
+        if keys is not None and periods:
+            # Stats are computed from the tiers as written, before commit.
+            def derive(raw_written: DataFrame, hourly_written: DataFrame) -> dict[str, DataFrame]:
+                return {"stats": service_stats(raw_written, hourly_written, keys, periods, now)}
+
         events = import_events(lines, host_map).persist()
         try:
-            new_raw, new_hourly = compact(raw.unionByName(events), hourly, now - LIVE_WINDOW)
-            derived = None
-            if keys is not None and periods:
-                # Stats are computed from the tiers as written, before commit.
-                def derive(raw_written: DataFrame, hourly_written: DataFrame) -> dict[str, DataFrame]:
-                    return {"stats": service_stats(raw_written, hourly_written, keys, periods, now)}
-
-                derived = derive
-            store.publish(version, new_raw, new_hourly, derived)
+            compact_into(store, version, events, now - LIVE_WINDOW, derive)
         finally:
             events.unpersist()
 
     return process
 
 
+def compact_into(
+    store: TierStore,
+    version: int,
+    events: DataFrame,
+    cutoff: int,
+    derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
+) -> bool:
+    """Add ``events`` to the store's latest raw tier, compact at ``cutoff``
+    and publish the result as ``version``.
+
+    Only the days whose hourly rows change are read, merged and written;
+    every other day stays in the folder of the version that wrote it.
+    """
+    previous = store.latest()
+    raw = store.read_raw(previous).unionByName(events)
+    delta = hour_partials(before(raw, cutoff)).persist()
+    try:
+        days = [str(r["date"]) for r in delta.select(hour_date(F.col("hour_ts")).alias("date")).distinct().collect()]
+        merged = merge_rollups(store.read_hourly(previous, days), delta)
+        return store.publish(version, raw_retention(raw, cutoff), merged, derive, base=previous, replaced_days=days)
+    finally:
+        delta.unpersist()
+
+
 def start_compaction(
     spark: SparkSession,
     folder: str,

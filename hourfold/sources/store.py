@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourfold.model import DAY, HOURLY_COLUMNS, HOURLY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from hourfold.model import DAY, HOURLY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 RAW_PARTITIONS = ["network", "date"]
 
@@ -35,15 +35,17 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("raw_rows", T.LongType()),
         T.StructField("hourly_rows", T.LongType()),
-        T.StructField("hourly_days", T.ArrayType(_DAY_ENTRY)),
+        T.StructField("day_folders", T.ArrayType(_DAY_ENTRY)),
     ]
 )
-_HOURLY_STORED_SCHEMA = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
 
-def hour_date(hour_ts):
-    """UTC day of an hour start, the partition of the stored hourly tier."""
-    return F.date_from_unix_date(F.floor(hour_ts / F.lit(DAY)).cast("int"))
+def utc_date(t):
+    """UTC day of epoch second ``t``: the day folder of a day-partitioned table."""
+    return F.date_from_unix_date(F.floor(t / F.lit(DAY)).cast("int"))
+
+
+hour_date = utc_date
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -94,9 +96,16 @@ class SnapshotStore:
     """Versioned snapshots of named tables under ``root``.
 
     ``v=<version>/<table>`` folders hold the tables of a version; the
-    ``_commits`` table lists committed versions.
+    ``_commits`` table lists committed versions.  One table of a store may
+    be kept in UTC-day folders (``day_table``): a version then writes only
+    the days it changes, and its commit row maps every day to the version
+    whose folder holds it.
     """
 
+    day_table: str = ""
+    day_schema: T.StructType = T.StructType([])
+    day_time_column: str = ""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -137,30 +146,78 @@ class SnapshotStore:
     def read_table(self, version: int, table: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(version, table))
 
-    def commit(
-        self,
-        version: int,
-        raw_rows: int | None = None,
-        hourly_rows: int | None = None,
-        hourly_days: list[tuple[str, int]] | None = None,
-    ) -> None:
+    def commit(self, version: int, raw_rows: int | None = None, day_folders: dict[str, int] | None = None) -> None:
         """Make ``version`` visible; call after all its tables are written."""
-        days = None if hourly_days is None else [{"date": d, "version": v} for d, v in sorted(hourly_days)]
-        row = self.spark.createDataFrame([(version, raw_rows, hourly_rows, days)], schema=_COMMIT_SCHEMA)
+        days = None
+        if day_folders is not None:
+            days = [{"date": d, "version": v} for d, v in sorted(day_folders.items())]
+        row = self.spark.createDataFrame([(version, raw_rows, None, days)], schema=_COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
+    # --- the day-partitioned table ------------------------------------------
 
-class TierStore(SnapshotStore):
-    """Versioned snapshots of both tiers, plus any tables derived from them."""
-
-    def hourly_days(self, version: int | None) -> dict[str, int]:
+    def day_folders(self, version: int | None) -> dict[str, int]:
         """Day (``YYYY-MM-DD``) to the version whose folder holds it."""
         if version is None:
             return {}
         row = self._commit_row(version)
         if row is None:
             raise ValueError(f"version {version} is not committed")
-        return {entry["date"]: int(entry["version"]) for entry in (row["hourly_days"] or [])}
+        return {entry["date"]: int(entry["version"]) for entry in (row["day_folders"] or [])}
+
+    def write_days(
+        self, version: int, rows: DataFrame, base: int | None = None, replaced_days: list[str] | None = None
+    ) -> dict[str, int]:
+        """Write ``rows`` of the day table into day folders of ``version``.
+
+        Without ``base`` they are the whole table; with it they hold the
+        complete rows of ``replaced_days`` and every other day is kept from
+        version ``base``.  Returns the day folders of the new version.
+        """
+        columns = self.day_schema.names
+        target = self.path(version, self.day_table)
+        (
+            rows.select(*columns)
+            .withColumn("date", utc_date(F.col(self.day_time_column)))
+            .hint("rebalance", "date")
+            .write.mode("overwrite")
+            .partitionBy("date")
+            .parquet(target)
+        )
+        stored = T.StructType(self.day_schema.fields + [T.StructField("date", T.DateType())])
+        written = self.spark.read.schema(stored).parquet(target)
+        days = {str(r["date"]): version for r in written.select("date").distinct().collect()}
+        if base is None:
+            return days
+        replaced = set(replaced_days or [])
+        kept = {d: v for d, v in self.day_folders(base).items() if d not in replaced}
+        return {**kept, **days}
+
+    def read_days(self, days: dict[str, int]) -> DataFrame:
+        if not days:
+            return self.spark.createDataFrame([], self.day_schema)
+        paths = [f"{self.path(v, self.day_table)}/date={d}" for d, v in sorted(days.items())]
+        return self.spark.read.schema(self.day_schema).parquet(*paths).select(*self.day_schema.names)
+
+    def read_day_table(self, version: int | None, days: list[str] | None = None) -> DataFrame:
+        """The day table of ``version``, or only its ``days``."""
+        held = self.day_folders(version)
+        if days is not None:
+            wanted = set(days)
+            held = {d: v for d, v in held.items() if d in wanted}
+        return self.read_days(held)
+
+
+class TierStore(SnapshotStore):
+    """Versioned snapshots of both tiers, plus any tables derived from them.
+
+    The raw tier (an hour or so of requests) is written whole in each
+    version; the hourly tier is the day table.
+    """
+
+    day_table = "hourly"
+    day_schema = HOURLY_SCHEMA
+    day_time_column = "hour_ts"
 
     def publish(
         self,
@@ -182,39 +239,20 @@ class TierStore(SnapshotStore):
         if self.is_committed(version):
             return False
         raw_path = self.path(version, "raw")
-        hourly_path = self.path(version, "hourly")
         (
             clustered_by_partition(raw)
             .write.mode("overwrite")
             .partitionBy(*RAW_PARTITIONS)
             .parquet(raw_path)
         )
-        (
-            hourly.select(*HOURLY_COLUMNS)
-            .withColumn("date", hour_date(F.col("hour_ts")))
-            .hint("rebalance", "date")
-            .write.mode("overwrite")
-            .partitionBy("date")
-            .parquet(hourly_path)
-        )
-        written = self.spark.read.schema(_HOURLY_STORED_SCHEMA).parquet(hourly_path)
-        days = {str(r["date"]): version for r in written.select("date").distinct().collect()}
-        if base is not None:
-            kept = {d: v for d, v in self.hourly_days(base).items() if d not in set(replaced_days or [])}
-            days = {**kept, **days}
+        days = self.write_days(version, hourly, base, replaced_days)
         written_raw = read_raw(self.spark, raw_path)
         if derive is not None:
-            for name, table in derive(written_raw, self._read_days(days)).items():
+            for name, table in derive(written_raw, self.read_days(days)).items():
                 self.write(version, name, table)
-        self.commit(version, written_raw.count(), None, list(days.items()))
+        self.commit(version, written_raw.count(), days)
         return True
 
-    def _read_days(self, days: dict[str, int]) -> DataFrame:
-        if not days:
-            return self.spark.createDataFrame([], HOURLY_SCHEMA)
-        paths = [f"{self.path(v, 'hourly')}/date={d}" for d, v in sorted(days.items())]
-        return self.spark.read.schema(HOURLY_SCHEMA).parquet(*paths).select(*HOURLY_COLUMNS)
-
     def read_raw(self, version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], RAW_SCHEMA)
@@ -222,10 +260,7 @@ class TierStore(SnapshotStore):
 
     def read_hourly(self, version: int | None, days: list[str] | None = None) -> DataFrame:
         """The hourly tier of ``version``, or only its ``days``."""
-        held = self.hourly_days(version)
-        if days is not None:
-            held = {d: v for d, v in held.items() if d in set(days)}
-        return self._read_days(held)
+        return self.read_day_table(version, days)
 
     def read(self, version: int | None = None) -> tuple[DataFrame, DataFrame]:
         """Both tiers of ``version`` (default: the latest committed one)."""

@@ -3,10 +3,11 @@
 Each micro-batch aggregates its own events per minute (map-side first, so a
 busy key is never one task), then upserts the changed minutes into the
 output table: the batch's partial counts are added to the stored ones and
-the table is published as version ``batch_id + 1``.  Late lines update
-their own minute whenever they arrive; nothing is dropped for lateness, and
-there is no streaming state to grow: the table is the state.  A replayed
-batch finds its version committed and does nothing.
+the table is published as version ``batch_id + 1``.  The table is kept in
+UTC-day folders and a batch rewrites only the days it touches.  Late lines
+update their own minute whenever they arrive; nothing is dropped for
+lateness, and there is no streaming state to grow: the table is the state.
+A replayed batch finds its version committed and does nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourfold.functions.timefmt import minute_of
 from hourfold.model import ERROR_STATUS, KEY
 from hourfold.operators.ingest import import_events
-from hourfold.sources.store import SnapshotStore
+from hourfold.sources.store import SnapshotStore, utc_date
 from hourfold.streaming.source import log_segment_stream, trigger_options
 
 MINUTE_COUNTS_SCHEMA = T.StructType(
@@ -34,7 +35,14 @@ MINUTE_COUNTS_SCHEMA = T.StructType(
     ]
 )
 MINUTE_KEY = KEY + ["minute_ts"]
-TABLE = "minutes"
+
+
+class MinuteStore(SnapshotStore):
+    """Versions of the minute-count table, kept in UTC-day folders."""
+
+    day_table = "minutes"
+    day_schema = MINUTE_COUNTS_SCHEMA
+    day_time_column = "minute_ts"
 
 
 def minute_partials(events: DataFrame) -> DataFrame:
@@ -57,23 +65,26 @@ def upsert_minutes(stored: DataFrame, partials: DataFrame) -> DataFrame:
 
 def read_minute_counts(spark: SparkSession, table_root: str) -> DataFrame:
     """The latest committed minute counts (empty before the first batch)."""
-    store = SnapshotStore(spark, table_root)
-    version = store.latest()
-    if version is None:
-        return spark.createDataFrame([], MINUTE_COUNTS_SCHEMA)
-    return store.read_table(version, TABLE, MINUTE_COUNTS_SCHEMA)
+    store = MinuteStore(spark, table_root)
+    return store.read_day_table(store.latest())
 
 
 def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFrame) -> Callable[[DataFrame, int], None]:
-    store = SnapshotStore(spark, table_root)
+    store = MinuteStore(spark, table_root)
 
     def process(lines: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.is_committed(version):
             return
-        partials = minute_partials(import_events(lines, host_map))
-        store.write(version, TABLE, upsert_minutes(read_minute_counts(spark, table_root), partials))
-        store.commit(version)
+        partials = minute_partials(import_events(lines, host_map)).persist()
+        try:
+            day_rows = partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()
+            days = [str(r["date"]) for r in day_rows]
+            previous = store.latest()
+            merged = upsert_minutes(store.read_day_table(previous, days), partials)
+            store.commit(version, None, store.write_days(version, merged, previous, days))
+        finally:
+            partials.unpersist()
 
     return process
 

@@ -8,7 +8,7 @@ such as 0.015 (exactly 0.01499999...) or 1.005; hence :func:`fixed`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**27 + 1: Veltkamp's constant for splitting a double into two halves
@@ -51,8 +51,12 @@ def percent_text(share: Column) -> Column:
 def _trimmed_decimal(x: Column, digits: int) -> Column:
     """``x`` rounded to at most ``digits`` decimals, trailing zeros dropped,
     with comma thousands separators in the whole part."""
+    return _trimmed_rounded(fixed(x, digits), digits)
+
+
+def _trimmed_rounded(rounded: Column, digits: int) -> Column:
     scale = 10**digits
-    units = F.round(fixed(x, digits) * F.lit(scale)).cast("long")
+    units = F.round(rounded * F.lit(scale)).cast("long")
     whole = F.format_number(F.floor(units / F.lit(scale)), 0)
     part = F.pmod(units, F.lit(scale))
     decimals = F.regexp_replace(F.lpad(part.cast("string"), digits, "0"), "0+$", "")
@@ -74,6 +78,28 @@ def compact_number(x: Column) -> Column:
     )
 
 
+def with_compact_number(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``, :func:`compact_number` of column ``source``.
+
+    The scaled value is projected first and rounded from that column, so
+    the rounding expressions stay small however many figures a report
+    formats.
+    """
+    x = F.col(source)
+    tmp = f"_{target}"
+    divisor = F.when(x >= 1e9, F.lit(1e9)).when(x >= 1e6, F.lit(1e6)).when(x >= 1e3, F.lit(1e3)).otherwise(F.lit(1.0))
+    suffix = F.when(x >= 1e9, F.lit("B")).when(x >= 1e6, F.lit("M")).when(x >= 1e3, F.lit("K")).otherwise(F.lit(""))
+    scaled = df.select("*", (x / divisor).alias(f"{tmp}_v"), suffix.alias(f"{tmp}_s"))
+    value = F.col(f"{tmp}_v")
+    rounded = scaled.select("*", fixed(value, 2).alias(f"{tmp}_2"), fixed(value, 3).alias(f"{tmp}_3"))
+    text = (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.col(f"{tmp}_s") != "", F.concat(F.format_string("%.2f", F.col(f"{tmp}_2")), F.col(f"{tmp}_s")))
+        .otherwise(_trimmed_rounded(F.col(f"{tmp}_3"), 3))
+    )
+    return rounded.withColumn(target, text).drop(f"{tmp}_v", f"{tmp}_s", f"{tmp}_2", f"{tmp}_3")
+
+
 def full_number(x: Column) -> Column:
     """Whole number with comma thousands separators: ``1,234,567``."""
     return F.format_number(x, 0)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.functions.numbers import compact_number, full_number
+from hourfold.functions.numbers import full_number, with_compact_number
 from hourfold.model import KEY, PERIOD_TITLES
 
 # Display order of the services of a network.
@@ -38,6 +38,12 @@ def status_board(stats: DataFrame, endpoints: DataFrame) -> DataFrame:
     the figures as display text (English, UTC, whatever the session)."""
     endpoint = endpoints.select(*KEY, "url", "label").dropDuplicates(KEY)
     joined = stats.join(endpoint, on=KEY, how="left")
+    for source, target in (
+        ("avg_req_per_sec", "avg_text"),
+        ("current_req_per_sec", "current_text"),
+        ("peak_req_per_sec", "peak_text"),
+    ):
+        joined = with_compact_number(joined, source, target)
     return joined.select(
         *KEY,
         "period",
@@ -45,9 +51,9 @@ def status_board(stats: DataFrame, endpoints: DataFrame) -> DataFrame:
         "label",
         _period_title(F.col("period")).alias("title"),
         full_number(F.col("total_requests")).alias("total_requests_text"),
-        compact_number(F.col("avg_req_per_sec")).alias("avg_text"),
-        compact_number(F.col("current_req_per_sec")).alias("current_text"),
-        compact_number(F.col("peak_req_per_sec")).alias("peak_text"),
+        "avg_text",
+        "current_text",
+        "peak_text",
         F.col("uptime").alias("uptime_text"),
     )
 

@@ -61,3 +61,14 @@ def test_bucket_labels_are_utc_english_whatever_the_session_zone(spark):
         assert text == "28/Feb/2026:06:41:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_staged_compact_number_matches_the_expression(spark):
+    from hourfold.functions.numbers import with_compact_number
+
+    inputs = [0.0004, 0.07, 999.0, 1000.0, 1005.0, 999999.0, 1234567.0, 1e9, 0.0, 12.5, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(inputs)], "i int, x double")
+    staged = [r.t for r in with_compact_number(df, "x", "t").orderBy("i").collect()]
+    direct = [r[0] for r in df.orderBy("i").select(compact_number(F.col("x"))).collect()]
+    assert staged == direct
+    assert staged[-1] is None

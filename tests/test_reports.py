@@ -106,3 +106,34 @@ def test_unknown_names_are_rejected(spark):
         raise AssertionError(f"accepted {scope}")
     one = stats.service_stats(raw, hourly, keys, list(DEFAULT_PERIODS), T, network="testnet", period="daily")
     assert one.count() == 3
+
+
+def test_json_documents_carry_the_report_rows(spark):
+    import json
+
+    from hourfold.plans import reports
+
+    raw, hourly = _tiers(spark)
+    keys = spark.createDataFrame(KEYS, "network string, service string")
+    periods = list(DEFAULT_PERIODS)
+    report = stats.service_stats(raw, hourly, keys, periods, T)
+    charts = chart.traffic_chart(raw, hourly, keys, periods, T)
+    overview = stats.network_overview(raw, hourly, keys, periods, T)
+    docs = reports.report_documents(report, charts, overview).collect()
+    kinds = [d.kind for d in docs]
+    assert kinds.count("stats") == 24 and kinds.count("chart") == 24 and kinds.count("overview") == 8
+    by_key = {(d.kind, d.network, d.service, d.period): json.loads(d.doc) for d in docs}
+    first = by_key[("stats", "mainnet", "rpc", "daily")]
+    assert first == {
+        "network": "mainnet", "service": "rpc", "period": "daily", "totalRequests": 30, "totalErrors": 5,
+        "avgReqPerSec": 0.0003, "currentReqPerSec": 0.07, "peakReqPerSec": 0.1, "uptime": "100.00%",
+    }
+    daily = by_key[("chart", "mainnet", "rpc", "daily")]["data"]
+    assert len(daily) == 24 and daily[0] == {"time": "13:00", "totalRequests": 3} and daily[-1]["totalRequests"] == 4
+    services = by_key[("overview", "mainnet", None, "daily")]["services"]
+    assert list(services) == ["rpc", "wss", "validator_api"]
+    assert services["wss"] == {
+        "stats": {"totalRequests": 2, "totalErrors": 0, "avgReqPerSec": 0.0, "currentReqPerSec": 0.0,
+                  "peakReqPerSec": 0.02, "uptime": "66.67%"},
+        "totalAllTime": 2,
+    }

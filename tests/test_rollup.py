@@ -114,3 +114,19 @@ def test_late_arrivals_flag_stored_hours(spark):
     stored = _hourly(spark, [("n", "s", H, 3, 0, 0.1, 0.05)])
     rows = {r.hour_ts: (r.late_events, r.stored) for r in rollup.late_arrivals(raw, stored, H + 3600).collect()}
     assert rows == {H: (2, True), H - 3600: (1, False)}
+
+
+def test_replay_job_equals_twelve_compactions_of_the_store(spark, sf001):
+    from hourfold.plans import jobs
+    from hourfold.sources.tables import TrafficTables
+
+    tables = TrafficTables(spark, sf001)
+    replayed = _tuples(jobs.compaction_replay_job(spark, sf001))
+    step_raw, step_hourly = tables.raw(), tables.hourly()
+    for k in range(1, 13):
+        step_raw, step_hourly = rollup.compact(step_raw, step_hourly, jobs.STORE_CUTOFF + 300 * k)
+    stepped = _tuples(step_hourly)
+    assert [r[:5] for r in replayed] == [r[:5] for r in stepped]
+    for a, b in zip(replayed, stepped):
+        assert (a[5] is None) == (b[5] is None) and (a[5] is None or abs(a[5] - b[5]) <= 1e-9 * max(1.0, abs(b[5])))
+        assert a[6] == b[6]

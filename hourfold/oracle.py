@@ -17,6 +17,7 @@ _MODULES = [
     "hourfold.operators.chart_sql",
     "hourfold.operators.tiers_sql",
     "hourfold.operators.catalog_sql",
+    "hourfold.operators.health_sql",
     "hourfold.plans.jobs_sql",
     "hourfold.plans.reports_sql",
 ]

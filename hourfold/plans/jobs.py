@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hourfold.model import HOURLY_SCHEMA, KEY, RAW_COLUMNS, load_periods
-from hourfold.operators import catalog, chart, ingest, rollup, stats, tiers
+from hourfold.model import HOURLY_SCHEMA, KEY, RAW_COLUMNS, load_periods, select_periods
+from hourfold.operators import catalog, chart, health, ingest, rollup, stats, tiers
 from hourfold.plans import reports
 from hourfold.session import new_work_path
 from hourfold.sources.store import TierStore, append_raw, read_raw
@@ -325,6 +325,24 @@ def log_traffic_chart_job(
     return chart.traffic_chart(raw, hourly, t.keys(), load_periods(t.periods()), as_of)
 
 
+# --- health -----------------------------------------------------------------
+
+
+def stale_keys_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return health.stale_keys(t.raw(), t.hourly(), t.keys(), as_of)
+
+
+def latency_trend_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF, period: str = "daily") -> DataFrame:
+    raw, hourly, keys, periods = _report_inputs(spark, root)
+    return health.latency_trend(raw, hourly, keys, select_periods(periods, period)[0], as_of)
+
+
+def status_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return health.status_mix(ingest.import_events(t.access_lines(), t.host_map()))
+
+
 # --- catalog ----------------------------------------------------------------
 
 

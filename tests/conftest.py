@@ -48,6 +48,12 @@ def sf0001() -> str:
     return f"{data_root()}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="hourfold-test-")

@@ -49,17 +49,18 @@ def _host_lookup(host_map: DataFrame) -> DataFrame:
     return bounded_broadcast(hosts)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every line with its grammar fields.
 
     Adds ``blank`` and ``fits`` flags, and ``host``, ``time_text``,
     ``status``, ``response_time`` for lines that fit (null otherwise).
-    The grammar pattern runs once per line.
+    The grammar pattern runs once per line.  The line text itself is kept
+    only with ``keep_value``.
     """
     fields = line_fields(F.col("value"))
     captured = spread(lines).withColumn("_fields", fields)
     fits = fits_grammar(F.col("_fields"))
-    passthrough = [c for c in lines.columns if c != "value"]
+    passthrough = [c for c in lines.columns if keep_value or c != "value"]
     return captured.select(
         *passthrough,
         F.coalesce(F.col("value").rlike(BLANK_PATTERN), F.lit(True)).alias("blank"),
@@ -96,10 +97,14 @@ def enrich_hosts(parsed: DataFrame, host_map: DataFrame) -> DataFrame:
     return parsed.join(_host_lookup(host_map), on="host", how="inner")
 
 
-def audit_lines(lines: DataFrame, host_map: DataFrame) -> DataFrame:
+def audit_lines(lines: DataFrame, host_map: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every line with its ``outcome``; ``network, service`` for known hosts
-    with a time, and ``ts, status, response_time`` for imported lines."""
-    split = split_lines(lines).join(_host_lookup(host_map), on="host", how="left")
+    with a time, and ``ts, status, response_time`` for imported lines.
+
+    With ``keep_value`` the line text is carried along, so skipped lines can
+    be quarantined without joining back to the log table.
+    """
+    split = split_lines(lines, keep_value).join(_host_lookup(host_map), on="host", how="left")
     with_ts = with_event_time(split)
     outcome = (
         F.when(F.col("blank"), F.lit(BLANK))
@@ -108,7 +113,7 @@ def audit_lines(lines: DataFrame, host_map: DataFrame) -> DataFrame:
         .when(F.col("ts").isNull(), F.lit(BAD_TIME))
         .otherwise(F.lit(IMPORTED))
     )
-    passthrough = [c for c in lines.columns if c != "value"]
+    passthrough = [c for c in lines.columns if keep_value or c != "value"]
     audited = with_ts.withColumn("outcome", outcome)
     imported = F.col("outcome") == IMPORTED
     timed = F.col("outcome").isin(BAD_TIME, IMPORTED)

@@ -215,16 +215,15 @@ def _audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_line_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every line's outcome; skipped lines are also written to a quarantine table."""
+    """Every line's outcome; skipped lines are also written, with their text,
+    to a quarantine table partitioned by outcome."""
     t = _tables(spark, root)
-    audited = ingest.audit_lines(t.access_lines(), t.host_map())
-    quarantine = audited.filter(F.col("outcome").isin(*ingest.SKIPPED)).join(
-        t.access_lines(), on=["segment", "line_no"], how="inner"
-    )
+    audited = ingest.audit_lines(t.access_lines(), t.host_map(), keep_value=True)
+    quarantine = audited.filter(F.col("outcome").isin(*ingest.SKIPPED))
     quarantine.select("segment", "line_no", "outcome", "value").write.mode("overwrite").partitionBy(
         "outcome"
     ).parquet(new_work_path(spark, "quarantine"))
-    return audited.select("segment", "line_no", "outcome", *KEY, "ts")
+    return ingest.audit_lines(t.access_lines(), t.host_map()).select("segment", "line_no", "outcome", *KEY, "ts")
 
 
 def import_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hourfold.functions.timefmt import bucket_label
 from hourfold.model import KEY, LIVE_WINDOW, Period, select_keys, select_periods
+from hourfold.operators.tiers import weighted_raw
 
 CHART_KEY = KEY + ["period", "bucket_index"]
 
@@ -71,9 +72,9 @@ def bucket_totals(raw: DataFrame, hourly: DataFrame, keys: DataFrame, periods: l
     hourly_rows = hourly.filter(F.col("hour_ts") >= F.lit(first)).select(
         *KEY, F.col("hour_ts").alias("t"), F.col("request_count").alias("requests")
     )
-    raw_rows = raw.filter(
-        (F.col("ts") >= F.lit(max(first, as_of - LIVE_WINDOW))) & (F.col("ts") <= F.lit(as_of))
-    ).select(*KEY, F.col("ts").alias("t"), F.lit(1).cast("long").alias("requests"))
+    raw_rows = weighted_raw(
+        raw.filter((F.col("ts") >= F.lit(max(first, as_of - LIVE_WINDOW))) & (F.col("ts") <= F.lit(as_of)))
+    ).select(*KEY, F.col("ts").alias("t"), "requests")
     rows = hourly_rows.unionByName(raw_rows)
     t = F.col("t")
     tags = F.array(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hourfold.functions.timefmt import hour_of, int_div
 from hourfold.model import DAY, HOUR, KEY, Period
+from hourfold.operators.tiers import weighted_raw
 
 # A key without traffic for longer than this is stale.
 STALE_AFTER = DAY
@@ -61,12 +62,8 @@ def latency_trend(raw: DataFrame, hourly: DataFrame, keys: DataFrame, period: Pe
         (F.col("avg_response_time") * F.col("request_count")).alias("rt_sum"),
         F.when(F.col("avg_response_time").isNotNull(), F.col("request_count")).otherwise(F.lit(0)).alias("rt_n"),
     )
-    raw_part = raw.filter(F.col("ts") >= F.lit(since)).select(
-        *KEY,
-        hour_of(F.col("ts")).alias("hour_ts"),
-        F.lit(1).cast("long").alias("requests"),
-        F.col("response_time").alias("rt_sum"),
-        F.when(F.col("response_time").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("rt_n"),
+    raw_part = weighted_raw(raw.filter(F.col("ts") >= F.lit(since))).select(
+        *KEY, hour_of(F.col("ts")).alias("hour_ts"), "requests", "rt_sum", "rt_n"
     )
     totals = (
         hourly_part.unionByName(raw_part)

@@ -14,25 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.functions.timefmt import hour_of, minute_of
-from hourfold.model import ERROR_STATUS, HOUR, HOURLY_COLUMNS, KEY, MINUTE, RAW_COLUMNS
+from hourfold.model import HOUR, HOURLY_COLUMNS, KEY, MINUTE
+from hourfold.operators.tiers import weighted_raw
 
 ROLLUP_KEY = KEY + ["hour_ts"]
 
 
 def minute_counts(raw: DataFrame) -> DataFrame:
     """Requests per key and clock minute; identical rows count separately."""
-    return raw.groupBy(*KEY, minute_of(F.col("ts")).alias("minute_ts")).agg(
-        F.count(F.lit(1)).alias("request_count")
+    return weighted_raw(raw).groupBy(*KEY, minute_of(F.col("ts")).alias("minute_ts")).agg(
+        F.sum("requests").alias("request_count")
     )
 
 
-def _minute_partials(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+def _minute_partials(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     extra = extra or []
-    return raw.groupBy(*KEY, *extra, minute_of(F.col("ts")).alias("minute_ts")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("status") >= ERROR_STATUS).alias("e"),
-        F.sum("response_time").alias("rt_sum"),
-        F.count("response_time").alias("rt_n"),
+    return weighted_raw(raw, keep=extra).groupBy(*KEY, *extra, minute_of(F.col("ts")).alias("minute_ts")).agg(
+        F.sum("requests").alias("n"),
+        F.sum("errors").alias("e"),
+        F.sum("rt_sum").alias("rt_sum"),
+        F.sum("rt_n").alias("rt_n"),
     )
 
 
@@ -43,7 +44,7 @@ def hour_partials(raw: DataFrame, by: list[str] | None = None) -> DataFrame:
     it derives from the same minute aggregate as the counts.
     """
     by = by or []
-    minutes = _minute_partials(raw, [F.col(c) for c in by])
+    minutes = _minute_partials(raw, by)
     return minutes.groupBy(*KEY, *by, hour_of(F.col("minute_ts")).alias("hour_ts")).agg(
         F.sum("n").alias("request_count"),
         F.sum("e").alias("error_count"),
@@ -73,7 +74,7 @@ def hourly_peak(raw: DataFrame, cutoff: int) -> DataFrame:
 
 def raw_retention(raw: DataFrame, cutoff: int) -> DataFrame:
     """The raw tier after a compaction at ``cutoff``: rows with ``ts >= cutoff``."""
-    return raw.filter(F.col("ts") >= F.lit(cutoff)).select(*RAW_COLUMNS)
+    return raw.filter(F.col("ts") >= F.lit(cutoff))
 
 
 def peak_backfill(hourly: DataFrame) -> DataFrame:
@@ -238,7 +239,7 @@ def late_arrivals(raw: DataFrame, stored: DataFrame, cutoff: int) -> DataFrame:
     next compaction merges into it.  One aggregation over the late rows and
     the stored hour keys; the hourly tier is never joined whole.
     """
-    late = before(raw, cutoff).select(*KEY, hour_of(F.col("ts")).alias("hour_ts"), F.lit(1).alias("late"))
+    late = weighted_raw(before(raw, cutoff)).select(*KEY, hour_of(F.col("ts")).alias("hour_ts"), F.col("requests").alias("late"))
     hours = stored.select(*ROLLUP_KEY, F.lit(0).alias("late"))
     return (
         late.unionByName(hours)

@@ -38,6 +38,7 @@ from hourfold.model import (
     select_periods,
 )
 from hourfold.operators.rollup import peak_backfill
+from hourfold.operators.tiers import weighted_raw
 
 STATS_COLUMNS = [
     "total_requests",
@@ -63,22 +64,26 @@ def raw_facts(raw: DataFrame, periods: list[Period], as_of: int, all_time: bool
     ts = F.col("ts")
     bounds = [_since(as_of, p) for p in periods] + [as_of - CURRENT_WINDOW, as_of - LIVE_WINDOW]
     rows = raw if all_time else raw.filter(ts >= F.lit(min(bounds)))
-    error = F.col("status") >= ERROR_STATUS
+    rows = weighted_raw(rows)
+
+    def weight(condition: Column, column: str = "requests") -> Column:
+        return F.sum(F.when(condition, F.col(column)))
+
     per_minute = []
     for i, p in enumerate(periods):
         inside = ts >= F.lit(_since(as_of, p))
         recent = ts >= F.lit(max(_since(as_of, p), as_of - LIVE_WINDOW))
         per_minute += [
-            F.count_if(inside).alias(f"n_{i}"),
-            F.count_if(inside & error).alias(f"e_{i}"),
-            F.sum(F.when(inside, F.col("response_time"))).alias(f"rt_sum_{i}"),
-            F.count(F.when(inside, F.col("response_time"))).alias(f"rt_n_{i}"),
-            F.count_if(recent).alias(f"m_{i}"),
+            weight(inside).alias(f"n_{i}"),
+            weight(inside, "errors").alias(f"e_{i}"),
+            weight(inside, "rt_sum").alias(f"rt_sum_{i}"),
+            weight(inside, "rt_n").alias(f"rt_n_{i}"),
+            weight(recent).alias(f"m_{i}"),
         ]
     per_minute += [
-        F.count_if(ts >= F.lit(as_of - CURRENT_WINDOW)).alias("cur"),
-        F.count_if(ts >= F.lit(as_of - LIVE_WINDOW)).alias("live"),
-        F.count(F.lit(1)).alias("n_all"),
+        weight(ts >= F.lit(as_of - CURRENT_WINDOW)).alias("cur"),
+        weight(ts >= F.lit(as_of - LIVE_WINDOW)).alias("live"),
+        F.sum("requests").alias("n_all"),
     ]
     minutes = rows.groupBy(*KEY, minute_of(ts).alias("minute_ts")).agg(*per_minute)
     per_key = []
@@ -251,9 +256,10 @@ def avg_rate(raw, hourly, keys, periods, as_of):
 def current_rate(raw: DataFrame, keys: DataFrame, as_of: int) -> DataFrame:
     """Requests per second in the minute before ``as_of`` (61 s, no upper bound)."""
     counts = (
-        raw.filter(F.col("ts") >= F.lit(as_of - CURRENT_WINDOW))
+        weighted_raw(raw)
+        .filter(F.col("ts") >= F.lit(as_of - CURRENT_WINDOW))
         .groupBy(*KEY)
-        .agg(F.count(F.lit(1)).alias("current_count"))
+        .agg(F.sum("requests").alias("current_count"))
     )
     joined = keys.select(*KEY).join(counts, on=KEY, how="left")
     return joined.select(
@@ -289,7 +295,7 @@ def period_latency(raw, hourly, keys, periods, as_of):
 
 def all_time_total(raw: DataFrame, hourly: DataFrame, keys: DataFrame) -> DataFrame:
     """Requests per key in both tiers with no time bound; 0 for idle keys."""
-    raw_n = raw.groupBy(*KEY).agg(F.count(F.lit(1)).alias("raw_n"))
+    raw_n = weighted_raw(raw).groupBy(*KEY).agg(F.sum("requests").alias("raw_n"))
     hourly_n = hourly.groupBy(*KEY).agg(F.sum("request_count").alias("hourly_n"))
     joined = keys.select(*KEY).join(raw_n, on=KEY, how="left").join(hourly_n, on=KEY, how="left")
     zero = F.lit(0).cast("long")

@@ -1,4 +1,12 @@
-"""Both tiers as one weighted series, and look-back slices of it."""
+"""Both tiers as one weighted series, and look-back slices of it.
+
+Raw requests reach the aggregating operators as *weighted rows*
+``network, service, ts, requests, errors, rt_sum, rt_n``: a request row
+weighs one, and a raw tier kept as per-second partials (the streaming
+store does this) is already in that form.  Times are whole seconds, so
+per-second partials change no answer while bounding the raw tier by time
+instead of by traffic.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +15,42 @@ from pyspark.sql import functions as F
 
 from hourfold.model import ERROR_STATUS, KEY, Period
 
+WEIGHTED_COLUMNS = [*KEY, "ts", "requests", "errors", "rt_sum", "rt_n"]
+
+
+def is_weighted(raw: DataFrame) -> bool:
+    return "requests" in raw.columns
+
+
+def weighted_raw(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Raw requests as weighted rows (unchanged if they already are), with
+    the ``keep`` columns carried along."""
+    if is_weighted(raw):
+        return raw.select(*keep, *WEIGHTED_COLUMNS)
+    return raw.select(
+        *keep,
+        *KEY,
+        "ts",
+        F.lit(1).cast("long").alias("requests"),
+        F.when(F.col("status") >= ERROR_STATUS, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("errors"),
+        F.col("response_time").alias("rt_sum"),
+        F.when(F.col("response_time").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("rt_n"),
+    )
+
+
+def second_partials(raw: DataFrame) -> DataFrame:
+    """Raw requests summed per key and second: the compact raw tier."""
+    return (
+        weighted_raw(raw)
+        .groupBy(*KEY, "ts")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("errors").alias("errors"),
+            F.sum("rt_sum").alias("rt_sum"),
+            F.sum("rt_n").alias("rt_n"),
+        )
+    )
+
 
 def tier_union(raw: DataFrame, hourly: DataFrame) -> DataFrame:
     """One row per raw request and per hourly row, never deduplicated.

@@ -28,7 +28,19 @@ from hourfold.model import DAY, HOURLY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 RAW_PARTITIONS = ["network", "date"]
 
-_RAW_STORED_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("date", T.DateType())])
+# The raw tier as per-second partials: requests, errors and response-time
+# sums of each key and second.
+PARTIAL_RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("network", T.StringType()),
+        T.StructField("service", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("requests", T.LongType()),
+        T.StructField("errors", T.LongType()),
+        T.StructField("rt_sum", T.DoubleType()),
+        T.StructField("rt_n", T.LongType()),
+    ]
+)
 _DAY_ENTRY = T.StructType([T.StructField("date", T.StringType()), T.StructField("version", T.LongType())])
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -53,7 +65,7 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("date", F.date_from_unix_date(F.floor(F.col("ts") / F.lit(DAY)).cast("int")))
 
 
-def clustered_by_partition(events: DataFrame) -> DataFrame:
+def clustered_by_partition(events: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
     Without it every task opens a file in every (network, date) folder it
@@ -61,7 +73,7 @@ def clustered_by_partition(events: DataFrame) -> DataFrame:
     rows over several tasks and merge small ones, so a network holding a
     third of all traffic does not land in one task.
     """
-    return with_event_date(events.select(*RAW_COLUMNS)).hint("rebalance", *RAW_PARTITIONS)
+    return with_event_date(events.select(*columns)).hint("rebalance", *RAW_PARTITIONS)
 
 
 def append_raw(events: DataFrame, path: str) -> None:
@@ -79,17 +91,20 @@ def append_raw(events: DataFrame, path: str) -> None:
     )
 
 
-def read_raw(spark: SparkSession, path: str, since: int | None = None) -> DataFrame:
+def read_raw(
+    spark: SparkSession, path: str, since: int | None = None, schema: T.StructType = RAW_SCHEMA
+) -> DataFrame:
     """Read a raw tier table written by :func:`append_raw`.
 
     With ``since``, only rows with ``ts >= since`` are returned; the matching
     day predicate lets Spark skip whole date partitions.
     """
-    df = spark.read.schema(_RAW_STORED_SCHEMA).parquet(path)
+    stored = T.StructType(schema.fields + [T.StructField("date", T.DateType())])
+    df = spark.read.schema(stored).parquet(path)
     if since is not None:
         first_day = F.date_from_unix_date(F.lit(since // DAY).cast("int"))
         df = df.filter((F.col("date") >= first_day) & (F.col("ts") >= F.lit(since)))
-    return df.select(*RAW_COLUMNS)
+    return df.select(*schema.names)
 
 
 class SnapshotStore:
@@ -212,13 +227,19 @@ class TierStore(SnapshotStore):
     """Versioned snapshots of both tiers, plus any tables derived from them.
 
     The raw tier (an hour or so of requests) is written whole in each
-    version; the hourly tier is the day table.
+    version, as request rows or, with ``partial_raw``, as per-second partials
+    (``PARTIAL_RAW_SCHEMA``) whose size depends on time, not on traffic.
+    The hourly tier is the day table.
     """
 
     day_table = "hourly"
     day_schema = HOURLY_SCHEMA
     day_time_column = "hour_ts"
 
+    def __init__(self, spark: SparkSession, root: str, partial_raw: bool = False):
+        super().__init__(spark, root)
+        self.raw_schema = PARTIAL_RAW_SCHEMA if partial_raw else RAW_SCHEMA
+
     def publish(
         self,
         version: int,
@@ -240,13 +261,13 @@ class TierStore(SnapshotStore):
             return False
         raw_path = self.path(version, "raw")
         (
-            clustered_by_partition(raw)
+            clustered_by_partition(raw, self.raw_schema.names)
             .write.mode("overwrite")
             .partitionBy(*RAW_PARTITIONS)
             .parquet(raw_path)
         )
         days = self.write_days(version, hourly, base, replaced_days)
-        written_raw = read_raw(self.spark, raw_path)
+        written_raw = read_raw(self.spark, raw_path, schema=self.raw_schema)
         if derive is not None:
             for name, table in derive(written_raw, self.read_days(days)).items():
                 self.write(version, name, table)
@@ -255,8 +276,8 @@ class TierStore(SnapshotStore):
 
     def read_raw(self, version: int | None) -> DataFrame:
         if version is None:
-            return self.spark.createDataFrame([], RAW_SCHEMA)
-        return read_raw(self.spark, self.path(version, "raw"))
+            return self.spark.createDataFrame([], self.raw_schema)
+        return read_raw(self.spark, self.path(version, "raw"), schema=self.raw_schema)
 
     def read_hourly(self, version: int | None, days: list[str] | None = None) -> DataFrame:
         """The hourly tier of ``version``, or only its ``days``."""

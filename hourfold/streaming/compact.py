@@ -27,6 +27,7 @@ from hourfold.model import LIVE_WINDOW, Period
 from hourfold.operators.ingest import import_events
 from hourfold.operators.rollup import before, hour_partials, merge_rollups, raw_retention
 from hourfold.operators.stats import service_stats
+from hourfold.operators.tiers import second_partials
 from hourfold.sources.store import TierStore, hour_date
 from hourfold.streaming.source import log_segment_stream, trigger_options
 
@@ -76,11 +77,14 @@ def compact_into(
     """Add ``events`` to the store's latest raw tier, compact at ``cutoff``
     and publish the result as ``version``.
 
+    The store keeps its raw tier as per-second partials (``partial_raw``),
+    so each version rewrites about an hour of seconds, not of requests.
+
     Only the days whose hourly rows change are read, merged and written;
     every other day stays in the folder of the version that wrote it.
     """
     previous = store.latest()
-    raw = store.read_raw(previous).unionByName(events)
+    raw = second_partials(store.read_raw(previous).unionByName(second_partials(events)))
     delta = hour_partials(before(raw, cutoff)).persist()
     try:
         days = [str(r["date"]) for r in delta.select(hour_date(F.col("hour_ts")).alias("date")).distinct().collect()]
@@ -107,7 +111,7 @@ def start_compaction(
     With ``keys`` and ``periods``, each version also holds a ``stats``
     table: the service stats at the batch clock, for live dashboards.
     """
-    store = TierStore(spark, store_root)
+    store = TierStore(spark, store_root, partial_raw=True)
     lines = log_segment_stream(spark, folder, max_files_per_trigger)
     return (
         lines.writeStream.foreachBatch(compaction_batch(store, host_map, clock, keys, periods))

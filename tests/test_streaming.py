@@ -46,7 +46,8 @@ def _drop(inbox: Path, index: int, lines: list[str], scratch: str) -> None:
 def _hour_ten(store: TierStore):
     raw, hourly = store.read()
     row = hourly.filter(F.col("hour_ts") == BASE + 10 * 3600).collect()
-    return raw.count(), (row[0].request_count, row[0].peak_rps) if row else None
+    raw_requests = raw.agg(F.sum("requests")).first()[0]
+    return raw_requests, (row[0].request_count, row[0].peak_rps) if row else None
 
 
 def test_compaction_keeps_late_events_across_restarts(spark, scratch):
@@ -62,10 +63,10 @@ def test_compaction_keeps_late_events_across_restarts(spark, scratch):
             spark, str(inbox), _hosts(spark), root, checkpoint, clock=lambda b: clock["now"], trigger_seconds=None
         )
         query.awaitTermination()
-        assert _hour_ten(TierStore(spark, root)) == expected[index]
+        assert _hour_ten(TierStore(spark, root, partial_raw=True)) == expected[index]
 
     # Replaying the last batch changes nothing: its version is committed.
-    store = TierStore(spark, root)
+    store = TierStore(spark, root, partial_raw=True)
     version = store.latest()
     replay = compaction_batch(store, _hosts(spark), lambda b: clock["now"])
     batch = spark.read.text(str(inbox / "segment-2.log")).select(F.lit("segment-2.log").alias("segment"), "value")

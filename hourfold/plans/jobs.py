@@ -178,8 +178,8 @@ def compact_job(spark: SparkSession, root: str, cutoff: int = STORE_CUTOFF) -> D
     and return the new hourly tier."""
     t = _tables(spark, root)
     raw, hourly = rollup.compact(t.raw(), t.hourly(), cutoff)
-    store = TierStore(spark, new_work_path(spark, "compact"))
-    store.publish(1, raw, hourly)
+    store = TierStore(spark, new_work_path(spark, "compact"), partial_raw=True)
+    store.publish(1, tiers.second_partials(raw), hourly)
     return store.read()[1]
 
 
@@ -296,8 +296,8 @@ def backfill(spark: SparkSession, lines: DataFrame, host_map: DataFrame, cutoff:
     import_lines(lines, host_map, events_path)
     empty = spark.createDataFrame([], HOURLY_SCHEMA)
     raw, hourly = rollup.compact(read_raw(spark, events_path), empty, cutoff)
-    store = TierStore(spark, new_work_path(spark, "backfill"))
-    store.publish(1, raw, hourly)
+    store = TierStore(spark, new_work_path(spark, "backfill"), partial_raw=True)
+    store.publish(1, tiers.second_partials(raw), hourly)
     return store
 
 

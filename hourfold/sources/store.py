@@ -124,8 +124,13 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Appending no rows creates the commit table if it is missing.
-        spark.createDataFrame([], _COMMIT_SCHEMA).write.mode("append").json(f"{self.root}/_commits")
+        # Writing no rows as version 0 creates the commit table if it is missing.
+        empty = spark.createDataFrame([], _COMMIT_SCHEMA)
+        empty.write.mode("append").json(self._commit_path(0))
+
+    def _commit_path(self, version: int) -> str:
+        # One folder per commit: checking a version reads that folder alone.
+        return f"{self.root}/_commits/c={version:010d}"
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -141,11 +146,21 @@ class SnapshotStore:
         row = commits.agg(F.max("version").alias("v")).collect()[0]
         return None if row["v"] is None else int(row["v"])
 
+    def previous(self, version: int) -> int | None:
+        """The committed version a new ``version`` builds on.
+
+        Normally ``version - 1``, found by reading that commit alone; only
+        otherwise is the whole commit table read.
+        """
+        if version > 1 and self.is_committed(version - 1):
+            return version - 1
+        return self.latest()
+
     def _commit_row(self, version: int):
-        commits = self._commits()
-        if commits is None:
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_path(version)).limit(1).collect()
+        except AnalysisException:
             return None
-        rows = commits.filter(F.col("version") == version).limit(1).collect()
         return rows[0] if rows else None
 
     def is_committed(self, version: int) -> bool:
@@ -167,7 +182,7 @@ class SnapshotStore:
         if day_folders is not None:
             days = [{"date": d, "version": v} for d, v in sorted(day_folders.items())]
         row = self.spark.createDataFrame([(version, raw_rows, None, days)], schema=_COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        row.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
 
     # --- the day-partitioned table ------------------------------------------
 

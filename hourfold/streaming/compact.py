@@ -83,7 +83,7 @@ def compact_into(
     Only the days whose hourly rows change are read, merged and written;
     every other day stays in the folder of the version that wrote it.
     """
-    previous = store.latest()
+    previous = store.previous(version)
     raw = second_partials(store.read_raw(previous).unionByName(second_partials(events)))
     delta = hour_partials(before(raw, cutoff)).persist()
     try:

@@ -80,7 +80,7 @@ def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFram
         try:
             day_rows = partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()
             days = [str(r["date"]) for r in day_rows]
-            previous = store.latest()
+            previous = store.previous(version)
             merged = upsert_minutes(store.read_day_table(previous, days), partials)
             store.commit(version, None, store.write_days(version, merged, previous, days))
         finally:

@@ -139,12 +139,33 @@ class SnapshotStore:
             return None
 
     def latest(self) -> int | None:
-        """Highest committed version, or None for an empty store."""
-        commits = self._commits()
-        if commits is None:
+        """Highest committed version, or None for an empty store.
+
+        The ``_latest`` pointer, rewritten after each commit, is a hint: it
+        may lag behind (a writer stopped between commit and pointer), so the
+        versions after it are checked one by one.  Without a pointer the
+        whole commit table is read.
+        """
+        version = self._latest_hint()
+        if version is None:
+            commits = self._commits()
+            if commits is None:
+                return None
+            row = commits.agg(F.max("version").alias("v")).collect()[0]
+            return None if row["v"] is None else int(row["v"])
+        while self.is_committed(version + 1):
+            version += 1
+        return version
+
+    def _latest_hint(self) -> int | None:
+        try:
+            rows = self.spark.read.schema("version long").json(f"{self.root}/_latest").collect()
+        except AnalysisException:
+            return None
+        versions = [r["version"] for r in rows if r["version"] is not None]
+        if not versions or not self.is_committed(max(versions)):
             return None
-        row = commits.agg(F.max("version").alias("v")).collect()[0]
-        return None if row["v"] is None else int(row["v"])
+        return int(max(versions))
 
     def previous(self, version: int) -> int | None:
         """The committed version a new ``version`` builds on.
@@ -183,6 +204,8 @@ class SnapshotStore:
             days = [{"date": d, "version": v} for d, v in sorted(day_folders.items())]
         row = self.spark.createDataFrame([(version, raw_rows, None, days)], schema=_COMMIT_SCHEMA)
         row.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
+        pointer = self.spark.createDataFrame([(version,)], "version long")
+        pointer.coalesce(1).write.mode("overwrite").json(f"{self.root}/_latest")
 
     # --- the day-partitioned table ------------------------------------------
 

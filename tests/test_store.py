@@ -48,3 +48,8 @@ def test_versions_replace_only_changed_days(spark, scratch):
     assert sorted(r.request_count for r in store.read(1)[1].collect()) == [3, 5]
     assert not store.publish(2, raw, hourly)
     assert store.read()[0].count() == 0
+
+    # A pointer left behind by a stopped writer is stepped past.
+    spark.createDataFrame([(1,)], "version long").write.mode("overwrite").json(f"{scratch}/store/_latest")
+    assert TierStore(spark, f"{scratch}/store").latest() == 2
+    assert store.previous(3) == 2 and store.previous(1) == 2

@@ -220,7 +220,7 @@ def log_line_audit_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     audited = ingest.audit_lines(t.access_lines(), t.host_map(), keep_value=True)
     quarantine = audited.filter(F.col("outcome").isin(*ingest.SKIPPED))
-    quarantine.select("segment", "line_no", "outcome", "value").write.mode("overwrite").partitionBy(
+    quarantine.select("segment", "line_no", "outcome", "value").write.partitionBy(
         "outcome"
     ).parquet(new_work_path(spark, "quarantine"))
     return ingest.audit_lines(t.access_lines(), t.host_map()).select("segment", "line_no", "outcome", *KEY, "ts")

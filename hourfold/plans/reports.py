@@ -107,4 +107,4 @@ def report_documents(stats: DataFrame, chart: DataFrame, overview: DataFrame) ->
 
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write documents as JSON lines, one folder per kind (``kind=stats`` ...)."""
-    documents.select("kind", "doc").write.mode("overwrite").partitionBy("kind").text(path)
+    documents.select("kind", "doc").write.partitionBy("kind").text(path)

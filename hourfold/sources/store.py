@@ -1,22 +1,24 @@
 """Writing the tiers: the appendable raw tier and versioned tier snapshots.
 
 Parquet folders have no transactions, so moving requests from the raw tier
-to the hourly tier is published as a new *version* holding both tiers.  A
-version becomes visible only when its commit row is appended to the
-``_commits`` table, after both tiers are fully written; readers take the
-highest committed version and so see both old tiers or both new ones.  A
-version that was started but never committed is invisible and is simply
-written again.  A committed version is never rewritten, which makes a
-replayed batch a no-op.
+to the hourly tier is published as a new *version* holding both tiers.
+Every write goes to a fresh folder of its own (``v=<version>/a=<attempt>``)
+and nothing is ever overwritten or removed.  A version becomes visible only
+when its commit row is written, after all its tables; the commit row names
+the folders that hold the version, so readers see both old tiers or both
+new ones.  An attempt that never committed is ignored and a new attempt
+writes elsewhere; a committed version is never written again, which makes
+a replayed batch a no-op.
 
 The hourly tier of a version is a set of UTC-day folders.  A version writes
 only the days it changes and its commit row lists, for every day, the
-version whose folder holds it; a compaction that touches the last few days
-therefore never rewrites months of history.
+folder that holds it; a compaction that touches the last few days therefore
+never rewrites months of history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -41,12 +43,13 @@ PARTIAL_RAW_SCHEMA = T.StructType(
         T.StructField("rt_n", T.LongType()),
     ]
 )
-_DAY_ENTRY = T.StructType([T.StructField("date", T.StringType()), T.StructField("version", T.LongType())])
+_DAY_ENTRY = T.StructType([T.StructField("date", T.StringType()), T.StructField("path", T.StringType())])
+_TABLE_ENTRY = T.StructType([T.StructField("name", T.StringType()), T.StructField("path", T.StringType())])
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("raw_rows", T.LongType()),
-        T.StructField("hourly_rows", T.LongType()),
+        T.StructField("tables", T.ArrayType(_TABLE_ENTRY)),
         T.StructField("day_folders", T.ArrayType(_DAY_ENTRY)),
     ]
 )
@@ -110,11 +113,13 @@ def read_raw(
 class SnapshotStore:
     """Versioned snapshots of named tables under ``root``.
 
-    ``v=<version>/<table>`` folders hold the tables of a version; the
-    ``_commits`` table lists committed versions.  One table of a store may
-    be kept in UTC-day folders (``day_table``): a version then writes only
-    the days it changes, and its commit row maps every day to the version
-    whose folder holds it.
+    Versions are numbered 1, 2, 3, ... without gaps: a writer publishes
+    version ``n + 1`` only on top of version ``n`` (a stream's batch ``b``
+    publishes version ``b + 1``).  The latest version is therefore found by
+    probing commits, a logarithmic number of single-folder reads.  One table
+    of a store may be kept in UTC-day folders (``day_table``): a version
+    then writes only the days it changes, and its commit row maps every day
+    to the folder that holds it.
     """
 
     day_table: str = ""
@@ -124,132 +129,138 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Writing no rows as version 0 creates the commit table if it is missing.
-        empty = spark.createDataFrame([], _COMMIT_SCHEMA)
-        empty.write.mode("append").json(self._commit_path(0))
+        self._attempts: dict[int, str] = {}
 
-    def _commit_path(self, version: int) -> str:
-        # One folder per commit: checking a version reads that folder alone.
+    # --- commits ---------------------------------------------------------------
+
+    def _commit_folder(self, version: int) -> str:
         return f"{self.root}/_commits/c={version:010d}"
 
-    def _commits(self) -> DataFrame | None:
+    def _commit_row(self, version: int):
+        """The commit of ``version``, or None.  If two writers raced, the
+        attempt that sorts first wins, for every reader alike."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_folder(version)).collect()
         except AnalysisException:
             return None
+        rows = [r for r in rows if r["version"] == version]
+        if not rows:
+            return None
+        return min(rows, key=lambda r: sorted((t["name"], t["path"]) for t in (r["tables"] or [])))
 
-    def latest(self) -> int | None:
-        """Highest committed version, or None for an empty store.
+    def is_committed(self, version: int) -> bool:
+        return version >= 1 and self._commit_row(version) is not None
 
-        The ``_latest`` pointer, rewritten after each commit, is a hint: it
-        may lag behind (a writer stopped between commit and pointer), so the
-        versions after it are checked one by one.  Without a pointer the
-        whole commit table is read.
-        """
-        version = self._latest_hint()
-        if version is None:
-            commits = self._commits()
-            if commits is None:
-                return None
-            row = commits.agg(F.max("version").alias("v")).collect()[0]
-            return None if row["v"] is None else int(row["v"])
-        while self.is_committed(version + 1):
-            version += 1
-        return version
-
-    def _latest_hint(self) -> int | None:
-        try:
-            rows = self.spark.read.schema("version long").json(f"{self.root}/_latest").collect()
-        except AnalysisException:
-            return None
-        versions = [r["version"] for r in rows if r["version"] is not None]
-        if not versions or not self.is_committed(max(versions)):
+    def latest(self) -> int | None:
+        """Highest committed version, or None for an empty store."""
+        if not self.is_committed(1):
             return None
-        return int(max(versions))
+        low, high = 1, 2
+        while self.is_committed(high):
+            low, high = high, high * 2
+        while high - low > 1:
+            middle = (low + high) // 2
+            if self.is_committed(middle):
+                low = middle
+            else:
+                high = middle
+        return low
 
     def previous(self, version: int) -> int | None:
-        """The committed version a new ``version`` builds on.
-
-        Normally ``version - 1``, found by reading that commit alone; only
-        otherwise is the whole commit table read.
-        """
+        """The committed version a new ``version`` builds on."""
         if version > 1 and self.is_committed(version - 1):
             return version - 1
         return self.latest()
 
-    def _commit_row(self, version: int):
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_path(version)).limit(1).collect()
-        except AnalysisException:
-            return None
-        return rows[0] if rows else None
+    def commit(
+        self,
+        version: int,
+        raw_rows: int | None = None,
+        tables: dict[str, str] | None = None,
+        day_folders: dict[str, str] | None = None,
+    ) -> None:
+        """Make ``version`` visible; call after all its tables are written."""
+        table_rows = [{"name": n, "path": p} for n, p in sorted((tables or {}).items())]
+        day_rows = None if day_folders is None else [{"date": d, "path": p} for d, p in sorted(day_folders.items())]
+        row = self.spark.createDataFrame([(version, raw_rows, table_rows, day_rows)], schema=_COMMIT_SCHEMA)
+        row.coalesce(1).write.json(f"{self._commit_folder(version)}/a={self._attempt(version)}")
 
-    def is_committed(self, version: int) -> bool:
-        return self._commit_row(version) is not None
+    # --- tables of a version -----------------------------------------------------
+
+    def _attempt(self, version: int) -> str:
+        return self._attempts.setdefault(version, uuid.uuid4().hex[:12])
+
+    def start_attempt(self, version: int) -> None:
+        """Write the next tables of ``version`` into new folders."""
+        self._attempts[version] = uuid.uuid4().hex[:12]
 
-    def path(self, version: int, table: str) -> str:
-        return f"{self.root}/v={version:010d}/{table}"
+    def new_path(self, version: int, table: str) -> str:
+        """A fresh folder for ``table`` of the version being written."""
+        return f"{self.root}/v={version:010d}/a={self._attempt(version)}/{table}"
 
-    def write(self, version: int, table: str, df: DataFrame) -> None:
-        """Write one table of an uncommitted version (replacing a partial one)."""
-        df.write.mode("overwrite").parquet(self.path(version, table))
+    def write(self, version: int, table: str, df: DataFrame) -> str:
+        """Write one table of an uncommitted version; return its folder."""
+        path = self.new_path(version, table)
+        df.write.parquet(path)
+        return path
+
+    def table_path(self, version: int, table: str) -> str:
+        row = self._commit_row(version)
+        if row is None:
+            raise ValueError(f"version {version} is not committed")
+        for entry in row["tables"] or []:
+            if entry["name"] == table:
+                return entry["path"]
+        raise ValueError(f"version {version} has no table {table!r}")
 
     def read_table(self, version: int, table: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(version, table))
+        return self.spark.read.schema(schema).parquet(self.table_path(version, table))
 
-    def commit(self, version: int, raw_rows: int | None = None, day_folders: dict[str, int] | None = None) -> None:
-        """Make ``version`` visible; call after all its tables are written."""
-        days = None
-        if day_folders is not None:
-            days = [{"date": d, "version": v} for d, v in sorted(day_folders.items())]
-        row = self.spark.createDataFrame([(version, raw_rows, None, days)], schema=_COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").json(self._commit_path(version))
-        pointer = self.spark.createDataFrame([(version,)], "version long")
-        pointer.coalesce(1).write.mode("overwrite").json(f"{self.root}/_latest")
-
-    # --- the day-partitioned table ------------------------------------------
-
-    def day_folders(self, version: int | None) -> dict[str, int]:
-        """Day (``YYYY-MM-DD``) to the version whose folder holds it."""
+    # --- the day-partitioned table -----------------------------------------------
+
+    def day_folders(self, version: int | None) -> dict[str, str]:
+        """Day (``YYYY-MM-DD``) to the folder that holds it in ``version``."""
         if version is None:
             return {}
         row = self._commit_row(version)
         if row is None:
             raise ValueError(f"version {version} is not committed")
-        return {entry["date"]: int(entry["version"]) for entry in (row["day_folders"] or [])}
+        return {entry["date"]: entry["path"] for entry in (row["day_folders"] or [])}
+
+    def day_versions(self, version: int | None) -> dict[str, int]:
+        """Day to the version whose write holds it."""
+        return {d: int(p.split("/v=")[-1][:10]) for d, p in self.day_folders(version).items()}
 
     def write_days(
         self, version: int, rows: DataFrame, base: int | None = None, replaced_days: list[str] | None = None
-    ) -> dict[str, int]:
+    ) -> dict[str, str]:
         """Write ``rows`` of the day table into day folders of ``version``.
 
         Without ``base`` they are the whole table; with it they hold the
         complete rows of ``replaced_days`` and every other day is kept from
         version ``base``.  Returns the day folders of the new version.
         """
-        columns = self.day_schema.names
-        target = self.path(version, self.day_table)
+        target = self.new_path(version, self.day_table)
         (
-            rows.select(*columns)
+            rows.select(*self.day_schema.names)
             .withColumn("date", utc_date(F.col(self.day_time_column)))
             .hint("rebalance", "date")
-            .write.mode("overwrite")
-            .partitionBy("date")
+            .write.partitionBy("date")
             .parquet(target)
         )
         stored = T.StructType(self.day_schema.fields + [T.StructField("date", T.DateType())])
         written = self.spark.read.schema(stored).parquet(target)
-        days = {str(r["date"]): version for r in written.select("date").distinct().collect()}
+        days = {str(r["date"]): f"{target}/date={r['date']}" for r in written.select("date").distinct().collect()}
         if base is None:
             return days
         replaced = set(replaced_days or [])
-        kept = {d: v for d, v in self.day_folders(base).items() if d not in replaced}
+        kept = {d: p for d, p in self.day_folders(base).items() if d not in replaced}
         return {**kept, **days}
 
-    def read_days(self, days: dict[str, int]) -> DataFrame:
+    def read_days(self, days: dict[str, str]) -> DataFrame:
         if not days:
             return self.spark.createDataFrame([], self.day_schema)
-        paths = [f"{self.path(v, self.day_table)}/date={d}" for d, v in sorted(days.items())]
+        paths = [p for _, p in sorted(days.items())]
         return self.spark.read.schema(self.day_schema).parquet(*paths).select(*self.day_schema.names)
 
     def read_day_table(self, version: int | None, days: list[str] | None = None) -> DataFrame:
@@ -257,7 +268,7 @@ class SnapshotStore:
         held = self.day_folders(version)
         if days is not None:
             wanted = set(days)
-            held = {d: v for d, v in held.items() if d in wanted}
+            held = {d: p for d, p in held.items() if d in wanted}
         return self.read_days(held)
 
 
@@ -297,25 +308,26 @@ class TierStore(SnapshotStore):
         """
         if self.is_committed(version):
             return False
-        raw_path = self.path(version, "raw")
+        self.start_attempt(version)
+        raw_path = self.new_path(version, "raw")
         (
             clustered_by_partition(raw, self.raw_schema.names)
-            .write.mode("overwrite")
-            .partitionBy(*RAW_PARTITIONS)
+            .write.partitionBy(*RAW_PARTITIONS)
             .parquet(raw_path)
         )
         days = self.write_days(version, hourly, base, replaced_days)
         written_raw = read_raw(self.spark, raw_path, schema=self.raw_schema)
+        tables = {"raw": raw_path}
         if derive is not None:
             for name, table in derive(written_raw, self.read_days(days)).items():
-                self.write(version, name, table)
-        self.commit(version, written_raw.count(), days)
+                tables[name] = self.write(version, name, table)
+        self.commit(version, written_raw.count(), tables, days)
         return True
 
     def read_raw(self, version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.raw_schema)
-        return read_raw(self.spark, self.path(version, "raw"), schema=self.raw_schema)
+        return read_raw(self.spark, self.table_path(version, "raw"), schema=self.raw_schema)
 
     def read_hourly(self, version: int | None, days: list[str] | None = None) -> DataFrame:
         """The hourly tier of ``version``, or only its ``days``."""

@@ -76,13 +76,14 @@ def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFram
         version = batch_id + 1
         if store.is_committed(version):
             return
+        store.start_attempt(version)
         partials = minute_partials(import_events(lines, host_map)).persist()
         try:
             day_rows = partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()
             days = [str(r["date"]) for r in day_rows]
             previous = store.previous(version)
             merged = upsert_minutes(store.read_day_table(previous, days), partials)
-            store.commit(version, None, store.write_days(version, merged, previous, days))
+            store.commit(version, None, {}, store.write_days(version, merged, previous, days))
         finally:
             partials.unpersist()
 

@@ -31,7 +31,7 @@ def test_versions_replace_only_changed_days(spark, scratch):
         [("n", "s", DAY1, 5, 0, 0.1, 0.05), ("n", "s", DAY2, 3, 1, 0.2, 0.02)], HOURLY_SCHEMA
     )
     assert store.publish(1, raw, hourly)
-    assert store.day_folders(1) == {"2026-02-28": 1, "2026-03-01": 1}
+    assert store.day_versions(1) == {"2026-02-28": 1, "2026-03-01": 1}
 
     # An unfinished version is invisible.
     store.write(2, "raw", raw)
@@ -40,7 +40,7 @@ def test_versions_replace_only_changed_days(spark, scratch):
     changed = spark.createDataFrame([("n", "s", DAY2, 4, 1, 0.2, 0.03)], HOURLY_SCHEMA)
     empty_raw = spark.createDataFrame([], RAW_SCHEMA)
     assert store.publish(2, empty_raw, changed, base=1, replaced_days=["2026-03-01"])
-    assert store.day_folders(2) == {"2026-02-28": 1, "2026-03-01": 2}
+    assert store.day_versions(2) == {"2026-02-28": 1, "2026-03-01": 2}
     raw2, hourly2 = store.read()
     assert raw2.count() == 0
     assert sorted((r.hour_ts, r.request_count) for r in hourly2.collect()) == [(DAY1, 5), (DAY2, 4)]
@@ -49,7 +49,6 @@ def test_versions_replace_only_changed_days(spark, scratch):
     assert not store.publish(2, raw, hourly)
     assert store.read()[0].count() == 0
 
-    # A pointer left behind by a stopped writer is stepped past.
-    spark.createDataFrame([(1,)], "version long").write.mode("overwrite").json(f"{scratch}/store/_latest")
+    # Another reader of the same folder finds the same latest version.
     assert TierStore(spark, f"{scratch}/store").latest() == 2
     assert store.previous(3) == 2 and store.previous(1) == 2

@@ -28,7 +28,6 @@ from hourfold.functions.numbers import fixed, rate
 from hourfold.functions.timefmt import minute_of
 from hourfold.model import (
     CURRENT_WINDOW,
-    ERROR_STATUS,
     HOUR,
     KEY,
     LIVE_WINDOW,

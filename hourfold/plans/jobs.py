@@ -129,7 +129,7 @@ def report_export_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF)
     )
     path = new_work_path(spark, "report_export")
     reports.write_documents(documents, path)
-    return documents
+    return reports.read_documents(spark, path)
 
 
 # --- rollups ----------------------------------------------------------------

@@ -108,3 +108,15 @@ def report_documents(stats: DataFrame, chart: DataFrame, overview: DataFrame) ->
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write documents as JSON lines, one folder per kind (``kind=stats`` ...)."""
     documents.select("kind", "doc").write.partitionBy("kind").text(path)
+
+
+def read_documents(spark, path: str) -> DataFrame:
+    """Documents written by :func:`write_documents`, with their keys."""
+    lines = spark.read.schema("value string, kind string").text(path)
+    return lines.select(
+        "kind",
+        F.get_json_object("value", "$.network").alias("network"),
+        F.get_json_object("value", "$.service").alias("service"),
+        F.get_json_object("value", "$.period").alias("period"),
+        F.col("value").alias("doc"),
+    )

@@ -215,15 +215,22 @@ def _audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_line_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every line's outcome; skipped lines are also written, with their text,
-    to a quarantine table partitioned by outcome."""
+    """Every line's outcome, written once as a table partitioned by outcome.
+
+    Skipped lines keep their text, so the ``outcome=malformed``,
+    ``outcome=unknown_host`` and ``outcome=bad_time`` folders are the
+    quarantine; the result is read back from the table, so lines are parsed
+    only once.
+    """
     t = _tables(spark, root)
     audited = ingest.audit_lines(t.access_lines(), t.host_map(), keep_value=True)
-    quarantine = audited.filter(F.col("outcome").isin(*ingest.SKIPPED))
-    quarantine.select("segment", "line_no", "outcome", "value").write.partitionBy(
-        "outcome"
-    ).parquet(new_work_path(spark, "quarantine"))
-    return ingest.audit_lines(t.access_lines(), t.host_map()).select("segment", "line_no", "outcome", *KEY, "ts")
+    skipped = F.col("outcome").isin(*ingest.SKIPPED)
+    path = new_work_path(spark, "line_audit")
+    audited.select(
+        "segment", "line_no", *KEY, "ts", F.when(skipped, F.col("value")).alias("value"), "outcome"
+    ).write.partitionBy("outcome").parquet(path)
+    schema = "segment string, line_no long, network string, service string, ts long, value string, outcome string"
+    return spark.read.schema(schema).parquet(path).select("segment", "line_no", "outcome", *KEY, "ts")
 
 
 def import_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1 @@
+"""DataFrame operators: import, rollups, period reports, charts, catalog and health."""

@@ -1,0 +1 @@
+"""Jobs over a store folder and presentation reports."""

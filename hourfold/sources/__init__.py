@@ -1,0 +1 @@
+"""Readers and writers: stored tables, log files, the raw tier and tier snapshots."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, compaction with live stats, minute counts."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,10 @@ def _passes(items: DataFrame) -> list[DataFrame]:
     return [items.where(part == k) for k in range(count)] if count > 1 else [items]
 
 
+def _shipped(items: DataFrame):
+    return items.sparkSession.sparkContext.broadcast([tuple(row) for row in items.collect()])
+
+
 def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Search documents (``doc_id``, ``text``) for passages of ``items`` (``item_id``, ``text``).
 
@@ -140,13 +145,10 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     parts = []
     for part in _passes(items.select(F.col("item_id").cast("string").alias("item_id"), "text")):
-        benchmark = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        parts.append(_scan(texts, benchmark))
+        parts.append(_scan(texts, _shipped(part)))
     if len(parts) == 1:
         return parts[0]
-    found = parts[0]
-    for number, part in enumerate(parts[1:]):
-        found = found.unionByName(part)
+    found = reduce(DataFrame.union, parts)
     return found.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
@@ -175,5 +177,17 @@ def _scan(texts: DataFrame, items) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the documents that hold no passage of ``items``; all columns stay as they are."""
-    found = find_contamination(docs, items).where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    for part in _passes(items.select(F.col("item_id").cast("string").alias("item_id"), "text")):
+        docs = docs.mapInArrow(_clean_rows(_shipped(part)), docs.schema)
+    return docs
+
+
+def _clean_rows(items):
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        benchmark = Benchmark(items.value)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                _, hits, _ = benchmark.scan(part.column("text").to_pylist())
+                yield part.filter(pa.array([not places for places in hits]))
+
+    return clean

@@ -71,6 +71,16 @@ def _term_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def train_voters(docs: DataFrame, labels: DataFrame) -> Voters:
+    """Voters from a sample of the labelled documents."""
+    sample = training_sample(docs, labels, "quality", TRAINING_TEXTS)
+    rows = sample.mapInArrow(_term_batches, "doc_id long, mark int, terms binary").orderBy("doc_id").collect()
+    terms = np.frombuffer(b"".join(row["terms"] for row in rows), "<f4").reshape(-1, TERMS)
+    if not rows:
+        return Voters(np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0))
+    return fit_voters(terms, np.array([row["mark"] for row in rows]))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document (``doc_id``, ``text``) as ``labels`` (``doc_id``, ``quality``) marks them.
 
@@ -79,11 +89,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts, and all texts if there are no labels, score 0.  Other columns are
     ignored; an empty table gives an empty result.
     """
-    sample = training_sample(docs, labels, "quality", TRAINING_TEXTS)
-    rows = sample.mapInArrow(_term_batches, "doc_id long, mark int, terms binary").orderBy("doc_id").collect()
-    terms = np.frombuffer(b"".join(row["terms"] for row in rows), "<f4").reshape(-1, TERMS)
-    voters = fit_voters(terms, np.array([row["mark"] for row in rows])) if rows else Voters(np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0))
-    shipped = docs.sparkSession.sparkContext.broadcast(voters)
+    shipped = docs.sparkSession.sparkContext.broadcast(train_voters(docs, labels))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,5 +105,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents that the vote accepts; all columns stay as they are."""
-    rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    shipped = docs.sparkSession.sparkContext.broadcast(train_voters(docs, labels))
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(vote(term_shares(part.column("text")), shipped.value) >= ACCEPTED))
+
+    return docs.mapInArrow(accept, docs.schema)

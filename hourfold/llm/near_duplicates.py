@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.llm.components import connected_components
+from hourfold.llm.idsets import rows_with_ids
 from hourfold.llm.tables import stored
 from hourfold.llm.textbytes import lower_ascii, mix, slices, span_hashes, utf8, word_spans
 
@@ -37,6 +38,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 75  # per cent
 BINS = 128
 BAND_ROWS = 4
+PART_CLASSES = 250
 
 SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[32, *range(9, 14)]] = True
@@ -152,8 +154,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         rows.join(shared.select("band", "first"), "band").where("id > first").select("first", "id").distinct(),
         "pairs",
     )
-    wanted = pairs.select("id").union(pairs.select("first")).distinct()
-    candidates = texts.join(wanted, texts.doc_id == wanted.id, "left_semi")
+    candidates = rows_with_ids(texts, "doc_id", pairs.select("id").union(pairs.select("first")))
     sets = stored(candidates.mapInArrow(_set_batches, "id long, shingles array<long>"), "sets").dropDuplicates(["id"])
     compared = stored(_compared(pairs, sets), "compared")
     links = compared.where("linked").select(F.col("first").alias("a"), F.col("id").alias("b"))
@@ -199,15 +200,23 @@ def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFram
         "first", "id", "n", "distance", F.coalesce("component", "id").alias("component")
     )
     # A class that nothing else of its bucket could reach needs no comparison.
-    mixed = placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = placed.join(mixed.select("first"), "first", "left_semi").join(sets, "id")
-    a, b = rows.alias("a"), rows.alias("b")
+    mixed = (
+        placed.groupBy("first")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / PART_CLASSES).alias("parts"))
+        .where("low < high")
+        .select("first", "parts")
+    )
+    rows = placed.join(mixed, "first").join(sets, "id")
+    # The classes of a large block are compared part by part, in as many tasks.
+    a = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("a")
+    b = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
     reach = 1 - MIN_SIMILARITY / 100 + 1e-9
     common = "size(array_intersect(a.shingles, b.shingles))"
     return (
         a.join(
             b,
             (F.col("a.first") == F.col("b.first"))
+            & (F.col("a.part") == F.col("b.part"))
             & (F.col("a.id") < F.col("b.id"))
             & (F.col("a.component") != F.col("b.component"))
             & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
@@ -221,5 +230,4 @@ def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFram
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest doc_id of every group; all columns stay as they are."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return rows_with_ids(docs, "doc_id", near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("id")))

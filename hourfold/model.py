@@ -110,7 +110,6 @@ PERIOD_TITLES = {
 # Periods are configuration, not data: a handful of named look-backs.  They
 # are read to the driver once per query and become literals in the plan, so
 # that every period is answered by one pass over the tiers.
-MAX_PERIODS = 64
 
 
 @dataclass(frozen=True)
@@ -145,20 +144,11 @@ DEFAULT_PERIODS = (
 def load_periods(periods: DataFrame | list[Period] | tuple[Period, ...]) -> list[Period]:
     """Read a periods table (``period, period_seconds, points``) to the driver.
 
-    The table is a fixed configuration of a few rows; more than
-    ``MAX_PERIODS`` rows is refused rather than planned.
+    The table is configuration and does not grow with the traffic.
     """
     if isinstance(periods, (list, tuple)):
         return list(periods)
-    rows = (
-        periods.select("period", "period_seconds", "points")
-        .dropna()
-        .dropDuplicates(["period"])
-        .limit(MAX_PERIODS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_PERIODS:
-        raise ValueError(f"a periods table holds at most {MAX_PERIODS} rows")
+    rows = periods.select("period", "period_seconds", "points").dropna().dropDuplicates(["period"]).collect()
     return sorted(
         (Period(r["period"], int(r["period_seconds"]), int(r["points"])) for r in rows),
         key=lambda p: (p.seconds, p.name),
@@ -178,15 +168,17 @@ def select_periods(periods: list[Period], period: str | None) -> list[Period]:
 def select_keys(keys: DataFrame, network: str | None = None, service: str | None = None) -> DataFrame:
     """Restrict the key domain to one network and/or service.
 
-    A name that is not in the key domain is an error, as it would be for a
-    caller asking the collector for an unknown network.
+    A name that no key has is an error, as it would be for a caller asking
+    for an unknown network.  A known service that the network does not run
+    gives no keys.
     """
     from pyspark.sql import functions as F
 
+    chosen = keys
     for column, value in (("network", network), ("service", service)):
         if value is None:
             continue
-        if not isinstance(value, str) or keys.filter(F.col(column) == value).limit(1).count() == 0:
+        if not isinstance(value, str) or keys.filter(F.col(column) == value).isEmpty():
             raise ValueError(f"unknown {column}: {value!r}")
-        keys = keys.filter(F.col(column) == value)
-    return keys
+        chosen = chosen.filter(F.col(column) == value)
+    return chosen

@@ -178,18 +178,33 @@ def compact_job(spark: SparkSession, root: str, cutoff: int = STORE_CUTOFF) -> D
     and return the new hourly tier."""
     t = _tables(spark, root)
     raw, hourly = rollup.compact(t.raw(), t.hourly(), cutoff)
-    store = TierStore(spark, new_work_path(spark, "compact"), partial_raw=True)
-    store.publish(1, tiers.second_partials(raw), hourly)
+    store = TierStore(spark, new_work_path(spark, "compact"))
+    store.publish(1, raw, hourly)
     return store.read()[1]
 
 
 def compaction_replay_job(
     spark: SparkSession, root: str, cutoff: int = STORE_CUTOFF, steps: int = REPLAY_STEPS
 ) -> DataFrame:
-    """The hourly tier after an hour of five-minute compactions after ``cutoff``."""
+    """The hourly tier after an hour of five-minute compactions after ``cutoff``.
+
+    What each step left raw is written beside it: see :func:`replay_into`.
+    """
     t = _tables(spark, root)
     cutoffs = [cutoff + COMPACTION_INTERVAL * k for k in range(1, steps + 1)]
-    return rollup.compaction_replay(t.raw(), t.hourly(), cutoffs)[1]
+    return replay_into(t.raw(), t.hourly(), cutoffs, new_work_path(spark, "replay"))
+
+
+def replay_into(raw: DataFrame, hourly: DataFrame, cutoffs: list[int], path: str) -> DataFrame:
+    """Replay compactions and return the hourly tier after the last.
+
+    ``path`` gets every raw row that outlived the first step once, with the
+    ``step`` that folded it, or one more than the last; the remainder of
+    step ``k`` is the rows with ``step > k``.
+    """
+    step = F.coalesce(rollup.slice_step(F.col("ts"), cutoffs), F.lit(len(cutoffs) + 1))
+    raw.withColumn("step", step).where("step > 1").hint("rebalance", "step").write.partitionBy("step").parquet(path)
+    return rollup.compaction_replay(raw, hourly, cutoffs)[1]
 
 
 # --- import -----------------------------------------------------------------
@@ -279,9 +294,16 @@ def import_lines(lines: DataFrame, host_map: DataFrame, path: str) -> dict:
 def log_import_job(spark: SparkSession, root: str) -> DataFrame:
     """Import every access-log line into a new raw tier table; return its rows."""
     t = _tables(spark, root)
-    path = new_work_path(spark, "raw")
-    import_lines(t.access_lines(), t.host_map(), path)
-    return read_raw(spark, path)
+    return import_into(t.access_lines(), t.host_map(), new_work_path(spark, "import"))
+
+
+def import_into(lines: DataFrame, host_map: DataFrame, path: str) -> DataFrame:
+    """Import lines into ``path``/raw, and write their counts to ``path``/report as JSON."""
+    spark = lines.sparkSession
+    counts = import_lines(lines, host_map, f"{path}/raw")
+    report = spark.range(1).select(*(F.lit(counts[name]).cast("long").alias(name) for name in ("total_lines", "imported", "skipped")))
+    report.write.json(f"{path}/report")
+    return read_raw(spark, f"{path}/raw")
 
 
 def request_append_job(spark: SparkSession, root: str) -> DataFrame:
@@ -291,20 +313,23 @@ def request_append_job(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, path)
 
 
-def backfill(spark: SparkSession, lines: DataFrame, host_map: DataFrame, cutoff: int) -> TierStore:
+def backfill(
+    spark: SparkSession, lines: DataFrame, host_map: DataFrame, cutoff: int, store_root: str | None = None
+) -> TierStore:
     """Build both tiers from historical log lines in one batch job.
 
     Lines are imported once into a raw table; events before ``cutoff`` are
     then folded into hourly rollups and the rest stay raw, so every event
-    is in exactly one tier.  Both tiers are published together as the
-    store's first version.
+    is in exactly one tier.  Both tiers are published together as the first
+    version of an empty store, which a compaction stream can then continue.
     """
     events_path = new_work_path(spark, "imported")
     import_lines(lines, host_map, events_path)
     empty = spark.createDataFrame([], HOURLY_SCHEMA)
     raw, hourly = rollup.compact(read_raw(spark, events_path), empty, cutoff)
-    store = TierStore(spark, new_work_path(spark, "backfill"), partial_raw=True)
-    store.publish(1, tiers.second_partials(raw), hourly)
+    store = TierStore(spark, store_root or new_work_path(spark, "backfill"))
+    if not store.publish(1, raw, hourly):
+        raise ValueError(f"the store already holds data: {store.root}")
     return store
 
 

@@ -3,12 +3,16 @@
 Parquet folders have no transactions, so moving requests from the raw tier
 to the hourly tier is published as a new *version* holding both tiers.
 Every write goes to a fresh folder of its own (``v=<version>/a=<attempt>``)
-and nothing is ever overwritten or removed.  A version becomes visible only
+and nothing is ever overwritten.  A writer removes folders that it wrote
+itself once no recent version uses them.  A version becomes visible only
 when its commit row is written, after all its tables; the commit row names
 the folders that hold the version, so readers see both old tiers or both
 new ones.  An attempt that never committed is ignored and a new attempt
-writes elsewhere; a committed version is never written again, which makes
-a replayed batch a no-op.
+writes elsewhere; a committed version is never written again.
+
+Streams number their batches from 0 whatever the store holds, so a commit
+also names, for every stream, the last batch it contains.  That tells a
+replayed batch from a new one.
 
 The hourly tier of a version is a set of UTC-day folders.  A version writes
 only the days it changes and its commit row lists, for every day, the
@@ -21,36 +25,27 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourfold.model import DAY, HOURLY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from hourfold.session import path_exists, remove_path
 
 RAW_PARTITIONS = ["network", "date"]
 
-# The raw tier as per-second partials: requests, errors and response-time
-# sums of each key and second.
-PARTIAL_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField("network", T.StringType()),
-        T.StructField("service", T.StringType()),
-        T.StructField("ts", T.LongType()),
-        T.StructField("requests", T.LongType()),
-        T.StructField("errors", T.LongType()),
-        T.StructField("rt_sum", T.DoubleType()),
-        T.StructField("rt_n", T.LongType()),
-    ]
-)
+# A version that is no longer the latest stays readable while so many newer ones appear.
+KEPT_VERSIONS = 3
 _DAY_ENTRY = T.StructType([T.StructField("date", T.StringType()), T.StructField("path", T.StringType())])
 _TABLE_ENTRY = T.StructType([T.StructField("name", T.StringType()), T.StructField("path", T.StringType())])
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("raw_rows", T.LongType()),
         T.StructField("tables", T.ArrayType(_TABLE_ENTRY)),
         T.StructField("day_folders", T.ArrayType(_DAY_ENTRY)),
+        T.StructField("batches", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -68,7 +63,7 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("date", F.date_from_unix_date(F.floor(F.col("ts") / F.lit(DAY)).cast("int")))
 
 
-def clustered_by_partition(events: DataFrame, columns: list[str] = RAW_COLUMNS) -> DataFrame:
+def clustered_by_partition(events: DataFrame) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
     Without it every task opens a file in every (network, date) folder it
@@ -76,7 +71,7 @@ def clustered_by_partition(events: DataFrame, columns: list[str] = RAW_COLUMNS)
     rows over several tasks and merge small ones, so a network holding a
     third of all traffic does not land in one task.
     """
-    return with_event_date(events.select(*columns)).hint("rebalance", *RAW_PARTITIONS)
+    return with_event_date(events.select(*RAW_COLUMNS)).hint("rebalance", *RAW_PARTITIONS)
 
 
 def append_raw(events: DataFrame, path: str) -> None:
@@ -94,28 +89,25 @@ def append_raw(events: DataFrame, path: str) -> None:
     )
 
 
-def read_raw(
-    spark: SparkSession, path: str, since: int | None = None, schema: T.StructType = RAW_SCHEMA
-) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, since: int | None = None) -> DataFrame:
     """Read a raw tier table written by :func:`append_raw`.
 
     With ``since``, only rows with ``ts >= since`` are returned; the matching
     day predicate lets Spark skip whole date partitions.
     """
-    stored = T.StructType(schema.fields + [T.StructField("date", T.DateType())])
+    stored = T.StructType(RAW_SCHEMA.fields + [T.StructField("date", T.DateType())])
     df = spark.read.schema(stored).parquet(path)
     if since is not None:
         first_day = F.date_from_unix_date(F.lit(since // DAY).cast("int"))
         df = df.filter((F.col("date") >= first_day) & (F.col("ts") >= F.lit(since)))
-    return df.select(*schema.names)
+    return df.select(*RAW_COLUMNS)
 
 
 class SnapshotStore:
     """Versioned snapshots of named tables under ``root``.
 
     Versions are numbered 1, 2, 3, ... without gaps: a writer publishes
-    version ``n + 1`` only on top of version ``n`` (a stream's batch ``b``
-    publishes version ``b + 1``).  The latest version is therefore found by
+    version ``n + 1`` only on top of version ``n``.  The latest version is therefore found by
     probing commits, a logarithmic number of single-folder reads.  One table
     of a store may be kept in UTC-day folders (``day_table``): a version
     then writes only the days it changes, and its commit row maps every day
@@ -130,6 +122,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._attempts: dict[int, str] = {}
+        self._written: set[str] = set()
 
     # --- commits ---------------------------------------------------------------
 
@@ -139,14 +132,11 @@ class SnapshotStore:
     def _commit_row(self, version: int):
         """The commit of ``version``, or None.  If two writers raced, the
         attempt that sorts first wins, for every reader alike."""
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_folder(version)).collect()
-        except AnalysisException:
-            return None
-        rows = [r for r in rows if r["version"] == version]
-        if not rows:
+        folder = self._commit_folder(version)
+        if not path_exists(self.spark, folder):
             return None
-        return min(rows, key=lambda r: sorted((t["name"], t["path"]) for t in (r["tables"] or [])))
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).json(folder).collect()
+        return min((r for r in rows if r["version"] == version), key=lambda r: r["attempt"] or "", default=None)
 
     def is_committed(self, version: int) -> bool:
         return version >= 1 and self._commit_row(version) is not None
@@ -166,11 +156,13 @@ class SnapshotStore:
                 high = middle
         return low
 
-    def previous(self, version: int) -> int | None:
-        """The committed version a new ``version`` builds on."""
-        if version > 1 and self.is_committed(version - 1):
-            return version - 1
-        return self.latest()
+    def has_batch(self, stream: str, batch_id: int) -> bool:
+        """Whether the latest version holds this batch of this stream."""
+        return self._batches(self.latest()).get(stream, -1) >= batch_id
+
+    def _batches(self, version: int | None) -> dict[str, int]:
+        row = self._commit_row(version) if version else None
+        return dict(row["batches"] or {}) if row else {}
 
     def commit(
         self,
@@ -178,12 +170,30 @@ class SnapshotStore:
         raw_rows: int | None = None,
         tables: dict[str, str] | None = None,
         day_folders: dict[str, str] | None = None,
+        batch: tuple[str, int] | None = None,
     ) -> None:
-        """Make ``version`` visible; call after all its tables are written."""
+        """Make ``version`` visible; call after all its tables are written.
+
+        ``batch`` names the stream and batch that the version adds."""
         table_rows = [{"name": n, "path": p} for n, p in sorted((tables or {}).items())]
         day_rows = None if day_folders is None else [{"date": d, "path": p} for d, p in sorted(day_folders.items())]
-        row = self.spark.createDataFrame([(version, raw_rows, table_rows, day_rows)], schema=_COMMIT_SCHEMA)
-        row.coalesce(1).write.json(f"{self._commit_folder(version)}/a={self._attempt(version)}")
+        batches = self._batches(version - 1) | (dict([batch]) if batch else {})
+        attempt = self._attempt(version)
+        row = self.spark.createDataFrame(
+            [(version, attempt, raw_rows, table_rows, day_rows, batches)], schema=_COMMIT_SCHEMA
+        )
+        row.coalesce(1).write.json(f"{self._commit_folder(version)}/a={attempt}")
+        self._remove_replaced(version)
+
+    def _remove_replaced(self, latest: int) -> None:
+        """Remove what this object wrote and the last ``KEPT_VERSIONS`` versions no longer use."""
+        used: set[str] = set()
+        for version in range(max(1, latest - KEPT_VERSIONS + 1), latest + 1):
+            row = self._commit_row(version)
+            used |= {entry["path"] for entry in [*(row["tables"] or []), *(row["day_folders"] or [])]}
+        for path in self._written - used:
+            remove_path(self.spark, path)
+        self._written &= used
 
     # --- tables of a version -----------------------------------------------------
 
@@ -202,6 +212,7 @@ class SnapshotStore:
         """Write one table of an uncommitted version; return its folder."""
         path = self.new_path(version, table)
         df.write.parquet(path)
+        self._written.add(path)
         return path
 
     def table_path(self, version: int, table: str) -> str:
@@ -227,10 +238,6 @@ class SnapshotStore:
             raise ValueError(f"version {version} is not committed")
         return {entry["date"]: entry["path"] for entry in (row["day_folders"] or [])}
 
-    def day_versions(self, version: int | None) -> dict[str, int]:
-        """Day to the version whose write holds it."""
-        return {d: int(p.split("/v=")[-1][:10]) for d, p in self.day_folders(version).items()}
-
     def write_days(
         self, version: int, rows: DataFrame, base: int | None = None, replaced_days: list[str] | None = None
     ) -> dict[str, str]:
@@ -251,6 +258,7 @@ class SnapshotStore:
         stored = T.StructType(self.day_schema.fields + [T.StructField("date", T.DateType())])
         written = self.spark.read.schema(stored).parquet(target)
         days = {str(r["date"]): f"{target}/date={r['date']}" for r in written.select("date").distinct().collect()}
+        self._written |= set(days.values())
         if base is None:
             return days
         replaced = set(replaced_days or [])
@@ -276,19 +284,13 @@ class TierStore(SnapshotStore):
     """Versioned snapshots of both tiers, plus any tables derived from them.
 
     The raw tier (an hour or so of requests) is written whole in each
-    version, as request rows or, with ``partial_raw``, as per-second partials
-    (``PARTIAL_RAW_SCHEMA``) whose size depends on time, not on traffic.
-    The hourly tier is the day table.
+    version, request by request.  The hourly tier is the day table.
     """
 
     day_table = "hourly"
     day_schema = HOURLY_SCHEMA
     day_time_column = "hour_ts"
 
-    def __init__(self, spark: SparkSession, root: str, partial_raw: bool = False):
-        super().__init__(spark, root)
-        self.raw_schema = PARTIAL_RAW_SCHEMA if partial_raw else RAW_SCHEMA
-
     def publish(
         self,
         version: int,
@@ -297,6 +299,7 @@ class TierStore(SnapshotStore):
         derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
         base: int | None = None,
         replaced_days: list[str] | None = None,
+        batch: tuple[str, int] | None = None,
     ) -> bool:
         """Write both tiers as ``version`` and commit it.
 
@@ -309,25 +312,20 @@ class TierStore(SnapshotStore):
         if self.is_committed(version):
             return False
         self.start_attempt(version)
-        raw_path = self.new_path(version, "raw")
-        (
-            clustered_by_partition(raw, self.raw_schema.names)
-            .write.partitionBy(*RAW_PARTITIONS)
-            .parquet(raw_path)
-        )
+        raw_path = self.write(version, "raw", raw.select(*RAW_COLUMNS))
         days = self.write_days(version, hourly, base, replaced_days)
-        written_raw = read_raw(self.spark, raw_path, schema=self.raw_schema)
+        written_raw = self.spark.read.schema(RAW_SCHEMA).parquet(raw_path)
         tables = {"raw": raw_path}
         if derive is not None:
             for name, table in derive(written_raw, self.read_days(days)).items():
                 tables[name] = self.write(version, name, table)
-        self.commit(version, written_raw.count(), tables, days)
+        self.commit(version, written_raw.count(), tables, days, batch)
         return True
 
     def read_raw(self, version: int | None) -> DataFrame:
         if version is None:
-            return self.spark.createDataFrame([], self.raw_schema)
-        return read_raw(self.spark, self.table_path(version, "raw"), schema=self.raw_schema)
+            return self.spark.createDataFrame([], RAW_SCHEMA)
+        return self.read_table(version, "raw", RAW_SCHEMA)
 
     def read_hourly(self, version: int | None, days: list[str] | None = None) -> DataFrame:
         """The hourly tier of ``version``, or only its ``days``."""

@@ -4,11 +4,11 @@ After every micro-batch the new events join the raw tier and everything
 older than an hour before the batch clock is folded into hourly rollups.
 Late events, however old, are merged into their own hour; no watermark ever
 drops them (a watermark would).  Each batch publishes both tiers, and
-optionally the stats of every service and period, as one snapshot version
-``batch_id + 1`` of a :class:`~hourfold.sources.store.TierStore`; readers
-take the latest committed version only.  A batch that is replayed after a
-failure finds its version committed and does nothing, so compaction is
-idempotent per batch id.
+optionally the stats of every service and period, as the next version of a
+:class:`~hourfold.sources.store.TierStore`; readers take the latest
+committed version only.  The store may hold an imported history or other
+streams' batches already.  A version names the stream and batch it adds, so
+a batch that is replayed after a failure does nothing.
 
 The clock is the wall clock in production; a replay passes the time at
 which its files arrived.
@@ -27,11 +27,10 @@ from hourfold.model import LIVE_WINDOW, Period
 from hourfold.operators.ingest import import_events
 from hourfold.operators.rollup import before, hour_partials, merge_rollups, raw_retention
 from hourfold.operators.stats import service_stats
-from hourfold.operators.tiers import second_partials
 from hourfold.sources.store import TierStore, hour_date
-from hourfold.streaming.source import log_segment_stream, trigger_options
+from hourfold.streaming.source import log_segment_stream, stream_id, trigger_options
 
-COMPACT_TRIGGER_SECONDS = 5
+COMPACT_TRIGGER_SECONDS = 300
 
 
 def wall_clock(batch_id: int) -> int:
@@ -48,8 +47,8 @@ def compaction_batch(
     """The ``foreachBatch`` function of a compaction stream."""
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.is_committed(version):
+        stream = stream_id(lines.sparkSession)
+        if store.has_batch(stream, batch_id):
             return
         now = clock(batch_id)
         derive = None
@@ -60,7 +59,7 @@ def compaction_batch(
 
         events = import_events(lines, host_map).persist()
         try:
-            compact_into(store, version, events, now - LIVE_WINDOW, derive)
+            compact_into(store, now - LIVE_WINDOW, events, derive, (stream, batch_id))
         finally:
             events.unpersist()
 
@@ -69,27 +68,27 @@ def compaction_batch(
 
 def compact_into(
     store: TierStore,
-    version: int,
-    events: DataFrame,
     cutoff: int,
+    events: DataFrame | None = None,
     derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
+    batch: tuple[str, int] | None = None,
 ) -> bool:
-    """Add ``events`` to the store's latest raw tier, compact at ``cutoff``
-    and publish the result as ``version``.
+    """Compact the latest version of ``store`` at ``cutoff`` and publish the result as the next one.
 
-    The store keeps its raw tier as per-second partials (``partial_raw``),
-    so each version rewrites about an hour of seconds, not of requests.
-
-    Only the days whose hourly rows change are read, merged and written;
-    every other day stays in the folder of the version that wrote it.
+    ``events``, if any, join its raw tier first.  Only the days whose hourly
+    rows change are read, merged and written; every other day stays in the
+    folder of the version that wrote it.
     """
-    previous = store.previous(version)
-    raw = second_partials(store.read_raw(previous).unionByName(second_partials(events)))
+    previous = store.latest()
+    version = (previous or 0) + 1
+    raw = store.read_raw(previous)
+    if events is not None:
+        raw = raw.unionByName(events.select(*raw.columns))
     delta = hour_partials(before(raw, cutoff)).persist()
     try:
         days = [str(r["date"]) for r in delta.select(hour_date(F.col("hour_ts")).alias("date")).distinct().collect()]
         merged = merge_rollups(store.read_hourly(previous, days), delta)
-        return store.publish(version, raw_retention(raw, cutoff), merged, derive, base=previous, replaced_days=days)
+        return store.publish(version, raw_retention(raw, cutoff), merged, derive, previous, days, batch)
     finally:
         delta.unpersist()
 
@@ -111,7 +110,7 @@ def start_compaction(
     With ``keys`` and ``periods``, each version also holds a ``stats``
     table: the service stats at the batch clock, for live dashboards.
     """
-    store = TierStore(spark, store_root, partial_raw=True)
+    store = TierStore(spark, store_root)
     lines = log_segment_stream(spark, folder, max_files_per_trigger)
     return (
         lines.writeStream.foreachBatch(compaction_batch(store, host_map, clock, keys, periods))

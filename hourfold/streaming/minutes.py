@@ -3,11 +3,11 @@
 Each micro-batch aggregates its own events per minute (map-side first, so a
 busy key is never one task), then upserts the changed minutes into the
 output table: the batch's partial counts are added to the stored ones and
-the table is published as version ``batch_id + 1``.  The table is kept in
+the table is published as the next version.  The table is kept in
 UTC-day folders and a batch rewrites only the days it touches.  Late lines
 update their own minute whenever they arrive; nothing is dropped for
 lateness, and there is no streaming state to grow: the table is the state.
-A replayed batch finds its version committed and does nothing.
+A version names the stream and batch it adds, so a replayed batch does nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from hourfold.functions.timefmt import minute_of
 from hourfold.model import ERROR_STATUS, KEY
 from hourfold.operators.ingest import import_events
 from hourfold.sources.store import SnapshotStore, utc_date
-from hourfold.streaming.source import log_segment_stream, trigger_options
+from hourfold.streaming.source import log_segment_stream, stream_id, trigger_options
 
 MINUTE_COUNTS_SCHEMA = T.StructType(
     [
@@ -73,17 +73,18 @@ def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFram
     store = MinuteStore(spark, table_root)
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.is_committed(version):
+        stream = stream_id(lines.sparkSession)
+        if store.has_batch(stream, batch_id):
             return
+        previous = store.latest()
+        version = (previous or 0) + 1
         store.start_attempt(version)
         partials = minute_partials(import_events(lines, host_map)).persist()
         try:
             day_rows = partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()
             days = [str(r["date"]) for r in day_rows]
-            previous = store.previous(version)
             merged = upsert_minutes(store.read_day_table(previous, days), partials)
-            store.commit(version, None, {}, store.write_days(version, merged, previous, days))
+            store.commit(version, None, {}, store.write_days(version, merged, previous, days), (stream, batch_id))
         finally:
             partials.unpersist()
 

@@ -25,6 +25,15 @@ def log_segment_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.load(folder).select(F.col("_metadata.file_name").alias("segment"), "value")
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Identity of the stream whose batch is being processed.
+
+    Spark keeps it in the checkpoint, so it outlives restarts, and a new
+    checkpoint has a new one.  Outside a stream it is ``batch``.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 def trigger_options(seconds: float | None) -> dict:
     """Keyword arguments of ``DataStreamWriter.trigger``.
 

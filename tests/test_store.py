@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from hourfold.model import HOURLY_SCHEMA, RAW_SCHEMA
-from hourfold.sources.store import TierStore, append_raw, read_raw
+from hourfold.session import path_exists
+from hourfold.sources.store import KEPT_VERSIONS, TierStore, append_raw, read_raw
 
 DAY1 = 1772236800  # 2026-02-28 00:00 UTC
 DAY2 = DAY1 + 86400
@@ -31,7 +32,8 @@ def test_versions_replace_only_changed_days(spark, scratch):
         [("n", "s", DAY1, 5, 0, 0.1, 0.05), ("n", "s", DAY2, 3, 1, 0.2, 0.02)], HOURLY_SCHEMA
     )
     assert store.publish(1, raw, hourly)
-    assert store.day_versions(1) == {"2026-02-28": 1, "2026-03-01": 1}
+    first = store.day_folders(1)
+    assert sorted(first) == ["2026-02-28", "2026-03-01"]
 
     # An unfinished version is invisible.
     store.write(2, "raw", raw)
@@ -40,7 +42,8 @@ def test_versions_replace_only_changed_days(spark, scratch):
     changed = spark.createDataFrame([("n", "s", DAY2, 4, 1, 0.2, 0.03)], HOURLY_SCHEMA)
     empty_raw = spark.createDataFrame([], RAW_SCHEMA)
     assert store.publish(2, empty_raw, changed, base=1, replaced_days=["2026-03-01"])
-    assert store.day_versions(2) == {"2026-02-28": 1, "2026-03-01": 2}
+    second = store.day_folders(2)
+    assert second["2026-02-28"] == first["2026-02-28"] and second["2026-03-01"] != first["2026-03-01"]
     raw2, hourly2 = store.read()
     assert raw2.count() == 0
     assert sorted((r.hour_ts, r.request_count) for r in hourly2.collect()) == [(DAY1, 5), (DAY2, 4)]
@@ -51,4 +54,15 @@ def test_versions_replace_only_changed_days(spark, scratch):
 
     # Another reader of the same folder finds the same latest version.
     assert TierStore(spark, f"{scratch}/store").latest() == 2
-    assert store.previous(3) == 2 and store.previous(1) == 2
+
+
+def test_replaced_folders_go_once_no_recent_version_uses_them(spark, scratch):
+    store = TierStore(spark, f"{scratch}/store")
+    raw = spark.createDataFrame([("n", "s", DAY2 + 7200, 200, 0.1)], RAW_SCHEMA)
+    for version in range(1, KEPT_VERSIONS + 2):
+        hourly = spark.createDataFrame([("n", "s", DAY1, version, 0, 0.1, 0.05)], HOURLY_SCHEMA)
+        assert store.publish(version, raw, hourly)
+    assert not path_exists(spark, store.table_path(1, "raw"))
+    for version in range(2, KEPT_VERSIONS + 2):
+        kept_raw, kept_hourly = store.read(version)
+        assert kept_raw.count() == 1 and kept_hourly.first().request_count == version

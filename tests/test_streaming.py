@@ -10,8 +10,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from hourfold.plans.jobs import backfill
 from hourfold.sources.store import TierStore
-from hourfold.streaming.compact import compaction_batch, start_compaction
+from hourfold.streaming.compact import compact_into, compaction_batch, start_compaction
 from hourfold.streaming.ingest import start_ingest
 from hourfold.streaming.minutes import read_minute_counts, start_minute_counts
 from hourfold.streaming.source import log_segment_stream
@@ -46,8 +47,7 @@ def _drop(inbox: Path, index: int, lines: list[str], scratch: str) -> None:
 def _hour_ten(store: TierStore):
     raw, hourly = store.read()
     row = hourly.filter(F.col("hour_ts") == BASE + 10 * 3600).collect()
-    raw_requests = raw.agg(F.sum("requests")).first()[0]
-    return raw_requests, (row[0].request_count, row[0].peak_rps) if row else None
+    return raw.count(), (row[0].request_count, row[0].peak_rps) if row else None
 
 
 def test_compaction_keeps_late_events_across_restarts(spark, scratch):
@@ -63,16 +63,38 @@ def test_compaction_keeps_late_events_across_restarts(spark, scratch):
             spark, str(inbox), _hosts(spark), root, checkpoint, clock=lambda b: clock["now"], trigger_seconds=None
         )
         query.awaitTermination()
-        assert _hour_ten(TierStore(spark, root, partial_raw=True)) == expected[index]
+        assert _hour_ten(TierStore(spark, root)) == expected[index]
 
-    # Replaying the last batch changes nothing: its version is committed.
-    store = TierStore(spark, root, partial_raw=True)
+
+
+def test_streams_continue_an_imported_history(spark, scratch):
+    """History, a stream, a second stream and a replayed batch: every request counts once."""
+    history = spark.createDataFrame([("old.log", n, line) for n, line in enumerate(BATCHES[0][1])], "segment string, line_no long, value string")
+    store = backfill(spark, history, _hosts(spark), BASE + 10 * 3600, f"{scratch}/store")
+    kept = store.read()[0]
+    assert kept.columns == ["network", "service", "ts", "status", "response_time"] and kept.count() == 6
+    for index, (now, lines) in enumerate(BATCHES[1:]):
+        inbox = Path(scratch) / f"inbox-{index}"
+        inbox.mkdir()
+        _drop(inbox, index, lines, scratch)
+        for _ in range(2):  # the second start finds nothing new
+            start_compaction(
+                spark, str(inbox), _hosts(spark), store.root, f"{scratch}/checkpoint-{index}", clock=lambda b: now, trigger_seconds=None
+            ).awaitTermination()
+    assert _hour_ten(store) == (2, (9, 0.1))
+
+    batch = spark.createDataFrame([("new.log", _line("10:06:00"))], "segment string, value string")
+    process = compaction_batch(store, _hosts(spark), lambda b: BASE + 12 * 3600 + 600)
+    process(batch, 0)
     version = store.latest()
-    replay = compaction_batch(store, _hosts(spark), lambda b: clock["now"])
-    batch = spark.read.text(str(inbox / "segment-2.log")).select(F.lit("segment-2.log").alias("segment"), "value")
-    replay(batch, version - 1)
+    process(batch, 0)
     assert store.latest() == version
-    assert _hour_ten(store) == expected[-1]
+    assert _hour_ten(store) == (2, (10, 0.1))
+
+    # Compacting the same store again, later and without new lines, empties the raw tier.
+    assert compact_into(store, BASE + 14 * 3600)
+    assert _hour_ten(store) == (0, (10, 0.1))
+    assert store.read()[1].agg(F.sum("request_count")).first()[0] == 12
 
 
 def test_ingest_and_minute_counts_resume_from_checkpoint(spark, scratch):

@@ -9,7 +9,7 @@ letter subsequence, and scoring a text takes a few table lookups per letter.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -28,6 +28,8 @@ _CODE[128:192] = 27 + np.arange(64) % 3
 # Signs that stand in for letters.
 for _sign, _letter in zip("013457@$", "oieastas"):
     _CODE[ord(_sign)] = _CODE[ord(_letter)]
+_WORDS_ONLY = bytes(32 if _CODE[b] in (0, 31) else b for b in range(256))
+MIN_CONTEXTS = 3
 SIZE = 1 << (_BITS * ORDER)
 GAPS = [(*inner, last) for last in range(ORDER - 1, REACH) for inner in combinations(range(1, last), ORDER - 2)]
 
@@ -132,27 +134,22 @@ def fit(texts: list[tuple[bytes, int]], landmarks: int = 300, clean_words: int =
     """Learn insulting words from marked texts: the machine, and slope and middle of its logistic curve.
 
     A mark says only that a text holds an insult, not which word it is.
-    The first guess is the words that come up in marked texts alone; each
-    round then takes the words that the last machine found, and adds what
-    it wrongly found in clean texts to the clean words.  Every fourth text
-    is kept out of this to fit the curve.
+    It is taken to be each one that no clean text has and that comes up next
+    to different words.  Every round adds what the last machine wrongly
+    found in clean texts to the clean words.  Every fourth text is kept out
+    of this to fit the curve.
     """
     rng = np.random.default_rng(1)
     marked = [text.lower() for text, mark in texts if mark]
     clean = [text.lower() for text, mark in texts if not mark]
     tuned = [t for k, t in enumerate(marked) if k % 4 or len(marked) < 8], [t for k, t in enumerate(clean) if k % 4 or len(clean) < 8]
-    marked_in, clean_in = (Counter(word for text in part for word in set(text.split())) for part in tuned)
-
-    def rate(word: bytes) -> float:
-        return marked_in[word] / max(len(tuned[0]), 1) - 3 * clean_in[word] / max(len(tuned[1]), 1)
-
-    found = [w for text in tuned[0] for w in sorted(set(text.split()), key=lambda w: (rate(w), w))[-3:] if rate(w) > 0]
-    plain = [word for word in sorted(clean_in)]
+    clean_in = {word for text in tuned[1] for word in _words(text)}
+    counts = _telling_words(tuned[0], clean_in)
+    plain = sorted(clean_in)
     plain = [plain[k] for k in rng.permutation(len(plain))[:clean_words]]
     hard: set[bytes] = set()
     model = np.zeros(SIZE + 1, np.float32)
-    for _ in range(rounds if found and plain else 0):
-        counts = Counter(found)
+    for _ in range(rounds if counts and plain else 0):
         varied = [variant for word in sorted(counts) for variant in _with_insertions(word, rng)]
         words = [*counts, *varied, *plain, *sorted(hard)]
         positive = len(counts) + len(varied)
@@ -160,12 +157,28 @@ def fit(texts: list[tuple[bytes, int]], landmarks: int = 300, clean_words: int =
         marks = np.where(np.arange(len(words)) < positive, 1.0, -1.0)
         near = [word for word, _ in counts.most_common(landmarks // 2)] + plain[: landmarks // 2]
         model = _train(words, marks, importance / importance.mean(), near)
-        best = [strongest_words(text, model, 4) for text in tuned[0]]
-        found = [word for words in best for k, (word, score) in enumerate(words) if k == 0 or score > 0.3]
         hard |= {word for text in tuned[1] for word, score in strongest_words(text, model, 3) if score > -0.7}
     return model, *_logistic(model, marked, clean)
 
 
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_WORDS_ONLY).split()
+
+
+def _telling_words(marked: list[bytes], clean: set[bytes]) -> Counter[bytes]:
+    """Words that only marked texts have, after several different words, and after how many.
+
+    What copies of one text have in common always follows the same word.
+    """
+    contexts: dict[bytes, set[bytes]] = defaultdict(set)
+    for text in marked:
+        words = _words(text)
+        for before, word in zip([b"", *words], words):
+            if word not in clean:
+                contexts[word].add(before)
+    return Counter({word: len(before) for word, before in contexts.items() if len(before) >= MIN_CONTEXTS})
+
+
 def _logistic(model: np.ndarray, marked: list[bytes], clean: list[bytes]) -> tuple[float, float]:
     """Put the middle of the curve between what kept-out clean and marked texts score."""
     high, low = ([s[0][1] for t in part[::4] if (s := strongest_words(t, model))] for part in (marked, clean))

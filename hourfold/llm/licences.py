@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourfold.llm.licence_texts import EQUIVALENT_WORDS, LICENCE_TEXTS
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\b|\(c\)|©|all rights reserved).*$"
+_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\W+(?:\(c\)|©|\d)|\(c\)|©|all rights reserved)[^\n]*"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -24,7 +24,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for word, usual in EQUIVALENT_WORDS.items():
         text = F.replace(text, F.lit(f" {word} "), F.lit(f" {usual} "))
-    return F.transform(F.split(text, "\n"), F.trim)
+    return F.transform(F.split(text, "\n"), lambda line: F.trim(line))
 
 
 def whole_text(lines: Column) -> Column:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from hourfold.functions.timefmt import DAY, HOUR, MINUTE, MONTHS, days_from_civil, days_in_month
 
 # The line grammar: host, client, [time], "request", status, bytes, response time.
-LINE_PATTERN = r'^(\S+)\s+(\S+)\s+\[([^\]]+)\]\s+"([^"]*)"\s+(\d+)\s+(\d+)\s+([\d.]+)'
 
 # Rewrites a line into "time]status]response]host"; a line that does not fit
 # becomes "]]]".  Time text, status and response time cannot hold ']', so

@@ -237,8 +237,11 @@ def late_arrivals(raw: DataFrame, stored: DataFrame, cutoff: int) -> DataFrame:
 
     ``stored`` tells whether the hourly tier already holds that hour, so the
     next compaction merges into it.  One aggregation over the late rows and
-    the stored hour keys; the hourly tier is never joined whole.
+    the stored hour keys since the earliest of them; older history is not
+    read.
     """
+    earliest = before(raw, cutoff).agg(F.min("ts")).first()[0]
+    stored = stored.filter(F.col("hour_ts") >= F.lit(cutoff if earliest is None else earliest - earliest % 3600))
     late = weighted_raw(before(raw, cutoff)).select(*KEY, hour_of(F.col("ts")).alias("hour_ts"), F.col("requests").alias("late"))
     hours = stored.select(*ROLLUP_KEY, F.lit(0).alias("late"))
     return (

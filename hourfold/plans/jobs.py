@@ -120,16 +120,19 @@ def status_board_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF) -
 
 
 def report_export_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF) -> DataFrame:
-    """Write stats, chart and overview documents as JSON lines and return them."""
+    """Write stats, chart and overview documents as JSON lines and return them.
+
+    The overview holds the stats of every key and period too, so it is
+    computed once, written, and read for both kinds of document.
+    """
     raw, hourly, keys, periods = _report_inputs(spark, root)
-    documents = reports.report_documents(
-        stats.service_stats(raw, hourly, keys, periods, as_of),
-        chart.traffic_chart(raw, hourly, keys, periods, as_of),
-        stats.network_overview(raw, hourly, keys, periods, as_of),
-    )
     path = new_work_path(spark, "report_export")
-    reports.write_documents(documents, path)
-    return reports.read_documents(spark, path)
+    computed = stats.network_overview(raw, hourly, keys, periods, as_of)
+    computed.write.parquet(f"{path}/figures")
+    overview = spark.read.schema(computed.schema).parquet(f"{path}/figures")
+    chart_rows = chart.traffic_chart(raw, hourly, keys, periods, as_of)
+    reports.write_documents(reports.report_documents(overview, chart_rows, overview), f"{path}/documents")
+    return reports.read_documents(spark, f"{path}/documents")
 
 
 # --- rollups ----------------------------------------------------------------

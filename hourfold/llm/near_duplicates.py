@@ -149,9 +149,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "classes",
     )
     rows = classes.select("id", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    shared = (
+        rows.groupBy("band")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.ceil(F.count("*") / PART_CLASSES).alias("parts"))
+        .where("first < last")
+    )
+    # A large bucket's pairs are dealt into parts, which different tasks compare.
     pairs = stored(
-        rows.join(shared.select("band", "first"), "band").where("id > first").select("first", "id").distinct(),
+        rows.join(shared.select("band", "first", "parts"), "band")
+        .where("id > first")
+        .groupBy("first", "id")
+        .agg(F.max(F.pmod(F.xxhash64("id"), F.col("parts"))).alias("part")),
         "pairs",
     )
     candidates = rows_with_ids(texts, "doc_id", pairs.select("id").union(pairs.select("first")))
@@ -182,10 +190,12 @@ def _similar(common: str, a: str, b: str) -> str:
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Each pair with its exact Jaccard distance and whether that makes a link."""
     own = sets.select("id", F.col("shingles").alias("own"))
-    firsts = sets.select(F.col("id").alias("first"), F.col("shingles").alias("theirs"))
+    firsts = pairs.select("first", "part").distinct().join(
+        sets.select(F.col("id").alias("first"), F.col("shingles").alias("theirs")), "first"
+    )
     sized = (
         pairs.join(own, "id")
-        .join(firsts, "first")
+        .join(firsts, ["first", "part"])
         .select("first", "id", F.size("own").alias("n"), F.size("theirs").alias("m"), F.size(F.array_intersect("own", "theirs")).alias("common"))
     )
     return sized.select(

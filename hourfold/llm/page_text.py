@@ -1,10 +1,10 @@
 """Main text of web pages, without the parts their site repeats.
 
-Every element subtree of a page is hashed.  Spark counts on how many pages
-of a host each hash occurs, and subtrees that recur on many of them are the
-site's template.  They are deleted, as are elements that by their tag,
-role, class or id hold no article text.  Inside the article itself,
-recurring paragraphs stay: sites quote themselves.
+Every element subtree of a page is hashed, those of the article too.  Spark
+counts in how many different surroundings each hash occurs on a host, and
+subtrees that recur on pages which otherwise differ are the site's template.
+They are deleted, as are elements that by their tag, role, class or id hold
+no article text.  Copies of one page do not make its text a template.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from hourfold.session import BROADCAST_ROW_LIMIT
 # A subtree is template if it recurs on this many pages and this share of its host's.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.1
+# Edited copies of a page have fewer different surroundings per page than this.
+DIFFERENT_SHARE = 0.5
+# So many of the longest texts outside a subtree tell its surroundings.
+SURROUNDING_TEXTS = 3
 BATCH_PAGES = 500
 
 # Elements without a closing tag, whose content is not text, and that stand inside a line of text.
@@ -51,6 +56,8 @@ PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav"
     " ol p pre section table ul".split()
 )
+# Elements that say little without their neighbours: in an article they go only with all of their list, table or section.
+PIECES = frozenset("li dt dd tr td th thead tbody tfoot caption figcaption h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
@@ -119,19 +126,62 @@ def _close(stack: list[Node], tags: frozenset[str], within: frozenset[str]) -> N
             return
 
 
-def subtree_keys(node: Node, found: set[int]) -> int:
-    """Hash every element under ``node`` from its tag, text and children, leaving out the article."""
-    inner = []
-    for part in node.parts:
-        if isinstance(part, str):
-            inner.append(" ".join(part.split()))
-        elif part.tag not in ("article", "main"):
-            inner.append(f"{subtree_keys(part, found):x}")
-    content = "\x1f".join(filter(None, inner))
-    node.key = int.from_bytes(blake2b(f"{node.tag}\x1e{content}".encode(), digest_size=8).digest(), "little", signed=True)
-    if content and node.tag not in ("", "html", "body", "head"):
-        found.add(node.key)
-    return node.key
+class Subtrees:
+    """Hashes of a page's elements, from their tags, texts and children, and for each what surrounds it.
+
+    Asides are left out: they are deleted anyway.  So are elements within a
+    line of text, and pieces of an article's lists and tables, as different
+    articles can share them.
+    """
+
+    def __init__(self, root: Node) -> None:
+        self.texts: list[str] = []
+        self._places: dict[int, tuple[int, int]] = {}
+        self._marks: dict[int, int] = {}
+        self._hash(root, False, False)
+
+    def _hash(self, node: Node, in_article: bool, in_line: bool) -> int:
+        start = len(self.texts)
+        in_article = in_article or node.tag in ("article", "main")
+        has_text = any(isinstance(part, str) and not part.isspace() for part in node.parts)
+        inner = []
+        for part in node.parts:
+            if isinstance(part, str):
+                if text := " ".join(part.split()):
+                    inner.append(text)
+                    self.texts.append(text)
+            elif not part.aside:
+                inner.append(f"{self._hash(part, in_article, has_text):x}")
+        content = "\x1f".join(inner)
+        key = int.from_bytes(blake2b(f"{node.tag}\x1e{content}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
+        whole = not (in_line and node.tag in INLINE) and not (in_article and node.tag in PIECES)
+        if len(self.texts) > start and whole and node.tag not in ("", "html", "body", "head"):
+            node.key = key
+            self._places[key] = start, len(self.texts)
+        return key
+
+    def surroundings(self) -> dict[int, int]:
+        """Per hash a number that pages with the same or slightly edited text around the subtree mostly share."""
+        longest = sorted(range(len(self.texts)), key=lambda k: -len(self.texts[k]))
+        found = {}
+        for key, (start, end) in self._places.items():
+            around = []
+            for k in longest:
+                if not start <= k < end:
+                    around.append(k)
+                    if len(around) == SURROUNDING_TEXTS:
+                        break
+            found[key] = hash(tuple(sorted(map(self._mark, around))))
+        return found
+
+    def _mark(self, place: int) -> int:
+        """The smallest hash of 16 bytes in a row, which an edit elsewhere in the text leaves as it is."""
+        if place not in self._marks:
+            data = self.texts[place].encode(errors="replace").ljust(16, b"\0")
+            eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+            mixed = eights[:-8] * np.uint64(0x9E3779B97F4A7C15) + eights[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+            self._marks[place] = int(mixed.min())
+        return self._marks[place]
 
 
 def _articles(node: Node, tag: str) -> list[Node]:
@@ -164,7 +214,8 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     tops = _articles(root, "article") or _articles(root, "main")
     if not tops:
         tops = [root]
-        subtree_keys(root, set())
+    if template:
+        Subtrees(root)
     out: list[str] = []
     for top in tops:
         out.append("\n")
@@ -176,12 +227,9 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH_PAGES):
             part = batch.slice(start, BATCH_PAGES)
-            keys = []
-            for page in part.column("html").to_pylist():
-                found: set[int] = set()
-                subtree_keys(parse(page or ""), found)
-                keys.append(list(found))
-            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(keys, pa.list_(pa.int64()))], ["host", "keys"])
+            found = [Subtrees(parse(page or "")).surroundings() for page in part.column("html").to_pylist()]
+            keys = [pa.array([list(of(page)) for page in found], pa.list_(pa.int64())) for of in (dict.keys, dict.values)]
+            yield pa.RecordBatch.from_arrays([part.column("host"), *keys], ["host", "keys", "around"])
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,14 +245,17 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the hashes of subtrees that recur on many of its pages.
+    """Per host, the hashes of subtrees that recur on many of its pages, in different surroundings.
 
     At most 1 / ``TEMPLATE_SHARE`` times as many as a page has elements.
     """
-    found = stored(pages.select("host", "html").mapInArrow(_key_batches, "host string, keys array<long>"), "subtrees")
+    found = stored(pages.select("host", "html").mapInArrow(_key_batches, "host string, keys array<long>, around array<long>"), "subtrees")
     sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = found.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    recurring = counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    subtrees = found.select("host", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("around").alias("around"))))
+    alike = subtrees.groupBy("host", "key", "around").agg(F.count("*").alias("n"))
+    counts = alike.groupBy("host", "key").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+    recurring = counts.where((F.col("different") >= TEMPLATE_PAGES) & (F.col("different") >= DIFFERENT_SHARE * F.col("n")))
+    recurring = recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
     return recurring.groupBy("host").agg(F.collect_list("key").alias("template"))
 
 

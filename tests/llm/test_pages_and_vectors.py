@@ -36,6 +36,25 @@ def test_recurring_subtrees_of_a_host_are_deleted(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_boxes_that_recur_inside_articles_are_deleted_and_quoted_words_stay(spark):
+    # The site and its stories are made up.
+    rng = random.Random(4)
+    stories = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(80)) for _ in range(6)]
+
+    def page(story: str) -> str:
+        box = "<div class='x1'><p>Get our letter</p><p>Every week</p></div>"
+        return f"<article><h2>Summary</h2><p>{story} <b>Note</b></p>{box}<ul><li>Salt</li><li>{story[:9]}</li></ul></article>"
+
+    copies = [stories[0].replace(" ", f" w{k} ", 1) for k in range(12)]
+    rows = [(k, "http://a.test/", page(story)) for k, story in enumerate(stories)]
+    rows += [(100 + k, "http://b.test/", f"<article><p>{copy}</p><p>{stories[1]}</p></article>") for k, copy in enumerate(copies)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, story in enumerate(stories):
+        assert found[k] == f"Summary {story} Note Salt {story[:9].strip()}"
+    for k, copy in enumerate(copies):
+        assert found[100 + k] == f"{copy} {stories[1]}"
+
+
 def test_rules_match_brute_force(spark):
     rng = random.Random(2)
     hosts = ["com", "a.com", "b.a.com", "ba.com", "a-b.com", "x.b.a.com", "org", "", "A.Com"]

@@ -52,6 +52,8 @@ CLOSED_BY = {
     "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
     "option": frozenset(["option"]),
 }
+# Asides by their tag alone, however much text they hold.
+LANDMARKS = frozenset("nav footer aside button dialog menu".split()) | RAW
 PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav"
     " ol p pre section table ul".split()
@@ -114,9 +116,40 @@ def parse(page: str) -> Node:
             stack.append(node)
     if place < len(page):
         stack[-1].parts.append(html.unescape(page[place:]))
+    _free_wrappers(root)
     return root
 
 
+def _free_wrappers(root: Node) -> None:
+    """Elements around the article or most of the page's text are no asides, whatever they are called."""
+    sizes: dict[Node, int] = {}
+    _measure(root, sizes)
+    story = max((node for node in sizes if node.tag in ("article", "main")), key=sizes.__getitem__, default=None)
+    # A teaser in an aside is not the page's article.
+    if story and sizes[story] <= _shown(root):
+        story = None
+    _free(root, story, sizes, sizes[root] / 2)
+
+
+def _measure(node: Node, sizes: dict[Node, int]) -> int:
+    sizes[node] = sum(len(part.strip()) if isinstance(part, str) else _measure(part, sizes) for part in node.parts)
+    return sizes[node]
+
+
+def _shown(node: Node) -> int:
+    """Characters outside asides."""
+    return sum(len(part.strip()) if isinstance(part, str) else 0 if part.aside else _shown(part) for part in node.parts)
+
+
+def _free(node: Node, story: Node | None, sizes: dict[Node, int], half: float) -> bool:
+    """Whether ``story`` is ``node`` or in it."""
+    inside = [_free(part, story, sizes, half) for part in node.parts if isinstance(part, Node)]
+    holds = node is story or any(inside)
+    if holds or (sizes[node] > half and node.tag not in LANDMARKS):
+        node.aside = False
+    return holds
+
+
 def _close(stack: list[Node], tags: frozenset[str], within: frozenset[str]) -> None:
     for depth in range(len(stack) - 1, 0, -1):
         if stack[depth].tag in tags:
@@ -207,13 +240,15 @@ def _collect(node: Node, template: frozenset[int], out: list[str]) -> None:
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The article's blocks in page order, joined by single spaces.
 
-    That is the text of the article elements, or else the main element, or
-    else all that is left once template and asides are gone.
+    That is the text of the article elements, or of the main element if they
+    hold less than half of its text, or else all that is left once template
+    and asides are gone.
     """
     root = parse(page)
-    tops = _articles(root, "article") or _articles(root, "main")
-    if not tops:
-        tops = [root]
+    articles, mains = _articles(root, "article"), _articles(root, "main")
+    if sum(map(_shown, articles)) * 2 < sum(map(_shown, mains)):
+        articles = []
+    tops = articles or mains or [root]
     if template:
         Subtrees(root)
     out: list[str] = []

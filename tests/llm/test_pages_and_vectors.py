@@ -23,6 +23,18 @@ def test_main_text_leaves_out_all_but_the_article():
     assert main_text("<p>cut off <b>here</b> <a hre") == "cut off here <a hre"
 
 
+def test_wrappers_with_the_article_are_no_asides():
+    story = "A long story that fills most of this page. " * 5
+    text = story.strip()
+    article = f"<article><p>{story}</p></article>"
+    for start, end in (("<form id='f'>", "</form>"), ("<div class='no-sidebar'>", "</div>"), ("<form><div class='content-sidebar-wrap'>", "</div></form>")):
+        for inner in (article, f"<main>{story}</main>", f"<div>{story}</div>"):
+            assert main_text(f"<body>{start}{inner}<div class='sidebar'>Links</div>{end}<footer>End</footer></body>") == text
+    assert main_text(f"<article><div class='share-wrap'>{story}</div><div class='share'>Share</div></article>") == text
+    assert main_text(f"<main><p>{story}</p><article>Teaser</article></main>") == text + " Teaser"
+    assert main_text(f"<div>{story}</div><div class='related'><article>Teaser</article></div>") == text
+
+
 def test_recurring_subtrees_of_a_host_are_deleted(spark):
     def page(k: int) -> str:
         return f"<body><div>Welcome to our site</div><div><p>Story {k} is long</p></div><div><span>Call us</span></div></body>"

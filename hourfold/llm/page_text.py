@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.llm.tables import stored
-from hourfold.session import BROADCAST_ROW_LIMIT
 
-# A subtree is template if it recurs on this many pages and this share of its host's.
+# A subtree is template if it recurs in this many different surroundings on its host.
 TEMPLATE_PAGES = 3
-TEMPLATE_SHARE = 0.1
+# So many template subtrees, at 8 bytes each, are sent to all workers; more are joined to their pages.
+BROADCAST_SUBTREES = 3_000_000
 # Edited copies of a page have fewer different surroundings per page than this.
 DIFFERENT_SHARE = 0.5
 # So many of the longest texts outside a subtree tell its surroundings.
@@ -59,7 +60,9 @@ PARAGRAPH_ENDS = frozenset(
     " ol p pre section table ul".split()
 )
 # Elements that say little without their neighbours: in an article they go only with all of their list, table or section.
-PIECES = frozenset("li dt dd tr td th thead tbody tfoot caption figcaption h1 h2 h3 h4 h5 h6".split())
+# The same holds for cells and items of bare text anywhere: a large site has every number in some table.
+CELLS = frozenset("li dt dd tr td th thead tbody tfoot caption figcaption".split())
+PIECES = CELLS | frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
@@ -160,15 +163,16 @@ def _close(stack: list[Node], tags: frozenset[str], within: frozenset[str]) -> N
 
 
 class Subtrees:
-    """Hashes of a page's elements, from their tags, texts and children, and for each what surrounds it.
+    """Hashes of a page's elements, from their host, tags, texts and children, and for each what surrounds it.
 
     Asides are left out: they are deleted anyway.  So are elements within a
     line of text, and pieces of an article's lists and tables, as different
     articles can share them.
     """
 
-    def __init__(self, root: Node) -> None:
+    def __init__(self, root: Node, host: str = "") -> None:
         self.texts: list[str] = []
+        self._host = host.encode(errors="replace")
         self._places: dict[int, tuple[int, int]] = {}
         self._marks: dict[int, int] = {}
         self._hash(root, False, False)
@@ -186,13 +190,18 @@ class Subtrees:
             elif not part.aside:
                 inner.append(f"{self._hash(part, in_article, has_text):x}")
         content = "\x1f".join(inner)
-        key = int.from_bytes(blake2b(f"{node.tag}\x1e{content}".encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
-        whole = not (in_line and node.tag in INLINE) and not (in_article and node.tag in PIECES)
+        digest = blake2b(self._host + f"\x1e{node.tag}\x1e{content}".encode(errors="replace"), digest_size=8).digest()
+        key = int.from_bytes(digest, "little", signed=True)
+        is_bare = not any(isinstance(part, Node) for part in node.parts)
+        whole = not (in_line and node.tag in INLINE) and node.tag not in (PIECES if in_article else CELLS if is_bare else ())
         if len(self.texts) > start and whole and node.tag not in ("", "html", "body", "head"):
             node.key = key
             self._places[key] = start, len(self.texts)
         return key
 
+    def keys(self) -> list[int]:
+        return list(self._places)
+
     def surroundings(self) -> dict[int, int]:
         """Per hash a number that pages with the same or slightly edited text around the subtree mostly share."""
         longest = sorted(range(len(self.texts)), key=lambda k: -len(self.texts[k]))
@@ -237,24 +246,24 @@ def _collect(node: Node, template: frozenset[int], out: list[str]) -> None:
             out.append("\n")
 
 
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+def main_text(page: str, template: Callable[[list[int]], Iterable[int]] | None = None, host: str = "") -> str:
     """The article's blocks in page order, joined by single spaces.
 
     That is the text of the article elements, or of the main element if they
     hold less than half of its text, or else all that is left once template
-    and asides are gone.
+    and asides are gone.  ``template`` picks the template's out of a page's
+    subtree hashes.
     """
     root = parse(page)
     articles, mains = _articles(root, "article"), _articles(root, "main")
     if sum(map(_shown, articles)) * 2 < sum(map(_shown, mains)):
         articles = []
     tops = articles or mains or [root]
-    if template:
-        Subtrees(root)
+    deleted = frozenset(template(Subtrees(root, host).keys()) if template else ())
     out: list[str] = []
     for top in tops:
         out.append("\n")
-        _collect(top, template, out)
+        _collect(top, deleted, out)
     return " ".join("".join(out).split())
 
 
@@ -262,36 +271,40 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH_PAGES):
             part = batch.slice(start, BATCH_PAGES)
-            found = [Subtrees(parse(page or "")).surroundings() for page in part.column("html").to_pylist()]
+            sited = zip(part.column("html").to_pylist(), part.column("host").to_pylist())
+            found = [Subtrees(parse(page or ""), host).surroundings() for page, host in sited]
             keys = [pa.array([list(of(page)) for page in found], pa.list_(pa.int64())) for of in (dict.keys, dict.values)]
-            yield pa.RecordBatch.from_arrays([part.column("host"), *keys], ["host", "keys", "around"])
+            yield pa.RecordBatch.from_arrays([part.column("page"), *keys], ["page", "keys", "around"])
 
 
-def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, BATCH_PAGES):
-            part = batch.slice(start, BATCH_PAGES)
-            templates = part.column("template").to_pylist()
-            texts = [main_text(page or "", frozenset(keys or ())) for page, keys in zip(part.column("html").to_pylist(), templates)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-                ["page_id", "url", "text", "n_chars"],
-            )
+def _among(template: np.ndarray) -> Callable[[list[int]], Iterable[int]]:
+    """Picks the hashes that are in a sorted array."""
 
+    def pick(keys: list[int]) -> list[int]:
+        wanted = np.array(keys, np.int64)
+        places = np.searchsorted(template, wanted)
+        return wanted[template[np.minimum(places, len(template) - 1)] == wanted].tolist() if len(template) else []
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the hashes of subtrees that recur on many of its pages, in different surroundings.
+    return pick
 
-    At most 1 / ``TEMPLATE_SHARE`` times as many as a page has elements.
-    """
-    found = stored(pages.select("host", "html").mapInArrow(_key_batches, "host string, keys array<long>, around array<long>"), "subtrees")
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    subtrees = found.select("host", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("around").alias("around"))))
-    alike = subtrees.groupBy("host", "key", "around").agg(F.count("*").alias("n"))
-    counts = alike.groupBy("host", "key").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+
+def _texts(part: pa.RecordBatch, templates: Iterable[Callable[[list[int]], Iterable[int]]]) -> pa.RecordBatch:
+    rows = zip(part.column("html").to_pylist(), templates, part.column("host").to_pylist())
+    texts = [main_text(page or "", template, host) for page, template, host in rows]
+    return pa.RecordBatch.from_arrays(
+        [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+        ["page_id", "url", "text", "n_chars"],
+    )
+
+
+def site_templates(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The subtree hashes of every page, and those that recur on their host in different surroundings."""
+    found = stored(pages.select("page", "host", "html").mapInArrow(_key_batches, "page long, keys array<long>, around array<long>"), "subtrees")
+    subtrees = found.select("page", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("around").alias("around"))))
+    alike = subtrees.groupBy("key", "around").agg(F.count("*").alias("n"))
+    counts = alike.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
     recurring = counts.where((F.col("different") >= TEMPLATE_PAGES) & (F.col("different") >= DIFFERENT_SHARE * F.col("n")))
-    recurring = recurring.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    return recurring.groupBy("host").agg(F.collect_list("key").alias("template"))
+    return subtrees.select("page", "key"), stored(recurring.select("key"), "templates")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -304,10 +317,27 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     sited = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = stored(site_templates(sited), "templates")
-    keys = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    if keys <= BROADCAST_ROW_LIMIT:
-        templates = F.broadcast(templates)
-    return sited.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
-        _text_batches, "page_id long, url string, text string, n_chars long"
-    )
+    # Equal pages of a host have the same template, so their hash is enough to find it.
+    hashed = sited.withColumn("page", F.xxhash64("host", "html"))
+    subtrees, recurring = site_templates(hashed)
+    schema = "page_id long, url string, text string, n_chars long"
+    if recurring.count() > BROADCAST_SUBTREES:
+        of_pages = subtrees.join(recurring, "key").groupBy("page").agg(F.collect_set("key").alias("template"))
+        return hashed.join(of_pages, "page", "left").drop("page").mapInArrow(_joined_text_batches, schema)
+    keys = np.sort(recurring.toArrow().column("key").to_numpy())
+    shipped = pages.sparkSession.sparkContext.broadcast(keys)
+
+    def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        template = _among(shipped.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_PAGES):
+                yield _texts(batch.slice(start, BATCH_PAGES), repeat(template))
+
+    return sited.mapInArrow(text_batches, schema)
+
+
+def _joined_text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_PAGES):
+            part = batch.slice(start, BATCH_PAGES)
+            yield _texts(part, [set(keys or ()).intersection for keys in part.column("template").to_pylist()])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourfold.llm import nearest_vectors
+from hourfold.llm import nearest_vectors, page_text
 from hourfold.llm.page_text import extract_main_text, main_text
 from hourfold.llm.url_rules import Rule, judge_urls
 
@@ -67,6 +67,16 @@ def test_boxes_that_recur_inside_articles_are_deleted_and_quoted_words_stay(spar
         assert found[100 + k] == f"{copy} {stories[1]}"
 
 
+@pytest.mark.parametrize("limit", [1000, 0])
+def test_a_notice_on_few_pages_of_a_large_host_is_deleted(spark, monkeypatch, limit):
+    monkeypatch.setattr(page_text, "BROADCAST_SUBTREES", limit)
+    # Every page is made up.
+    notice = "<div>Section notice</div>"
+    rows = [(k, "http://a.test/", f"<body>{notice if k < 5 else ''}<div>Story {k} is long</div><table><tr><td>7</td><td>{k}</td></tr></table></body>") for k in range(200)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Story {k} is long 7 {k}" for k in range(200)}
+
+
 def test_rules_match_brute_force(spark):
     rng = random.Random(2)
     hosts = ["com", "a.com", "b.a.com", "ba.com", "a-b.com", "x.b.a.com", "org", "", "A.Com"]

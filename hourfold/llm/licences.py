@@ -29,14 +29,21 @@ def canonical_lines(text: Column) -> Column:
 
 def whole_text(lines: Column) -> Column:
     """All lines as one, so that line breaks make no difference."""
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    text = F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    # Spellings of two words can stand on two lines.
+    for words, usual in EQUIVALENT_WORDS.items():
+        if " " in words:
+            text = F.replace(text, F.lit(f" {words} "), F.lit(f" {usual} "))
+    return text
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
     """``digest`` and ``licence`` of every known text."""
     texts = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, texts in LICENCE_TEXTS.items() for text in texts]
     known = spark.range(1).select(F.inline(F.array(*texts)))
-    return known.select(F.sha2(whole_text(canonical_lines(F.col("text"))), 256).alias("digest"), "licence").distinct()
+    digests = known.select(F.sha2(whole_text(canonical_lines(F.col("text"))), 256).alias("digest"), "licence").distinct().collect()
+    # Only the digests go into later plans, not the texts.
+    return spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(r.digest).alias("digest"), F.lit(r.licence).alias("licence")) for r in digests])))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 import zlib
 
 import numpy as np
@@ -182,6 +183,25 @@ def test_licences_are_found_in_any_dress(spark):
     assert set(map(str, found.values())) == {"(None, [])"} and len(found) == len(rows) - 2
 
 
+def test_full_texts_of_long_licences_are_found(spark):
+    folder = Path(licences.__file__).parent / "licence_files"
+    rows, names = [], []
+    for file in sorted(folder.glob("*.txt")):
+        text = file.read_text()
+        # As a file, and as a web page with every paragraph on one line.
+        for dress in (text, re.sub(r"(?<=\S)\n[ \t]*(?=\S)", " ", text) if file.stem in ("Apache-2.0", "MPL-2.0", "CC0-1.0") else text.upper()):
+            rows.append((len(rows), dress))
+            names.append(file.stem)
+    apache = (folder / "Apache-2.0.txt").read_text()
+    rows.append((len(rows), apache.split("   APPENDIX:")[0]))
+    rows.append((len(rows), apache.replace("[yyyy] [name of copyright owner]", "2020 A. Person")))
+    bsd = next(text for text in LICENCE_TEXTS["BSD-3-Clause"] if text.startswith("BSD 3"))
+    rows.append((len(rows), bsd.replace("License\n", "License\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n\n").replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR")))
+    names += ["Apache-2.0", "Apache-2.0", "BSD-3-Clause"]
+    found = {r.doc_id: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, DOCS)).collect()}
+    assert [found[k] for k in range(len(rows))] == names
+
+
 def test_rows_with_ids_by_bitmap_and_by_join(spark, monkeypatch):
     ids = [0, 7, 8, 32767, 32768, 32769, 10**15, -1, -40000]
     rows = spark.createDataFrame([(i, "x") for n in ids for i in (n, n + 1)] + [(None, "x")], "doc_id long, _bits string")

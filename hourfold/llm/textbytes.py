@@ -87,6 +87,18 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(codes))[starts])
 
 
+class Stretches:
+    """Hashes of any runs of the same codes, for many questions about them; equal runs hash alike."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * _power(_BASE, len(codes))[: len(codes)], out=self.sums[1:])
+        self.scale = _power(_INVERSE, len(codes) + 1)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.scale[starts]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of every span."""
     return run_hashes(_BYTE_CODES[data], starts, ends)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.functions.timefmt import hour_of, minute_of
-from hourfold.model import HOUR, HOURLY_COLUMNS, KEY, MINUTE
+from hourfold.model import DAY, HOUR, HOURLY_COLUMNS, KEY, MINUTE
 from hourfold.operators.tiers import weighted_raw
 
 ROLLUP_KEY = KEY + ["hour_ts"]
@@ -182,17 +182,38 @@ def merge_rollups(stored: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def touched_days(raw: DataFrame) -> list[int]:
+    """UTC days, counted from 1970, that hold raw rows: a few recent ones and those of late rows."""
+    days = raw.select(F.floor(F.col("ts") / DAY).alias("day")).distinct().collect()
+    return sorted(row["day"] for row in days)
+
+
+def split_days(stored: DataFrame, days: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Stored rollups of the given days, and all others."""
+    if not days:
+        return stored.limit(0), stored
+    hour = F.col("hour_ts")
+    chosen = F.floor(hour / DAY).isin(days)
+    return stored.filter((hour >= days[0] * DAY) & (hour < (days[-1] + 1) * DAY) & chosen), stored.filter(~chosen)
+
+
+def _merged(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """``stored`` with the rollups of ``raw``; days without raw rows pass by without a shuffle."""
+    old, rest = split_days(stored, touched_days(raw))
+    return merge_rollups(old, hour_partials(raw)).select(*HOURLY_COLUMNS).unionByName(rest.select(*HOURLY_COLUMNS))
+
+
 def rollup_merge(stored: DataFrame, raw: DataFrame, cutoff: int) -> DataFrame:
     """Counts and means of the stored tier after merging raw rows ``ts < cutoff``."""
-    merged = merge_rollups(stored, hour_partials(before(raw, cutoff)))
-    return merged.select(*ROLLUP_KEY, "request_count", "error_count", "avg_response_time")
+    return _merged(stored, before(raw, cutoff)).select(*ROLLUP_KEY, "request_count", "error_count", "avg_response_time")
 
 
 def peak_merge(stored: DataFrame, raw: DataFrame, cutoff: int) -> DataFrame:
     """Stored peaks raised to the busiest minute seen in raw rows ``ts < cutoff``."""
     new = hour_partials(before(raw, cutoff)).select(*ROLLUP_KEY, "peak_rps")
-    old = stored.select(*ROLLUP_KEY, F.coalesce(F.col("peak_rps"), F.lit(0.0)).alias("peak_rps"))
-    return old.unionByName(new).groupBy(*ROLLUP_KEY).agg(F.max("peak_rps").alias("peak_rps"))
+    peaks = stored.select(*ROLLUP_KEY, F.coalesce(F.col("peak_rps"), F.lit(0.0)).alias("peak_rps"))
+    old, rest = split_days(peaks, touched_days(before(raw, cutoff)))
+    return old.unionByName(new).groupBy(*ROLLUP_KEY).agg(F.max("peak_rps").alias("peak_rps")).unionByName(rest)
 
 
 def compact(raw: DataFrame, stored: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +222,9 @@ def compact(raw: DataFrame, stored: DataFrame, cutoff: int) -> tuple[DataFrame,
     Returns ``(raw, hourly)``: the raw rows at or after the cutoff, and every
     stored or new hourly row with the slice merged in.  Request totals are
     preserved, and compacting the result again at the same cutoff changes
-    nothing.
+    nothing.  Results can be compacted on and on.  A long history is better
+    kept in a store, where untouched days stay where they are: see
+    :func:`hourfold.plans.compaction.compact_into`.
     """
     merged = merge_rollups(stored, hour_partials(before(raw, cutoff)))
     return raw_retention(raw, cutoff), merged.select(*HOURLY_COLUMNS)
@@ -228,8 +251,9 @@ def compaction_replay(raw: DataFrame, stored: DataFrame, cutoffs: list[int]) ->
         raise ValueError("cutoffs must be a non-empty increasing list")
     stepped = raw.withColumn("step", slice_step(F.col("ts"), cutoffs)).filter(F.col("step").isNotNull())
     slices = hour_partials(stepped, by=["step"])
-    parts = _part(stored, F.lit(0)).unionByName(_part(slices, F.col("step")))
-    return raw_retention(raw, cutoffs[-1]), fold_parts(parts).select(*HOURLY_COLUMNS)
+    old, rest = split_days(stored, touched_days(before(raw, cutoffs[-1])))
+    parts = _part(old, F.lit(0)).unionByName(_part(slices, F.col("step")))
+    return raw_retention(raw, cutoffs[-1]), fold_parts(parts).select(*HOURLY_COLUMNS).unionByName(rest.select(*HOURLY_COLUMNS))
 
 
 def late_arrivals(raw: DataFrame, stored: DataFrame, cutoff: int) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hourfold.model import HOURLY_SCHEMA, KEY, RAW_COLUMNS, load_periods, select_periods
 from hourfold.operators import catalog, chart, health, ingest, rollup, stats, tiers
 from hourfold.plans import reports
+from hourfold.plans.compaction import compact_into
 from hourfold.session import new_work_path
 from hourfold.sources.store import TierStore, append_raw, read_raw
 from hourfold.sources.tables import TrafficTables
@@ -178,12 +179,15 @@ def raw_retention_job(spark: SparkSession, root: str, cutoff: int = STORE_CUTOFF
 
 def compact_job(spark: SparkSession, root: str, cutoff: int = STORE_CUTOFF) -> DataFrame:
     """Compact the store at ``cutoff``, publish both tiers as one snapshot
-    and return the new hourly tier."""
+    and return the new hourly tier.
+
+    The snapshot begins with the stored tables as they are; only the days
+    that change are written.
+    """
     t = _tables(spark, root)
-    raw, hourly = rollup.compact(t.raw(), t.hourly(), cutoff)
     store = TierStore(spark, new_work_path(spark, "compact"))
-    store.publish(1, raw, hourly)
-    return store.read()[1]
+    store.adopt(t.path("request_log"), t.path("hourly_stats"), t.path("rollup_legacy"))
+    return store.read_hourly(compact_into(store, cutoff))
 
 
 def compaction_replay_job(

@@ -45,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Move folder ``source`` to ``target`` in one step; if ``target`` exists, it lands inside."""
+    target_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    files = target_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.rename(spark._jvm.org.apache.hadoop.fs.Path(source), target_path)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller wrote itself."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,39 +3,51 @@
 Parquet folders have no transactions, so moving requests from the raw tier
 to the hourly tier is published as a new *version* holding both tiers.
 Every write goes to a fresh folder of its own (``v=<version>/a=<attempt>``)
-and nothing is ever overwritten.  A writer removes folders that it wrote
-itself once no recent version uses them.  A version becomes visible only
-when its commit row is written, after all its tables; the commit row names
-the folders that hold the version, so readers see both old tiers or both
-new ones.  An attempt that never committed is ignored and a new attempt
-writes elsewhere; a committed version is never written again.
+and nothing is ever overwritten.  A version becomes visible only when its
+commit is moved to its place, after all its tables are written; the commit
+names the folders that hold the version, so readers see both old tiers or
+both new ones.
+
+Any number of writers can share a store.  Moving a folder is one atomic
+step, so of all attempts at a version exactly one gets the place of its
+commit, for good.  A writer that comes second merges its data again, on the
+newer version.  (HDFS, local disks and object stores with real folders move
+atomically; on others a store takes one writer.)
 
 Streams number their batches from 0 whatever the store holds, so a commit
 also names, for every stream, the last batch it contains.  That tells a
 replayed batch from a new one.
 
 The hourly tier of a version is a set of UTC-day folders.  A version writes
-only the days it changes and its commit row lists, for every day, the
-folder that holds it; a compaction that touches the last few days therefore
-never rewrites months of history.
+only the days it changes and its commit lists, for every day, the folder
+that holds it; a compaction that touches the last few days therefore never
+rewrites months of history.  A store can also begin with existing tables:
+they stay as they are, and days that a version changes are no longer read
+from them.
+
+Replaced folders stay for ``keep_seconds``, so that a report which began on
+an older version can end.  Then the process that wrote them removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourfold.model import DAY, HOURLY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from hourfold.session import path_exists, remove_path
+from hourfold.session import move_path, path_exists, remove_path
+from hourfold.sources.tables import read_hourly_tier
 
 RAW_PARTITIONS = ["network", "date"]
 
-# A version that is no longer the latest stays readable while so many newer ones appear.
-KEPT_VERSIONS = 3
+# Data that a newer version replaced stays readable for so long.
+KEPT_SECONDS = 3600
 _DAY_ENTRY = T.StructType([T.StructField("date", T.StringType()), T.StructField("path", T.StringType())])
 _TABLE_ENTRY = T.StructType([T.StructField("name", T.StringType()), T.StructField("path", T.StringType())])
 _COMMIT_SCHEMA = T.StructType(
@@ -46,6 +58,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("tables", T.ArrayType(_TABLE_ENTRY)),
         T.StructField("day_folders", T.ArrayType(_DAY_ENTRY)),
         T.StructField("batches", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("adopted", T.ArrayType(T.StringType())),
+        T.StructField("replaced", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -118,28 +132,31 @@ class SnapshotStore:
     day_schema: T.StructType = T.StructType([])
     day_time_column: str = ""
 
-    def __init__(self, spark: SparkSession, root: str):
+    # Folders that this process wrote into stores, and since when no latest version uses them.
+    _written: ClassVar[dict[str, dict[str, float | None]]] = {}
+
+    def __init__(self, spark: SparkSession, root: str, keep_seconds: float = KEPT_SECONDS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_seconds = keep_seconds
         self._attempts: dict[int, str] = {}
-        self._written: set[str] = set()
+        self._commits: dict[int, Row] = {}
 
     # --- commits ---------------------------------------------------------------
 
     def _commit_folder(self, version: int) -> str:
         return f"{self.root}/_commits/c={version:010d}"
 
-    def _commit_row(self, version: int):
-        """The commit of ``version``, or None.  If two writers raced, the
-        attempt that sorts first wins, for every reader alike."""
-        folder = self._commit_folder(version)
-        if not path_exists(self.spark, folder):
-            return None
-        rows = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).json(folder).collect()
-        return min((r for r in rows if r["version"] == version), key=lambda r: r["attempt"] or "", default=None)
+    def _commit_row(self, version: int) -> Row | None:
+        """The commit of ``version``, or None.  It never changes once it is there."""
+        if version not in self._commits and self.is_committed(version):
+            # Commits that came second lie in folders inside.
+            files = f"{self._commit_folder(version)}/part-*"
+            self._commits[version] = self.spark.read.schema(_COMMIT_SCHEMA).json(files).first()
+        return self._commits.get(version)
 
     def is_committed(self, version: int) -> bool:
-        return version >= 1 and self._commit_row(version) is not None
+        return version >= 1 and path_exists(self.spark, self._commit_folder(version))
 
     def latest(self) -> int | None:
         """Highest committed version, or None for an empty store."""
@@ -171,29 +188,45 @@ class SnapshotStore:
         tables: dict[str, str] | None = None,
         day_folders: dict[str, str] | None = None,
         batch: tuple[str, int] | None = None,
-    ) -> None:
+        adopted: list[str] | None = None,
+        replaced: list[str] | None = None,
+    ) -> bool:
         """Make ``version`` visible; call after all its tables are written.
 
-        ``batch`` names the stream and batch that the version adds."""
+        ``batch`` names the stream and batch that the version adds.
+        ``adopted`` are tables read beside the day folders, except for the
+        ``replaced`` days.  Returns False if another writer was first: then
+        nothing changes, and what this attempt wrote is removed.
+        """
         table_rows = [{"name": n, "path": p} for n, p in sorted((tables or {}).items())]
         day_rows = None if day_folders is None else [{"date": d, "path": p} for d, p in sorted(day_folders.items())]
         batches = self._batches(version - 1) | (dict([batch]) if batch else {})
         attempt = self._attempt(version)
-        row = self.spark.createDataFrame(
-            [(version, attempt, raw_rows, table_rows, day_rows, batches)], schema=_COMMIT_SCHEMA
-        )
-        row.coalesce(1).write.json(f"{self._commit_folder(version)}/a={attempt}")
+        row = (version, attempt, raw_rows, table_rows, day_rows, batches, adopted or [], sorted(replaced or []))
+        pending = f"{self.root}/_commits/pending/a={attempt}"
+        self.spark.createDataFrame([row], schema=_COMMIT_SCHEMA).coalesce(1).write.json(pending)
+        move_path(self.spark, pending, self._commit_folder(version))
+        if self._commit_row(version)["attempt"] != attempt:
+            remove_path(self.spark, self._attempt_folder(version))
+            return False
         self._remove_replaced(version)
+        return True
 
     def _remove_replaced(self, latest: int) -> None:
-        """Remove what this object wrote and the last ``KEPT_VERSIONS`` versions no longer use."""
-        used: set[str] = set()
-        for version in range(max(1, latest - KEPT_VERSIONS + 1), latest + 1):
-            row = self._commit_row(version)
-            used |= {entry["path"] for entry in [*(row["tables"] or []), *(row["day_folders"] or [])]}
-        for path in self._written - used:
-            remove_path(self.spark, path)
-        self._written &= used
+        """Remove what this process wrote and no version has used for ``keep_seconds``."""
+        row = self._commit_row(latest)
+        used = {entry["path"] for entry in [*(row["tables"] or []), *(row["day_folders"] or [])]}
+        written = self._written.setdefault(self.root, {})
+        own = self._attempt_folder(latest)
+        written.update({path: None for path in used if path.startswith(f"{own}/")})
+        now = time.time()
+        for path, since in list(written.items()):
+            if path in used:
+                continue
+            written[path] = since = since or now
+            if now - since >= self.keep_seconds:
+                remove_path(self.spark, path)
+                del written[path]
 
     # --- tables of a version -----------------------------------------------------
 
@@ -204,15 +237,17 @@ class SnapshotStore:
         """Write the next tables of ``version`` into new folders."""
         self._attempts[version] = uuid.uuid4().hex[:12]
 
+    def _attempt_folder(self, version: int) -> str:
+        return f"{self.root}/v={version:010d}/a={self._attempt(version)}"
+
     def new_path(self, version: int, table: str) -> str:
         """A fresh folder for ``table`` of the version being written."""
-        return f"{self.root}/v={version:010d}/a={self._attempt(version)}/{table}"
+        return f"{self._attempt_folder(version)}/{table}"
 
     def write(self, version: int, table: str, df: DataFrame) -> str:
         """Write one table of an uncommitted version; return its folder."""
         path = self.new_path(version, table)
         df.write.parquet(path)
-        self._written.add(path)
         return path
 
     def table_path(self, version: int, table: str) -> str:
@@ -258,7 +293,6 @@ class SnapshotStore:
         stored = T.StructType(self.day_schema.fields + [T.StructField("date", T.DateType())])
         written = self.spark.read.schema(stored).parquet(target)
         days = {str(r["date"]): f"{target}/date={r['date']}" for r in written.select("date").distinct().collect()}
-        self._written |= set(days.values())
         if base is None:
             return days
         replaced = set(replaced_days or [])
@@ -271,13 +305,38 @@ class SnapshotStore:
         paths = [p for _, p in sorted(days.items())]
         return self.spark.read.schema(self.day_schema).parquet(*paths).select(*self.day_schema.names)
 
+    def _read_adopted(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.day_schema).parquet(*paths)
+
+    def read_with_adopted(
+        self, folders: dict[str, str], adopted: list[str], replaced: list[str], days: list[str] | None = None
+    ) -> DataFrame:
+        """Day folders, and the days of adopted tables that no folder replaces."""
+        held = self.read_days(folders)
+        if not adopted or days == []:
+            return held
+        date = utc_date(F.col(self.day_time_column)).cast("string")
+        rest = self._read_adopted(adopted)
+        if replaced:
+            rest = rest.filter(~date.isin(replaced))
+        if days is not None:
+            # The bounds reach the scan, the list of days does not.
+            first, last = (F.unix_date(F.lit(day).cast("date")).cast("long") * DAY for day in (min(days), max(days)))
+            rest = rest.filter((F.col(self.day_time_column) >= first) & (F.col(self.day_time_column) < last + DAY) & date.isin(days))
+        return held.unionByName(rest.select(*self.day_schema.names))
+
+    def adopted(self, version: int | None) -> tuple[list[str], list[str]]:
+        """Tables that ``version`` reads beside its day folders, and the days it leaves out of them."""
+        row = self._commit_row(version) if version else None
+        return (list(row["adopted"] or []), list(row["replaced"] or [])) if row else ([], [])
+
     def read_day_table(self, version: int | None, days: list[str] | None = None) -> DataFrame:
         """The day table of ``version``, or only its ``days``."""
         held = self.day_folders(version)
         if days is not None:
             wanted = set(days)
             held = {d: p for d, p in held.items() if d in wanted}
-        return self.read_days(held)
+        return self.read_with_adopted(held, *self.adopted(version), days)
 
 
 class TierStore(SnapshotStore):
@@ -307,20 +366,28 @@ class TierStore(SnapshotStore):
         ``hourly`` holds the complete rows of ``replaced_days`` only and the
         other days are those of version ``base``.  ``derive`` computes
         further tables of the version from the tiers as written.  Returns
-        False, writing nothing, if the version is already committed.
+        False, changing nothing, if another writer published the version.
         """
         if self.is_committed(version):
             return False
         self.start_attempt(version)
         raw_path = self.write(version, "raw", raw.select(*RAW_COLUMNS))
         days = self.write_days(version, hourly, base, replaced_days)
+        adopted, replaced = self.adopted(base)
+        replaced = sorted({*replaced, *(replaced_days or [])}) if adopted else []
         written_raw = self.spark.read.schema(RAW_SCHEMA).parquet(raw_path)
         tables = {"raw": raw_path}
         if derive is not None:
-            for name, table in derive(written_raw, self.read_days(days)).items():
+            for name, table in derive(written_raw, self.read_with_adopted(days, adopted, replaced)).items():
                 tables[name] = self.write(version, name, table)
-        self.commit(version, written_raw.count(), tables, days, batch)
-        return True
+        return self.commit(version, written_raw.count(), tables, days, batch, adopted, replaced)
+
+    def adopt(self, raw_path: str, *hourly_paths: str) -> bool:
+        """Begin an empty store with existing tables, which stay where and as they are."""
+        return not self.is_committed(1) and self.commit(1, None, {"raw": raw_path}, {}, adopted=list(hourly_paths))
+
+    def _read_adopted(self, paths: list[str]) -> DataFrame:
+        return read_hourly_tier(self.spark, *paths)
 
     def read_raw(self, version: int | None) -> DataFrame:
         if version is None:

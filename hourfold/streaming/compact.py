@@ -20,14 +20,13 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourfold.model import LIVE_WINDOW, Period
 from hourfold.operators.ingest import import_events
-from hourfold.operators.rollup import before, hour_partials, merge_rollups, raw_retention
 from hourfold.operators.stats import service_stats
-from hourfold.sources.store import TierStore, hour_date
+from hourfold.plans.compaction import compact_into
+from hourfold.sources.store import KEPT_SECONDS, TierStore
 from hourfold.streaming.source import log_segment_stream, stream_id, trigger_options
 
 COMPACT_TRIGGER_SECONDS = 300
@@ -49,7 +48,7 @@ def compaction_batch(
     def process(lines: DataFrame, batch_id: int) -> None:
         stream = stream_id(lines.sparkSession)
         if store.has_batch(stream, batch_id):
-            return
+            return  # without parsing its lines again
         now = clock(batch_id)
         derive = None
         if keys is not None and periods:
@@ -66,33 +65,6 @@ def compaction_batch(
     return process
 
 
-def compact_into(
-    store: TierStore,
-    cutoff: int,
-    events: DataFrame | None = None,
-    derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
-    batch: tuple[str, int] | None = None,
-) -> bool:
-    """Compact the latest version of ``store`` at ``cutoff`` and publish the result as the next one.
-
-    ``events``, if any, join its raw tier first.  Only the days whose hourly
-    rows change are read, merged and written; every other day stays in the
-    folder of the version that wrote it.
-    """
-    previous = store.latest()
-    version = (previous or 0) + 1
-    raw = store.read_raw(previous)
-    if events is not None:
-        raw = raw.unionByName(events.select(*raw.columns))
-    delta = hour_partials(before(raw, cutoff)).persist()
-    try:
-        days = [str(r["date"]) for r in delta.select(hour_date(F.col("hour_ts")).alias("date")).distinct().collect()]
-        merged = merge_rollups(store.read_hourly(previous, days), delta)
-        return store.publish(version, raw_retention(raw, cutoff), merged, derive, previous, days, batch)
-    finally:
-        delta.unpersist()
-
-
 def start_compaction(
     spark: SparkSession,
     folder: str,
@@ -104,13 +76,15 @@ def start_compaction(
     periods: list[Period] | None = None,
     trigger_seconds: float | None = COMPACT_TRIGGER_SECONDS,
     max_files_per_trigger: int | None = None,
+    keep_seconds: float = KEPT_SECONDS,
 ) -> StreamingQuery:
     """Start keeping a tier store current from the segments in ``folder``.
 
     With ``keys`` and ``periods``, each version also holds a ``stats``
     table: the service stats at the batch clock, for live dashboards.
+    Replaced data stays readable for ``keep_seconds``.
     """
-    store = TierStore(spark, store_root)
+    store = TierStore(spark, store_root, keep_seconds)
     lines = log_segment_stream(spark, folder, max_files_per_trigger)
     return (
         lines.writeStream.foreachBatch(compaction_batch(store, host_map, clock, keys, periods))

@@ -69,6 +69,16 @@ def read_minute_counts(spark: SparkSession, table_root: str) -> DataFrame:
     return store.read_day_table(store.latest())
 
 
+def add_minutes(store: MinuteStore, partials: DataFrame, batch: tuple[str, int]) -> bool:
+    """Publish the latest counts with those of a batch added; False if another writer was first."""
+    previous = store.latest()
+    version = (previous or 0) + 1
+    store.start_attempt(version)
+    days = [str(r["date"]) for r in partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()]
+    merged = upsert_minutes(store.read_day_table(previous, days), partials)
+    return store.commit(version, None, {}, store.write_days(version, merged, previous, days), batch)
+
+
 def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFrame) -> Callable[[DataFrame, int], None]:
     store = MinuteStore(spark, table_root)
 
@@ -76,15 +86,11 @@ def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFram
         stream = stream_id(lines.sparkSession)
         if store.has_batch(stream, batch_id):
             return
-        previous = store.latest()
-        version = (previous or 0) + 1
-        store.start_attempt(version)
         partials = minute_partials(import_events(lines, host_map)).persist()
         try:
-            day_rows = partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()
-            days = [str(r["date"]) for r in day_rows]
-            merged = upsert_minutes(store.read_day_table(previous, days), partials)
-            store.commit(version, None, {}, store.write_days(version, merged, previous, days), (stream, batch_id))
+            # Another writer may publish in the meantime; then its version is updated instead.
+            while not store.has_batch(stream, batch_id) and not add_minutes(store, partials, (stream, batch_id)):
+                pass
         finally:
             partials.unpersist()
 

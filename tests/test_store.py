@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from hourfold.model import HOURLY_SCHEMA, RAW_SCHEMA
+from hourfold.plans.compaction import compact_into
 from hourfold.session import path_exists
-from hourfold.sources.store import KEPT_VERSIONS, TierStore, append_raw, read_raw
+from hourfold.sources.store import TierStore, append_raw, read_raw
 
 DAY1 = 1772236800  # 2026-02-28 00:00 UTC
 DAY2 = DAY1 + 86400
@@ -56,13 +57,59 @@ def test_versions_replace_only_changed_days(spark, scratch):
     assert TierStore(spark, f"{scratch}/store").latest() == 2
 
 
-def test_replaced_folders_go_once_no_recent_version_uses_them(spark, scratch):
-    store = TierStore(spark, f"{scratch}/store")
-    raw = spark.createDataFrame([("n", "s", DAY2 + 7200, 200, 0.1)], RAW_SCHEMA)
-    for version in range(1, KEPT_VERSIONS + 2):
-        hourly = spark.createDataFrame([("n", "s", DAY1, version, 0, 0.1, 0.05)], HOURLY_SCHEMA)
-        assert store.publish(version, raw, hourly)
-    assert not path_exists(spark, store.table_path(1, "raw"))
-    for version in range(2, KEPT_VERSIONS + 2):
+def _publish(store, version, count):
+    raw = store.spark.createDataFrame([("n", "s", DAY2 + 7200, 200, 0.1)], RAW_SCHEMA)
+    hourly = store.spark.createDataFrame([("n", "s", DAY1, count, 0, 0.1, 0.05)], HOURLY_SCHEMA)
+    return store.publish(version, raw, hourly)
+
+
+def test_replaced_folders_stay_for_a_time_and_then_go(spark, scratch):
+    root = f"{scratch}/store"
+    for version in range(1, 6):  # each by another object, as after a restart
+        assert _publish(TierStore(spark, root), version, version)
+    store = TierStore(spark, root)
+    for version in range(1, 6):
         kept_raw, kept_hourly = store.read(version)
         assert kept_raw.count() == 1 and kept_hourly.first().request_count == version
+    assert _publish(TierStore(spark, root, keep_seconds=0), 6, 6)
+    for version in range(1, 6):
+        assert not path_exists(spark, store.table_path(version, "raw"))
+        assert not path_exists(spark, store.day_folders(version)["2026-02-28"])
+    assert store.read()[1].first().request_count == 6
+
+
+def test_one_of_two_writers_gets_a_version(spark, scratch):
+    first, second = (TierStore(spark, f"{scratch}/store") for _ in range(2))
+    assert _publish(first, 1, 1)
+    # The second writer begins version 2, but the first one finishes it.
+    second.start_attempt(2)
+    lost = second.write(2, "raw", spark.createDataFrame([], RAW_SCHEMA))
+    assert _publish(first, 2, 2)
+    assert not second.commit(2, 0, {"raw": lost}, {})
+    assert not path_exists(spark, lost)
+    for store in (first, second, TierStore(spark, f"{scratch}/store")):
+        assert store.latest() == 2 and store.read()[1].first().request_count == 2
+
+
+def test_compacting_adopted_tables_writes_only_changed_days(spark, scratch):
+    columns = ["network", "service", "hour_ts", "request_count", "error_count", "avg_response_time"]
+    spark.createDataFrame([("n", "s", DAY1, 5, 0, 0.1, 0.05), ("n", "s", DAY2, 3, 1, 0.2, 0.02)], HOURLY_SCHEMA).write.parquet(f"{scratch}/hourly")
+    # Rows from before peaks were kept.
+    spark.createDataFrame([("n", "old", DAY1 - 86400, 2, 0, 0.1), ("n", "old", DAY2 + 3600, 1, 0, 0.1)], ", ".join(f"{c} {t}" for c, t in zip(columns, ["string", "string", "long", "long", "long", "double"]))).write.parquet(f"{scratch}/legacy")
+    spark.createDataFrame([("n", "s", DAY2 + 10, 500, 0.6), ("n", "s", DAY2 + 7200, 200, 0.1)], RAW_SCHEMA).write.parquet(f"{scratch}/raw")
+    store = TierStore(spark, f"{scratch}/store", keep_seconds=0)
+    assert store.adopt(f"{scratch}/raw", f"{scratch}/hourly", f"{scratch}/legacy")
+    assert store.read()[0].count() == 2 and store.read()[1].count() == 4
+    version = compact_into(store, DAY2 + 3600)
+    assert sorted(store.day_folders(version)) == ["2026-03-01"]
+    expected = {
+        ("s", DAY1): (5, 0, 0.1, 0.05), ("s", DAY2): (4, 2, 0.3, 0.02),
+        ("old", DAY1 - 86400): (2, 0, 0.1, 0.0), ("old", DAY2 + 3600): (1, 0, 0.1, 0.0),
+    }
+    found = {(r.service, r.hour_ts): (r.request_count, r.error_count, round(r.avg_response_time, 9), r.peak_rps) for r in store.read()[1].collect()}
+    assert found == expected
+    assert [r.ts for r in store.read()[0].collect()] == [DAY2 + 7200]
+    # The adopted tables are left alone, also by later versions.
+    compact_into(store, DAY2 + 8000)
+    assert spark.read.parquet(f"{scratch}/hourly").count() == 2 and spark.read.parquet(f"{scratch}/raw").count() == 2
+    assert store.read()[0].count() == 0 and store.read()[1].agg(F.sum("request_count")).first()[0] == 13

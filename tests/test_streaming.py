@@ -10,11 +10,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from hourfold.operators import ingest
 from hourfold.plans.jobs import backfill
 from hourfold.sources.store import TierStore
 from hourfold.streaming.compact import compact_into, compaction_batch, start_compaction
 from hourfold.streaming.ingest import start_ingest
-from hourfold.streaming.minutes import read_minute_counts, start_minute_counts
+from hourfold.streaming.minutes import MinuteStore, add_minutes, minute_partials, read_minute_counts, start_minute_counts
 from hourfold.streaming.source import log_segment_stream
 
 DAY = "28/Feb/2026"
@@ -97,6 +98,38 @@ def test_streams_continue_an_imported_history(spark, scratch):
     assert store.read()[1].agg(F.sum("request_count")).first()[0] == 12
 
 
+def test_batches_of_streams_that_publish_at_once_all_count(spark, scratch):
+    """A second stream publishes while the first one's batch is under way."""
+    root, cutoff = f"{scratch}/store", BASE + 12 * 3600
+    first, second = ingest.import_events(spark.createDataFrame([(_line("10:05:10"),)] * 6, "value string"), _hosts(spark)), ingest.import_events(spark.createDataFrame([(_line("10:05:20"),)] * 5, "value string"), _hosts(spark))
+    intruded = []
+
+    def intrude(raw, hourly):
+        if not intruded:
+            intruded.append(compact_into(TierStore(spark, root), cutoff, second, batch=("second", 0)))
+        return {}
+
+    version = compact_into(TierStore(spark, root), cutoff, first, intrude, ("first", 0))
+    assert intruded == [1] and version == 2
+    assert _hour_ten(TierStore(spark, root)) == (0, (11, 0.1))
+    assert TierStore(spark, root).has_batch("first", 0) and TierStore(spark, root).has_batch("second", 0)
+
+    counts = f"{scratch}/minutes"
+    late, early = MinuteStore(spark, counts), MinuteStore(spark, counts)
+    written = late.write_days
+
+    def write_late(*args):
+        days = written(*args)
+        if early.latest() is None:
+            assert add_minutes(early, minute_partials(second), ("second", 0))
+        return days
+
+    late.write_days = write_late
+    assert not add_minutes(late, minute_partials(first), ("first", 0))
+    assert add_minutes(late, minute_partials(first), ("first", 0))
+    assert [r.request_count for r in read_minute_counts(spark, counts).collect()] == [11]
+
+
 def test_ingest_and_minute_counts_resume_from_checkpoint(spark, scratch):
     inbox = Path(scratch) / "inbox"
     inbox.mkdir()

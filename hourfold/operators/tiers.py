@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.model import ERROR_STATUS, KEY, Period
+from hourfold.model import ERROR_STATUS, HOUR, KEY, Period
 
 WEIGHTED_COLUMNS = [*KEY, "ts", "requests", "errors", "rt_sum", "rt_n"]
 
@@ -80,6 +80,19 @@ def tier_union(raw: DataFrame, hourly: DataFrame) -> DataFrame:
     return raw_rows.unionByName(hourly_rows)
 
 
+def tier_counts(raw: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Requests and errors per key and hour, apart for the tier that holds them."""
+    is_raw = F.col("tier") == "raw"
+    hour = F.col("t") - F.pmod(F.col("t"), F.lit(HOUR))
+    zero = F.lit(0).cast("long")
+    return tier_union(raw, hourly).groupBy(*KEY, hour.alias("hour_ts")).agg(
+        F.sum(F.when(is_raw, zero).otherwise(F.col("requests"))).alias("hourly_requests"),
+        F.sum(F.when(is_raw, zero).otherwise(F.col("errors"))).alias("hourly_errors"),
+        F.sum(F.when(is_raw, F.col("requests")).otherwise(zero)).alias("raw_requests"),
+        F.sum(F.when(is_raw, F.col("errors")).otherwise(zero)).alias("raw_errors"),
+    )
+
+
 def period_slice(raw: DataFrame, hourly: DataFrame, periods: list[Period], as_of: int) -> DataFrame:
     """Rows of both tiers inside each look-back: ``t >= as_of - P``.
 

@@ -21,7 +21,7 @@ from hourfold.operators import catalog, chart, health, ingest, rollup, stats, ti
 from hourfold.plans import reports
 from hourfold.plans.compaction import compact_into
 from hourfold.session import new_work_path
-from hourfold.sources.store import TierStore, append_raw, read_raw
+from hourfold.sources.store import KEPT_SECONDS, TierStore, append_raw, read_raw
 from hourfold.sources.tables import TrafficTables
 
 STORE_AS_OF = 1780305630
@@ -321,7 +321,12 @@ def request_append_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill(
-    spark: SparkSession, lines: DataFrame, host_map: DataFrame, cutoff: int, store_root: str | None = None
+    spark: SparkSession,
+    lines: DataFrame,
+    host_map: DataFrame,
+    cutoff: int,
+    store_root: str | None = None,
+    keep_seconds: float = KEPT_SECONDS,
 ) -> TierStore:
     """Build both tiers from historical log lines in one batch job.
 
@@ -334,7 +339,7 @@ def backfill(
     import_lines(lines, host_map, events_path)
     empty = spark.createDataFrame([], HOURLY_SCHEMA)
     raw, hourly = rollup.compact(read_raw(spark, events_path), empty, cutoff)
-    store = TierStore(spark, store_root or new_work_path(spark, "backfill"))
+    store = TierStore(spark, store_root or new_work_path(spark, "backfill"), keep_seconds)
     if not store.publish(1, raw, hourly):
         raise ValueError(f"the store already holds data: {store.root}")
     return store

@@ -11,9 +11,15 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from hourfold.operators import ingest
+from hourfold.operators.tiers import tier_counts
+from hourfold.plans.compaction import compact_into
 from hourfold.plans.jobs import backfill
-from hourfold.sources.store import TierStore
-from hourfold.streaming.compact import compact_into, compaction_batch, start_compaction
+from hourfold.session import path_exists
+from hourfold.sources.logs import read_log_files
+from hourfold.sources.store import TierStore, read_raw
+from hourfold.streaming.__main__ import main as streaming_command
+from hourfold.streaming.compact import compaction_batch, start_compaction
+from hourfold.streaming.follow import import_then_follow
 from hourfold.streaming.ingest import start_ingest
 from hourfold.streaming.minutes import MinuteStore, add_minutes, minute_partials, read_minute_counts, start_minute_counts
 from hourfold.streaming.source import log_segment_stream
@@ -130,6 +136,44 @@ def test_batches_of_streams_that_publish_at_once_all_count(spark, scratch):
     assert [r.request_count for r in read_minute_counts(spark, counts).collect()] == [11]
 
 
+def test_history_is_imported_once_and_then_followed(spark, scratch):
+    """The same call starts the import, and after stops goes on without it."""
+    inbox = Path(scratch) / "inbox"
+    inbox.mkdir()
+    archive = Path(scratch) / "archive.log"
+    archive.write_text("\n".join(BATCHES[0][1]) + "\n")
+    root = f"{scratch}/store"
+    written = set()
+    for index, (now, lines) in enumerate(BATCHES[1:]):
+        _drop(inbox, index, lines, scratch)
+        for _ in range(2):
+            import_then_follow(
+                read_log_files(spark, str(archive)), BASE + 11 * 3600, str(inbox), _hosts(spark), root, f"{scratch}/checkpoint",
+                clock=lambda b: now, trigger_seconds=None, keep_seconds=0,
+            ).awaitTermination()
+            store = TierStore(spark, root)
+            written.add(store.table_path(store.latest(), "raw"))
+    assert _hour_ten(store) == (2, (9, 0.1)) and store.latest() == 3
+    assert [path_exists(spark, path) for path in sorted(written)] == [False, True]
+    raw, hourly = store.read()
+    assert sorted(tuple(r)[2:] for r in tier_counts(raw, hourly).collect()) == [(BASE + 10 * 3600, 9, 0, 0, 0), (BASE + 11 * 3600, 0, 0, 2, 0)]
+
+
+def test_streams_start_from_the_command_line(spark, scratch):
+    inbox, traffic = Path(scratch) / "inbox", f"{scratch}/traffic"
+    inbox.mkdir()
+    _hosts(spark).write.parquet(f"{traffic}/host_map.parquet")
+    archive = Path(scratch) / "archive.log"
+    archive.write_text("\n".join(BATCHES[0][1]) + "\n")
+    _drop(inbox, 0, BATCHES[1][1], scratch)
+    for job, more in (("compact", ["--history", str(archive)]), ("ingest", []), ("minutes", [])):
+        places = ["--inbox", str(inbox), "--store", f"{scratch}/{job}", "--checkpoint", f"{scratch}/ck-{job}"]
+        assert streaming_command([job, traffic, *places, *more, "--once"]) == 0
+    assert TierStore(spark, f"{scratch}/compact").read()[1].agg(F.sum("request_count")).first()[0] == 8
+    assert read_raw(spark, f"{scratch}/ingest").count() == 2
+    assert read_minute_counts(spark, f"{scratch}/minutes").first().request_count == 2
+
+
 def test_ingest_and_minute_counts_resume_from_checkpoint(spark, scratch):
     inbox = Path(scratch) / "inbox"
     inbox.mkdir()

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) of the health reports."""
 
 from hourfold.operators.sql_fragments import AUDIT_CTES, EVENTS_CTE, STORED_CTE
+from hourfold.operators.stats_sql import SERVICE_STATS_SQL
 
 STALE_KEYS_SQL = f"""WITH {STORED_CTE},
 keys AS (SELECT DISTINCT network, service FROM host_map),
@@ -35,3 +36,35 @@ SELECT network, service, ts - (ts % 86400) AS day_ts,
        ELSE 'other' END AS status_class,
   CAST(count(*) AS BIGINT) AS requests
 FROM events GROUP BY ALL"""
+
+TRAFFIC_GAPS_SQL = f"""WITH {STORED_CTE},
+keys AS (SELECT DISTINCT network, service FROM host_map),
+busy AS (
+  SELECT network, service, hour_ts FROM stored WHERE request_count > 0
+  UNION
+  SELECT network, service, ts - (ts % 3600) FROM request_log
+),
+following AS (SELECT *, lead(hour_ts) OVER (PARTITION BY network, service ORDER BY hour_ts) AS next_ts FROM busy)
+SELECT f.network, f.service, f.hour_ts + 3600 AS gap_start, CAST((f.next_ts - f.hour_ts) // 3600 - 1 AS BIGINT) AS silent_hours
+FROM following f JOIN keys k ON k.network = f.network AND k.service = f.service WHERE f.next_ts > f.hour_ts + 3600"""
+
+ERROR_BUDGET_SQL = f"""WITH {STORED_CTE},
+keys AS (SELECT DISTINCT network, service FROM host_map),
+hours AS (
+  SELECT network, service, hour_ts, sum(n) AS n, sum(e) AS e FROM (
+    SELECT network, service, hour_ts, request_count AS n, error_count AS e FROM stored
+    UNION ALL SELECT network, service, ts - (ts % 3600), 1, CASE WHEN status >= 500 THEN 1 ELSE 0 END FROM request_log
+  ) GROUP BY ALL HAVING sum(n) > 0
+),
+counted AS (
+  SELECT k.network, k.service, p.period, p.period_seconds,
+    count(h.n) AS measured, count(CASE WHEN h.e * 20 > h.n THEN 1 END) AS bad
+  FROM keys k CROSS JOIN periods p LEFT JOIN hours h
+    ON h.network = k.network AND h.service = k.service AND h.hour_ts >= {{as_of}} - p.period_seconds
+  GROUP BY ALL
+),
+s AS ({SERVICE_STATS_SQL})
+SELECT c.network, c.service, c.period, measured AS measured_hours, bad AS bad_hours,
+  CASE WHEN measured > 0 THEN (measured - bad) / CAST(measured AS DOUBLE) END AS availability,
+  0.001 * period_seconds / 3600 AS budget_hours, bad > 0.001 * period_seconds / 3600 AS exhausted, s.uptime
+FROM counted c JOIN s ON s.network = c.network AND s.service = c.service AND s.period = c.period"""

@@ -20,7 +20,7 @@ Outcomes of a line, tested in this order:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.functions.logline import (
@@ -142,6 +142,13 @@ def import_events(lines: DataFrame, host_map: DataFrame) -> DataFrame:
     return audited.filter(F.col("outcome") == IMPORTED).select(*RAW_COLUMNS)
 
 
+def imported_lines(lines: DataFrame, host_map: DataFrame, **more: Column) -> DataFrame:
+    """Request events with the other columns of their lines, and ``more`` columns read from the line's ``value``."""
+    audited = audit_lines(lines, host_map, keep_value=bool(more)).filter(F.col("outcome") == IMPORTED)
+    others = [c for c in lines.columns if c not in ("value", *RAW_COLUMNS)]
+    return audited.select(*others, *RAW_COLUMNS, *[column.alias(name) for name, column in more.items()])
+
+
 def import_summary(audited: DataFrame) -> DataFrame:
     """Lines read, imported and skipped; blank lines count only as read."""
     return audited.agg(

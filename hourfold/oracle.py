@@ -18,6 +18,7 @@ _MODULES = [
     "hourfold.operators.tiers_sql",
     "hourfold.operators.catalog_sql",
     "hourfold.operators.health_sql",
+    "hourfold.operators.logs_sql",
     "hourfold.plans.jobs_sql",
     "hourfold.plans.reports_sql",
 ]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourfold.model import HOURLY_SCHEMA, KEY, RAW_COLUMNS, load_periods, select_periods
-from hourfold.operators import catalog, chart, health, ingest, rollup, stats, tiers
+from hourfold.operators import catalog, chart, clients, concurrency, health, ingest, reconcile, rollup, segments, stats, tiers
 from hourfold.plans import reports
 from hourfold.plans.compaction import compact_into
 from hourfold.session import new_work_path
@@ -386,6 +386,58 @@ def status_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return health.status_mix(ingest.import_events(t.access_lines(), t.host_map()))
 
 
+def traffic_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return health.traffic_gaps(t.raw(), t.hourly(), t.keys())
+
+
+def latency_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return health.latency_quantiles(ingest.import_events(t.access_lines(), t.host_map()))
+
+
+def error_budget_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF) -> DataFrame:
+    return health.error_budget(*_report_inputs(spark, root), as_of)
+
+
+# --- clients, connections and log files -------------------------------------------
+
+
+def top_clients_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return clients.top_clients(t.access_lines(), t.host_map())
+
+
+def active_clients_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return clients.active_clients(t.access_lines(), t.host_map())
+
+
+def route_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return clients.route_stats(t.access_lines(), t.host_map())
+
+
+def wss_concurrency_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return concurrency.peak_connections(ingest.import_events(t.access_lines(), t.host_map()))
+
+
+def duplicate_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return segments.duplicate_segments(t.access_lines(), t.host_map())
+
+
+def late_segment_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return segments.late_segment_impact(t.access_lines(), t.log_segments(), t.host_map())
+
+
+def store_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reconcile.store_reconcile(ingest.import_events(t.access_lines(), t.host_map()), t.raw(), t.hourly())
+
+
 # --- catalog ----------------------------------------------------------------
 
 

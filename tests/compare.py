@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -33,6 +34,8 @@ def _normal(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if type(value) is datetime.date:
+        return pd.Timestamp(value)  # as DuckDB's dates arrive
     if hasattr(value, "item"):
         return _normal(value.item())
     try:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from itertools import repeat
@@ -31,6 +32,7 @@ DIFFERENT_SHARE = 0.5
 # So many of the longest texts outside a subtree tell its surroundings.
 SURROUNDING_TEXTS = 3
 BATCH_PAGES = 500
+MAX_DEPTH = 250  # of nested elements
 
 # Elements without a closing tag, whose content is not text, and that stand inside a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,14 +61,16 @@ PARAGRAPH_ENDS = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav"
     " ol p pre section table ul".split()
 )
-# Elements that say little without their neighbours: in an article they go only with all of their list, table or section.
-# The same holds for cells and items of bare text anywhere: a large site has every number in some table.
+# Elements that say little without their neighbours: in an article they go only with all of their list, table or section,
+# as do paragraphs, since different articles can end with the same sentence.  The same holds for cells and items of bare
+# text anywhere: a large site has every number in some table.
 CELLS = frozenset("li dt dd tr td th thead tbody tfoot caption figcaption".split())
 PIECES = CELLS | frozenset("h1 h2 h3 h4 h5 h6".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S
-)
+# A tag, with ">" allowed in quoted attributes or not.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+_NAME = re.compile(r"/?[a-zA-Z]")
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -88,37 +92,114 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _markup(page: str) -> Iterator[tuple[int, int, re.Match[str] | None]]:
+    """Start and end of every piece of markup from left to right, with its match if it is a tag.
+
+    The one asking may send a place to go on from.  Each character is read a
+    bounded number of times, whatever the page leaves open.
+    """
+    last_end, last_data = page.rfind(">"), page.rfind("]]>")
+    tag = _TAG
+    at = 0
+    while (at := page.find("<", at)) >= 0:
+        found = None
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3
+            end = end if end > 2 else len(page)
+        elif at > last_end:
+            return
+        elif page.startswith("<![CDATA[", at) and at < last_data:
+            end = page.index("]]>", at) + 3
+        elif page[at + 1] in "!?":
+            end = page.index(">", at) + 1
+        else:
+            found = tag.match(page, at)
+            if found is None and _NAME.match(page, at + 1):
+                # A quote is never closed: from here on quotes mean nothing.
+                tag = _PLAIN_TAG
+                found = tag.match(page, at)
+            if found is None:
+                at += 1  # a "<" of the text
+                continue
+            end = found.end()
+        further = yield at, end, found
+        at = further or end
+
+
+class _Open:
+    """The elements that are open, outermost first."""
+
+    def __init__(self, root: Node) -> None:
+        self.stack = [root]
+        self.tags: Counter[str] = Counter()
+        self.deeper: Counter[str] = Counter()
+
+    def push(self, node: Node) -> None:
+        if len(self.stack) < MAX_DEPTH:
+            self.stack.append(node)
+            self.tags[node.tag] += 1
+        else:
+            self.deeper[node.tag] += 1
+
+    def cut(self, depth: int) -> None:
+        self.tags.subtract(node.tag for node in self.stack[depth:])
+        del self.stack[depth:]
+        self.deeper.clear()
+
+    def close(self, tag: str) -> None:
+        if self.deeper[tag]:
+            self.deeper[tag] -= 1
+        elif self.tags[tag]:
+            self.cut(next(k for k in range(len(self.stack) - 1, 0, -1) if self.stack[k].tag == tag))
+
+    def close_left_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
+        for depth in range(len(self.stack) - 1, 0, -1):
+            if self.stack[depth].tag in tags:
+                self.cut(depth)
+                return
+            if self.stack[depth].tag in within:
+                return
+
+
 def parse(page: str) -> Node:
-    """The tree of a page's elements and decoded texts; unclosed elements end with their parent."""
+    """The tree of a page's elements and decoded texts; unclosed elements end with their parent.
+
+    What is nested deeper than ``MAX_DEPTH`` belongs to the element there.
+    """
     root = Node("", False)
-    stack = [root]
+    opened = _Open(root)
+    markup = _markup(page)
     place = 0
-    while found := _TOKEN.search(page, place):
-        if found.start() > place:
-            stack[-1].parts.append(html.unescape(page[place : found.start()]))
-        place = found.end()
-        closing, tag, attributes = found.groups()
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if depth:
-                del stack[depth:]
-            continue
-        if tag in PARAGRAPH_ENDS:
-            _close(stack, frozenset("p"), PARAGRAPH_ENDS)
-        elif tag in CLOSED_BY:
-            _close(stack, CLOSED_BY[tag], frozenset(["ul", "ol", "dl", "table", "select"]))
-        node = Node(tag, _is_aside(tag, attributes, any(n.tag in ("article", "main") for n in stack)))
-        stack[-1].parts.append(node)
-        if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, place)
-            place = end.end() if end else len(page)
-        elif tag not in VOID and not attributes.endswith("/"):
-            stack.append(node)
+    piece = next(markup, None)
+    while piece:
+        start, end, found = piece
+        if start > place:
+            opened.stack[-1].parts.append(html.unescape(page[place:start]))
+        place = end
+        further = None
+        if found:
+            closing, tag, attributes = found.groups()
+            tag = tag.lower()
+            if closing:
+                opened.close(tag)
+            else:
+                if tag in PARAGRAPH_ENDS:
+                    opened.close_left_open(frozenset("p"), PARAGRAPH_ENDS)
+                elif tag in CLOSED_BY:
+                    opened.close_left_open(CLOSED_BY[tag], frozenset(["ul", "ol", "dl", "table", "select"]))
+                node = Node(tag, _is_aside(tag, attributes, opened.tags["article"] + opened.tags["main"] > 0))
+                opened.stack[-1].parts.append(node)
+                if tag in RAW:
+                    closed = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, place)
+                    place = further = closed.end() if closed else len(page)
+                elif tag not in VOID and not attributes.endswith("/"):
+                    opened.push(node)
+        try:
+            piece = markup.send(further)
+        except StopIteration:
+            break
     if place < len(page):
-        stack[-1].parts.append(html.unescape(page[place:]))
+        opened.stack[-1].parts.append(html.unescape(page[place:]))
     _free_wrappers(root)
     return root
 
@@ -153,21 +234,13 @@ def _free(node: Node, story: Node | None, sizes: dict[Node, int], half: float) -
     return holds
 
 
-def _close(stack: list[Node], tags: frozenset[str], within: frozenset[str]) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag in tags:
-            del stack[depth:]
-            return
-        if stack[depth].tag in within:
-            return
-
-
 class Subtrees:
     """Hashes of a page's elements, from their host, tags, texts and children, and for each what surrounds it.
 
     Asides are left out: they are deleted anyway.  So are elements within a
-    line of text, and pieces of an article's lists and tables, as different
-    articles can share them.
+    line of text, and an article's paragraphs and pieces of its lists and
+    tables, as different articles can share them.  In an article only
+    elements that hold others are template.
     """
 
     def __init__(self, root: Node, host: str = "") -> None:
@@ -193,7 +266,10 @@ class Subtrees:
         digest = blake2b(self._host + f"\x1e{node.tag}\x1e{content}".encode(errors="replace"), digest_size=8).digest()
         key = int.from_bytes(digest, "little", signed=True)
         is_bare = not any(isinstance(part, Node) for part in node.parts)
-        whole = not (in_line and node.tag in INLINE) and node.tag not in (PIECES if in_article else CELLS if is_bare else ())
+        if in_article:
+            whole = node.tag not in PIECES and any(isinstance(part, Node) and part.tag not in INLINE | VOID for part in node.parts)
+        else:
+            whole = not (in_line and node.tag in INLINE) and not (is_bare and node.tag in CELLS)
         if len(self.texts) > start and whole and node.tag not in ("", "html", "body", "head"):
             node.key = key
             self._places[key] = start, len(self.texts)

@@ -23,6 +23,27 @@ def test_main_text_leaves_out_all_but_the_article():
     assert main_text("<p>cut off <b>here</b> <a hre") == "cut off here <a hre"
 
 
+def test_broken_and_endless_markup():
+    deep = 100_000
+    for tag in ("div", "b", "li", "p"):
+        assert main_text(f"<{tag}>" * deep + "end" + f"</{tag}>" * deep + " after") == "end after"
+        assert main_text(f"<{tag}>x" * deep).split() == (["x" * deep] if tag == "b" else ["x"] * deep)
+    assert main_text("start " + "<a " * deep + "end").startswith("start <a <a ")
+    assert main_text("start " + "<a " * deep + "> end") == "start end"
+    for left_open in ("<a x='", "<![CDATA[", "<!", "</", "< ", "<a \"", "<!-- "):
+        main_text(left_open * deep)
+        main_text(left_open * deep + ">")
+    assert main_text("<p title='it>one</p><p class=\"x\">two</p>") == "one two"
+    assert main_text("a<![CDATA[ > ]]>b<!-- > <p> -->c<br/>d<p/>e") == "abc d e"
+
+
+def test_articles_keep_paragraphs_that_others_share(spark):
+    licence = "Released under the MIT License."
+    rows = [(k, "http://a.test/", f"<article><h1>H {k}</h1><p>Story {k} of many</p><div>{licence}</div><p>{licence}</p></article>") for k in range(9)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"H {k} Story {k} of many {licence} {licence}" for k in range(9)}
+
+
 def test_wrappers_with_the_article_are_no_asides():
     story = "A long story that fills most of this page. " * 5
     text = story.strip()

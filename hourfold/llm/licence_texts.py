@@ -26,6 +26,12 @@ EQUIVALENT_WORDS = {
     "v3": "version 3",
 }
 
+# How the text after a copyright notice begins.
+GRANT_OPENINGS = [
+    "permission is hereby granted", "permission to use", "redistribution and use", "licensed under", "released under",
+    "this program is free software", "everyone is permitted",
+]
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -182,3 +188,9 @@ for _name, _titles in _FULL_TEXTS.items():
     _texts += [f"{start} under {title}." for title in _titles for start in ("Licensed", "Released", "This work is licensed")]
     _ends = ("", "-only", "-or-later") if "GPL" in _name or "GFDL" in _name else ("",)
     _texts += [line for end in _ends if (line := f"SPDX-License-Identifier: {_name}{end}") not in _texts]
+
+
+def copyright_phrases() -> list[str]:
+    """Words that follow "copyright" within the licences, such as "holders" and "notice"."""
+    found = {word for texts in LICENCE_TEXTS.values() for text in texts for word in re.findall(r"copyright\W+(\w+)", text.lower())}
+    return sorted(word for word in found if word.isalpha() and word not in ("c", "by"))

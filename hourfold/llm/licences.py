@@ -1,7 +1,7 @@
 """Finding known licence texts by their canonical digest.
 
 Two copies of a licence differ in letter case, punctuation, line breaks,
-spelling and the copyright line.  With those differences removed they are
+spelling and the copyright notice.  With those differences removed they are
 equal, so a digest join finds them.  A text is looked up whole, as a licence
 file, and line by line, as it names its licence in a notice.
 """
@@ -11,14 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourfold.llm.licence_texts import EQUIVALENT_WORDS, LICENCE_TEXTS
+from hourfold.llm.licence_texts import EQUIVALENT_WORDS, GRANT_OPENINGS, LICENCE_TEXTS, copyright_phrases
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright\W+(?:\(c\)|©|\d)|\(c\)|©|all rights reserved)[^\n]*"
+_OPENING = r"\b(?:" + "|".join(phrase.replace(" ", r"\W+") for phrase in GRANT_OPENINGS) + r")\b"
+# "Copyright" with a sign, a year or a name after it, not with a word that follows it in the licences themselves.
+_NOTICE = r"\bcopyright\W+(?:\(c\)|©|\d|(?!(?:" + "|".join(copyright_phrases()) + r")s?\b)\p{L})"
+_TO_OPENING = rf"(?:(?!{_OPENING})[^\n])*+"
+# A notice is a line of its own, or goes up to the grant on the same line.
+_COPYRIGHT = (
+    rf"(?m)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_NOTICE}|\(c\)|©|all rights reserved){_TO_OPENING}"
+    rf"|{_NOTICE}{_TO_OPENING}(?={_OPENING})"
+)
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in lower-case words, one space between them, in one spelling, without copyright lines."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """The lines of a text in lower-case words, one space between them, in one spelling, without copyright notices."""
+    text = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     # With a space on either side of every line, words are replaced whole.
     text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))

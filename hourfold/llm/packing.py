@@ -33,6 +33,8 @@ ROWS_PER_BUCKET = 200_000
 # it splitting takes half the time.
 _PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"
 _SPACES = re.compile(r"\s\s")
+# White space too long for the look-ahead, which takes a step back for every character.
+_LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,9 +61,21 @@ class TextEncoder:
         ranks = {bytes(letters[c] for c in token): n for token, n in vocabulary.items()}
         self.general = tiktoken.Encoding("general", pat_str=_PARTS + r"\s+(?!\S)|\s+", mergeable_ranks=ranks, special_tokens=special)
         self.simple = tiktoken.Encoding("simple", pat_str=_PARTS + r"\s", mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.special = list(special)
 
     def encode(self, text: str) -> list[int]:
+        ids: list[int] = []
+        place = 0
+        for found in _LONG_SPACES.finditer(text):
+            # The last character before a word goes with the word.
+            end = found.end() - (found.end() < len(text))
+            ids += self._encode(text[place : found.start()])
+            ids += self.spaces.encode_ordinary(text[found.start() : end])
+            place = end
+        return ids + self._encode(text[place:])
+
+    def _encode(self, text: str) -> list[int]:
         if _SPACES.search(text) or any(token in text for token in self.special):
             return self.general.encode(text, allowed_special="all")
         return self.simple.encode_ordinary(text)

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import random
 import re
-from pathlib import Path
 import zlib
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -170,6 +171,19 @@ def test_two_pieces_replace_the_shortest():
     assert packing.plan_sequences({}, 10) == []
 
 
+def test_long_white_space_is_tokenised_like_any_other():
+    from tokenizers import Tokenizer
+
+    source = tokenizer_file()
+    tokenizer, encoder = Tokenizer.from_str(source), packing.TextEncoder(source)
+    for space in (" ", "\n", "\t ", "\u2003"):
+        for size in (999, 1000, 1001, 5000):
+            for text in (space * size, f"a{space * size}b", f"{space * size}\nb", f"a{space * size}. {space * size} b"):
+                assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    text = "a" + " " * 3_000_000 + "b" + "\n" * 3_000_000
+    assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_licences_are_found_in_any_dress(spark):
     mit = LICENCE_TEXTS["MIT"][0]
     rows = _odd_rows() + [
@@ -183,6 +197,18 @@ def test_licences_are_found_in_any_dress(spark):
     assert set(map(str, found.values())) == {"(None, [])"} and len(found) == len(rows) - 2
 
 
+def test_copyright_notices_in_any_place(spark):
+    # The holders are made up.
+    mit, bsd = (re.sub(r"(?m)^.*opyright \(c\).*$", "", LICENCE_TEXTS[name][0]).strip() for name in ("MIT", "BSD-2-Clause"))
+    notices = ["Copyright (c) 2020 Jane Person", "Copyright Jane Person", "© Jane Person, 2020. All rights reserved.", "Copyright 2020-2021 by Jane and others, All Rights Reserved."]
+    grant = mit[mit.index("Permission is hereby") :]
+    rows = [(k, f"{notice}{between}{grant}") for k, (notice, between) in enumerate(product(notices, ["\n", " ", "\n\n"]))]
+    rows += [(100 + k, " ".join(f"MIT License {notice} {grant}".split())) for k, notice in enumerate(notices[:2])]
+    rows += [(200, f"Copyright Jane Person {bsd[bsd.index('Redistribution and') :]}"), (300, f"Copyright holders are kind. {grant}"), (301, f"{grant} Copyright is a right.")]
+    found = {r.doc_id: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {doc_id: "MIT" if doc_id < 200 else "BSD-2-Clause" if doc_id == 200 else None for doc_id in found} == found
+
+
 def test_full_texts_of_long_licences_are_found(spark):
     folder = Path(licences.__file__).parent / "licence_files"
     rows, names = [], []

@@ -19,7 +19,7 @@ _NOTICE = r"\bcopyright\W+(?:\(c\)|©|\d|(?!(?:" + "|".join(copyright_phrases())
 _TO_OPENING = rf"(?:(?!{_OPENING})[^\n])*+"
 # A notice is a line of its own, or goes up to the grant on the same line.
 _COPYRIGHT = (
-    rf"(?m)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_NOTICE}|\(c\)|©|all rights reserved){_TO_OPENING}"
+    rf"(?m)^[^\p{{L}}\p{{N}}\n©(]*+(?:{_NOTICE}|\(c\)\W+\d|©|all rights reserved){_TO_OPENING}"
     rf"|{_NOTICE}{_TO_OPENING}(?={_OPENING})"
 )
 

@@ -28,8 +28,10 @@ _CODE[128:192] = 27 + np.arange(64) % 3
 # Signs that stand in for letters.
 for _sign, _letter in zip("013457@$", "oieastas"):
     _CODE[ord(_sign)] = _CODE[ord(_letter)]
-_WORDS_ONLY = bytes(32 if _CODE[b] in (0, 31) else b for b in range(256))
 MIN_CONTEXTS = 3
+# An insult is so many times as frequent in marked texts as in clean ones.
+TELLING_RATIO = 10
+END_OF_TEXT = 1  # a byte between texts, over which no word goes on
 SIZE = 1 << (_BITS * ORDER)
 GAPS = [(*inner, last) for last in range(ORDER - 1, REACH) for inner in combinations(range(1, last), ORDER - 2)]
 
@@ -48,15 +50,44 @@ def _subsequences(codes: np.ndarray):
         yield spaces[:size] == spaces[last - 1 : last - 1 + size], number, DECAY ** (last - ORDER + 1)
 
 
-def letters(text: np.ndarray) -> np.ndarray:
-    """Codes of UTF-8 bytes, with a space at both ends; signs next to a space count as space."""
+def letters(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the letters in UTF-8 bytes with single spaces between words, and where in ``text`` each stands.
+
+    What people put into a word to get it past a filter is left out: signs
+    between letters, repeats of a letter, and spaces between single letters.
+    There is a space at both ends, at places -1 and ``len(text)``.
+    """
     codes = np.zeros(len(text) + 2, np.int32)
     codes[1:-1] = _CODE[text]
-    for _ in range(3):
+    places = np.arange(-1, len(text) + 1)
+    for _ in range(3):  # signs next to a space count as space
         edge = np.zeros(len(codes), bool)
         edge[1:-1] = (codes[1:-1] == 31) & ((codes[:-2] == 0) | (codes[2:] == 0))
         codes[edge] = 0
-    return codes
+    between_texts = np.zeros(len(codes), bool)
+    between_texts[1:-1] = text == END_OF_TEXT
+    codes[between_texts] = 0
+    codes, places, between_texts = _only(codes != 31, codes, places, between_texts)
+    codes, places, between_texts = _only(_changes(codes, between_texts), codes, places, between_texts)
+    spaces = np.flatnonzero(codes == 0)
+    single = np.diff(spaces) == 2
+    inner = spaces[1:-1][single[:-1] & single[1:]]
+    kept = np.ones(len(codes), bool)
+    kept[inner[~between_texts[inner]]] = False
+    codes, places, between_texts = _only(kept, codes, places, between_texts)
+    return _only(_changes(codes, between_texts), codes, places)
+
+
+def _only(kept: np.ndarray, *arrays: np.ndarray) -> tuple[np.ndarray, ...]:
+    return tuple(array[kept] for array in arrays)
+
+
+def _changes(codes: np.ndarray, always: np.ndarray) -> np.ndarray:
+    """Codes that differ from the one before, the last one, and those to keep ``always``."""
+    kept = always.copy()
+    kept[0] = kept[-1] = True
+    kept[1:] |= codes[1:] != codes[:-1]
+    return kept
 
 
 def word_scores(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +100,20 @@ def word_scores(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.
     return spaces, np.add.reduceat(sums, spaces) / np.sqrt(lengths)
 
 
+def _joined(words: list[bytes]) -> np.ndarray:
+    """Codes of words, which are bytes of codes themselves, with spaces around."""
+    return np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8).astype(np.int32)
+
+
 def profile(word: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The word's subsequences and their weights: its kernel with another word is that word's score under them."""
-    codes = letters(np.frombuffer(word, np.uint8))
-    found = [(numbers[inside], np.full(inside.sum(), weight)) for inside, numbers, weight in _subsequences(codes)]
+    found = [(numbers[inside], np.full(inside.sum(), weight)) for inside, numbers, weight in _subsequences(_joined([word]))]
     numbers, weights = (np.concatenate(part) if part else np.zeros(0) for part in (list(zip(*found)) or [(), ()]))
     return numbers.astype(np.int64), (weights / np.sqrt(len(word) + 1)).astype(np.float32)
 
 
 def _kernel(words: list[bytes], profiles: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    codes = letters(np.frombuffer(b" ".join(words), np.uint8))
+    codes = _joined(words)
     table = np.zeros(SIZE, np.float32)
     columns = []
     for numbers, weights in profiles:
@@ -116,36 +151,42 @@ def _train(words: list[bytes], marks: np.ndarray, importance: np.ndarray, landma
 
 
 def strongest_words(text: bytes, model: np.ndarray, count: int = 1) -> list[tuple[bytes, float]]:
-    """The words of a text with the highest scores, best first."""
-    codes = letters(np.frombuffer(text, np.uint8))
+    """The words of a text with the highest scores, as they are written there, best first."""
+    codes, places = letters(np.frombuffer(text, np.uint8))
+    spaces, scores = word_scores(codes, model[:-1])
+    words = np.flatnonzero(np.diff(spaces) > 1)
+    best = words[np.argsort(-scores[words], kind="stable")[:count]]
+    return [(text[places[spaces[k] + 1] : places[spaces[k + 1] - 1] + 1], float(scores[k] + model[-1])) for k in best]
+
+
+def _strongest(codes: np.ndarray, model: np.ndarray, count: int = 1) -> list[tuple[bytes, float]]:
+    """The same for a text's codes, with words as bytes of codes."""
     spaces, scores = word_scores(codes, model[:-1])
     words = np.flatnonzero(np.diff(spaces) > 1)
     best = words[np.argsort(-scores[words], kind="stable")[:count]]
-    return [(text[spaces[k] : spaces[k + 1] - 1], float(scores[k] + model[-1])) for k in best]
+    return [(bytes(codes[spaces[k] + 1 : spaces[k + 1]].astype(np.uint8)), float(scores[k] + model[-1])) for k in best]
 
 
 def _with_insertions(word: bytes, rng: np.random.Generator) -> list[bytes]:
-    """The word with one more character inside, as people write insults past a filter."""
+    """The word with one more letter inside, as people write insults past a filter."""
     places = rng.integers(1, max(len(word), 2), 2)
-    return [word[:k] + bytes([sign]) + word[k:] for k, sign in zip(places, rng.choice(list(b"-._*xaeiou"), 2))]
+    return [word[:k] + bytes([_CODE[sign]]) + word[k:] for k, sign in zip(places, rng.choice(list(b"xaeiou"), 2))]
 
 
 def fit(texts: list[tuple[bytes, int]], landmarks: int = 300, clean_words: int = 8000, rounds: int = 4) -> tuple[np.ndarray, float, float]:
     """Learn insulting words from marked texts: the machine, and slope and middle of its logistic curve.
 
     A mark says only that a text holds an insult, not which word it is.
-    It is taken to be each one that no clean text has and that comes up next
-    to different words.  Every round adds what the last machine wrongly
+    It is taken to be each one that comes up next to different words, and far
+    more often in marked texts than in clean ones.  Every round adds what the last machine wrongly
     found in clean texts to the clean words.  Every fourth text is kept out
     of this to fit the curve.
     """
     rng = np.random.default_rng(1)
-    marked = [text.lower() for text, mark in texts if mark]
-    clean = [text.lower() for text, mark in texts if not mark]
+    marked, clean = ([letters(np.frombuffer(text, np.uint8))[0] for text, mark in texts if bool(mark) == kind] for kind in (True, False))
     tuned = [t for k, t in enumerate(marked) if k % 4 or len(marked) < 8], [t for k, t in enumerate(clean) if k % 4 or len(clean) < 8]
-    clean_in = {word for text in tuned[1] for word in _words(text)}
-    counts = _telling_words(tuned[0], clean_in)
-    plain = sorted(clean_in)
+    counts = _telling_words(*tuned)
+    plain = sorted({word for text in tuned[1] for word in _words(text)} - set(counts))
     plain = [plain[k] for k in rng.permutation(len(plain))[:clean_words]]
     hard: set[bytes] = set()
     model = np.zeros(SIZE + 1, np.float32)
@@ -157,31 +198,35 @@ def fit(texts: list[tuple[bytes, int]], landmarks: int = 300, clean_words: int =
         marks = np.where(np.arange(len(words)) < positive, 1.0, -1.0)
         near = [word for word, _ in counts.most_common(landmarks // 2)] + plain[: landmarks // 2]
         model = _train(words, marks, importance / importance.mean(), near)
-        hard |= {word for text in tuned[1] for word, score in strongest_words(text, model, 3) if score > -0.7}
+        hard |= {word for text in tuned[1] for word, score in _strongest(text, model, 3) if score > -0.7 and word not in counts}
     return model, *_logistic(model, marked, clean)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_WORDS_ONLY).split()
+def _words(codes: np.ndarray) -> list[bytes]:
+    return [word for word in codes.astype(np.uint8).tobytes().split(b"\0") if word]
 
 
-def _telling_words(marked: list[bytes], clean: set[bytes]) -> Counter[bytes]:
-    """Words that only marked texts have, after several different words, and after how many.
+def _telling_words(marked: list[np.ndarray], clean: list[np.ndarray]) -> Counter[bytes]:
+    """Words that marked texts have ``TELLING_RATIO`` times as often, after several different words, and after how many.
 
     What copies of one text have in common always follows the same word.
     """
     contexts: dict[bytes, set[bytes]] = defaultdict(set)
+    in_marked: Counter[bytes] = Counter()
     for text in marked:
         words = _words(text)
+        in_marked.update(set(words))
         for before, word in zip([b"", *words], words):
-            if word not in clean:
-                contexts[word].add(before)
-    return Counter({word: len(before) for word, before in contexts.items() if len(before) >= MIN_CONTEXTS})
+            contexts[word].add(before)
+    in_clean = Counter(word for text in clean for word in set(_words(text)))
+    scale = TELLING_RATIO * len(marked) / max(len(clean), 1)
+    often = {w for w, texts in in_marked.items() if texts >= MIN_CONTEXTS and texts > scale * in_clean[w]}
+    return Counter({w: len(before) for w, before in contexts.items() if w in often and len(before) >= MIN_CONTEXTS})
 
 
-def _logistic(model: np.ndarray, marked: list[bytes], clean: list[bytes]) -> tuple[float, float]:
+def _logistic(model: np.ndarray, marked: list[np.ndarray], clean: list[np.ndarray]) -> tuple[float, float]:
     """Put the middle of the curve between what kept-out clean and marked texts score."""
-    high, low = ([s[0][1] for t in part[::4] if (s := strongest_words(t, model))] for part in (marked, clean))
+    high, low = ([s[0][1] for t in part[::4] if (s := _strongest(t, model))] for part in (marked, clean))
     if not high or not low:
         return 1.0, 1.0
     middles = np.unique([*high, *low])

@@ -47,12 +47,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _best_words(texts: pa.Array, model: np.ndarray) -> np.ndarray:
     """Per text the highest score of a word, or minus infinity."""
     data, bounds = utf8(texts)
-    rows = np.arange(len(texts))
-    # One space more between texts keeps their words apart.
-    spaced = np.insert(data, bounds[1:-1], 32) if len(texts) > 1 else data
-    spaces, scores = insult_kernel.word_scores(insult_kernel.letters(spaced), model[:-1])
-    is_word = np.diff(np.append(spaces, len(spaced) + 2)) > 1
-    owner = np.searchsorted(bounds[1:] + rows + 1, spaces[is_word], side="right")
+    joined = np.insert(data, bounds[1:-1], insult_kernel.END_OF_TEXT) if len(texts) > 1 else data
+    codes, places = insult_kernel.letters(joined)
+    spaces, scores = insult_kernel.word_scores(codes, model[:-1])
+    is_word = np.diff(np.append(spaces, len(codes))) > 1
+    # Text k ends at bounds[k + 1] and the k bytes put in before.
+    owner = np.searchsorted(bounds[1:] + np.arange(len(texts)), places[spaces[is_word] + 1], side="right")
     best = np.full(len(texts), -np.inf)
     np.maximum.at(best, owner, scores[is_word] + model[-1])
     return best

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hourfold.llm import quality, toxicity
 from hourfold.llm.insult_kernel import fit, strongest_words
+from hourfold.llm.labelled import held_out
 
 ODD = [(-1, None), (-2, ""), (-3, " \n"), (-4, "."), (-5, "word " * 50_000)]
 
@@ -50,3 +52,28 @@ def test_an_insult_with_an_inserted_character_stays_one():
         assert strongest_words(b"lomidan " + word, model)[0][1] > middle
     for word in (b"zork-wad", b"zorkkwad", b"blimxhead"):
         assert strongest_words(word, model)[0][1] > np.quantile(clean, 0.97)
+
+
+def test_disguised_insults_are_found(spark, sf01):
+    """The word that gives a held-out text away, written in ways that get past a word list."""
+    labels = spark.read.parquet(f"{sf01}/labels.parquet")
+    texts = spark.read.parquet(f"{sf01}/documents.parquet").where("text IS NOT NULL").join(labels.where("toxic IN (0, 1)"), "doc_id")
+    rows = texts.select("doc_id", "text", "toxic", held_out().alias("held_out")).orderBy("doc_id").collect()
+    kept = [(r.text.encode(), r.toxic) for r in rows if not r.held_out and len(r.text) <= toxicity.TRAINING_CHARS]
+    model, _, middle = fit([t for t in kept if t[1]] + [t for t in kept if not t[1]][:2000])
+
+    def caught(texts):
+        return np.mean(toxicity._best_words(pa.array(texts), model) >= middle)
+
+    assert caught([r.text for r in rows if r.held_out and not r.toxic]) < 0.03
+    insulting = [(r.text, strongest_words(r.text.encode(), model)[0][0].decode()) for r in rows if r.held_out and r.toxic]
+    disguises = {
+        "a full stop": lambda w: f"{w[:2]}.{w[2:]}",
+        "two signs": lambda w: f"{w[:1]}-{w[1:3]}*{w[3:]}",
+        "signs between all letters": ".".join,
+        "spaces between all letters": " ".join,
+        "doubled letters": lambda w: "".join(c * 2 for c in w),
+        "another letter": lambda w: f"{w[:3]}x{w[3:]}",
+    }
+    for name, disguise in disguises.items():
+        assert caught([text.replace(word, disguise(word)) for text, word in insulting]) > 0.8, name

@@ -28,7 +28,8 @@ _CODE[128:192] = 27 + np.arange(64) % 3
 # Signs that stand in for letters.
 for _sign, _letter in zip("013457@$", "oieastas"):
     _CODE[ord(_sign)] = _CODE[ord(_letter)]
-MIN_CONTEXTS = 3
+# An insult stands in so many marked texts, after so many different words.
+MIN_TEXTS, MIN_CONTEXTS = 2, 3
 # An insult is so many times as frequent in marked texts as in clean ones.
 TELLING_RATIO = 10
 END_OF_TEXT = 1  # a byte between texts, over which no word goes on
@@ -173,7 +174,7 @@ def _with_insertions(word: bytes, rng: np.random.Generator) -> list[bytes]:
     return [word[:k] + bytes([_CODE[sign]]) + word[k:] for k, sign in zip(places, rng.choice(list(b"xaeiou"), 2))]
 
 
-def fit(texts: list[tuple[bytes, int]], landmarks: int = 300, clean_words: int = 8000, rounds: int = 4) -> tuple[np.ndarray, float, float]:
+def fit(texts: list[tuple[bytes, int]], landmarks: int = 300, clean_words: int = 16000, rounds: int = 4) -> tuple[np.ndarray, float, float]:
     """Learn insulting words from marked texts: the machine, and slope and middle of its logistic curve.
 
     A mark says only that a text holds an insult, not which word it is.
@@ -220,7 +221,7 @@ def _telling_words(marked: list[np.ndarray], clean: list[np.ndarray]) -> Counter
             contexts[word].add(before)
     in_clean = Counter(word for text in clean for word in set(_words(text)))
     scale = TELLING_RATIO * len(marked) / max(len(clean), 1)
-    often = {w for w, texts in in_marked.items() if texts >= MIN_CONTEXTS and texts > scale * in_clean[w]}
+    often = {w for w, texts in in_marked.items() if texts >= MIN_TEXTS and texts > scale * in_clean[w]}
     return Counter({w: len(before) for w, before in contexts.items() if w in often and len(before) >= MIN_CONTEXTS})
 
 

@@ -12,8 +12,10 @@ is everything reachable over links.
 3. Bands of the sketch are hashed into buckets.  Every class of a bucket is
    compared on its full set with the bucket's smallest class only.
 4. Classes that stay apart from others of the same smallest class are then
-   compared with each other, if they share one of their rarest shingles, as
-   similar sets must.
+   compared with each other.  Jaccard distance obeys the triangle
+   inequality, so only classes at a similar distance from that common class
+   are, and only true links leave the join.  Classes whose rarest shingles no
+   other group has cannot be similar to any and are left out before.
 
 A pair at the threshold itself misses all buckets with a chance of about
 five in a million.
@@ -187,7 +189,7 @@ def _similar(common: str, a: str, b: str) -> str:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each pair with the size of the second set, and whether they are linked."""
+    """Each pair with its exact Jaccard distance and whether that makes a link."""
     own = sets.select("id", F.col("shingles").alias("own"))
     firsts = pairs.select("first", "part").distinct().join(
         sets.select(F.col("id").alias("first"), F.col("shingles").alias("theirs")), "first"
@@ -198,53 +200,54 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("first", "id", F.size("own").alias("n"), F.size("theirs").alias("m"), F.size(F.array_intersect("own", "theirs")).alias("common"))
     )
     return sized.select(
-        "first", "id", "n",
+        "first", "id", "n", (1 - F.col("common") / (F.col("n") + F.col("m") - F.col("common"))).alias("distance"),
         F.expr(_similar("common", "n", "m")).alias("linked"),
     )
 
 
 def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between classes that share a smallest class but not, so far, a group.
-
-    With all shingles in one order, two similar sets share one of the first
-    shingles of each.  Rare shingles come first in that order, so texts made
-    from one form, which share all but the rare ones, are never compared.
-    """
-    placed = compared.join(groups, "id", "left").select("first", "id", "n", F.coalesce("component", "id").alias("component"))
+    """Links between classes that share a smallest class but not, so far, a group."""
+    placed = compared.join(groups, "id", "left").select(
+        "first", "id", "n", "distance", F.coalesce("component", "id").alias("component")
+    )
     # A class that nothing else of its bucket could reach needs no comparison.
-    mixed = placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = placed.join(mixed, "first", "left_semi").select("id", "n", "component").distinct()
-    starts = stored(_first_shingles(stored(members.join(sets, "id"), "mixed-sets")), "first-shingles")
-
-    # Of two classes from different groups, one is not in the shingle's most frequent group.
-    sizes = starts.groupBy("shingle", "component").count()
-    usual = sizes.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("usual"), F.count("*").alias("groups"))
-    met = starts.join(usual.where("groups > 1"), "shingle")
-    a, b = met.where("component != usual").alias("a"), met.alias("b")
-    pairs = (
+    mixed = (
+        placed.groupBy("first")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / PART_CLASSES).alias("parts"))
+        .where("low < high")
+        .select("first", "parts")
+    )
+    classes = placed.join(mixed, "first", "left_semi").select("id", "n", "component").distinct().join(sets, "id")
+    reached = stored(_within_reach(classes), "within-reach")
+    rows = placed.join(reached, "id", "left_semi").join(mixed, "first").join(sets, "id")
+    # The classes of a large block are compared part by part, in as many tasks.
+    a = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("a")
+    b = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
+    reach = 1 - MIN_SIMILARITY / 100 + 1e-9
+    common = "size(array_intersect(a.shingles, b.shingles))"
+    return (
         a.join(
             b,
-            (F.col("a.shingle") == F.col("b.shingle"))
+            (F.col("a.first") == F.col("b.first"))
+            & (F.col("a.part") == F.col("b.part"))
+            & (F.col("a.id") < F.col("b.id"))
             & (F.col("a.component") != F.col("b.component"))
+            & (F.abs(F.col("a.distance") - F.col("b.distance")) <= reach)
             & F.expr(f"100 * least(a.n, b.n) >= {MIN_SIMILARITY} * greatest(a.n, b.n)")
-            & F.expr("if(a.n < b.n, a.early, b.early)"),
+            & F.expr(_similar(common, "a.n", "b.n")),
         )
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
     )
-    ours, theirs = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
-    sized = pairs.join(ours, "a").join(theirs, "b").select(
-        "a", "b", F.size("of_a").alias("n"), F.size("of_b").alias("m"), F.size(F.array_intersect("of_a", "of_b")).alias("common")
-    )
-    return sized.where(_similar("common", "n", "m")).select("a", "b")
 
 
 def _first_shingles(classes: DataFrame) -> DataFrame:
-    """The shingles of which a similar set of another group must share one: ``shingle``, ``id``, ``n``, ``component``.
+    """The shingles of which a similar set of another group must share one: ``shingle``, ``id``, ``component``.
 
-    Of two similar sets, the smaller one has such a shingle among its
-    ``early`` ones.  Shingles of one group only come first in the order, and
-    then the others from the rarest on.
+    With all shingles in one order, two similar sets share one of the first
+    shingles of each.  Those of one group only come first in the order here,
+    and then the others from the rarest on.  Of two similar sets, the smaller
+    one has the shared shingle among its ``early`` ones.
     """
     words = classes.select("id", "n", "component", F.explode("shingles").alias("shingle"))
     use = words.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -259,7 +262,18 @@ def _first_shingles(classes: DataFrame) -> DataFrame:
         F.posexplode(F.expr(f"slice(shared, 1, greatest(0, int(n - ceil({of_any} * n / 100 - 1e-9) + 1 - ({alone}))))")).alias("place", "word"),
     )
     early = F.expr(f"alone + place < n - ceil({of_smaller!r} * n / 100 - 1e-9) + 1")
-    return firsts.select("word.shingle", "id", "n", "component", early.alias("early"))
+    return firsts.select("word.shingle", "id", "component", early.alias("early"))
+
+
+def _within_reach(classes: DataFrame) -> DataFrame:
+    """``id`` of the classes (``id``, ``n``, ``component``, ``shingles``) that a class of another group may be similar to.
+
+    Texts made from one form share all but their rare shingles and are not
+    among them, however many there are.
+    """
+    starts = stored(_first_shingles(classes), "first-shingles")
+    met = starts.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("early"))
+    return starts.join(met.where("low < high AND early").select("shingle"), "shingle").select("id").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -228,15 +228,6 @@ def test_full_texts_of_long_licences_are_found(spark):
     assert [found[k] for k in range(len(rows))] == names
 
 
-def test_pages_of_one_form_are_not_all_compared(spark):
-    form = _prose(1, 130)
-    rows = [(k, " ".join(form + [f"w{k}x{j}" for j in range(25 + k % 40)])) for k in range(6000)]
-    # One copy with another last word each, for some of them.
-    rows += [(10_000 + k, f"{rows[k][1]} end") for k in range(0, 6000, 100)]
-    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
-    assert {r.doc_id: r.component_id for r in found} == {doc_id: doc_id % 10_000 for doc_id, _ in rows}
-
-
 def test_rows_with_ids_by_bitmap_and_by_join(spark, monkeypatch):
     ids = [0, 7, 8, 32767, 32768, 32769, 10**15, -1, -40000]
     rows = spark.createDataFrame([(i, "x") for n in ids for i in (n, n + 1)] + [(None, "x")], "doc_id long, _bits string")

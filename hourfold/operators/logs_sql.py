@@ -58,9 +58,12 @@ counted AS (
 SELECT c.network, c.hour_ts, c.closed, max(n) AS peak_open, arg_max(m.at, n * 100000 - (m.at - m.hour_ts)) AS peak_ts
 FROM closings c JOIN counted m ON m.network = c.network AND m.hour_ts = c.hour_ts GROUP BY ALL"""
 
-DUPLICATE_SEGMENTS_SQL = f"""WITH {AUDIT_CTES},
+# Every file with the smallest name among files that hold the same lines.
+NAMED_CTE = """
 whole AS (SELECT segment, count(*) AS total_lines, list(value ORDER BY line_no) AS lines, list(line_no ORDER BY line_no) AS numbers FROM access_lines GROUP BY ALL),
-named AS (SELECT *, min(segment) OVER (PARTITION BY lines, numbers) AS copy_of FROM whole),
+named AS (SELECT *, min(segment) OVER (PARTITION BY lines, numbers) AS copy_of FROM whole)"""
+
+DUPLICATE_SEGMENTS_SQL = f"""WITH {AUDIT_CTES}, {NAMED_CTE},
 imported AS (SELECT segment, count(CASE WHEN outcome = 'imported' THEN 1 END) AS n FROM audit GROUP BY ALL)
 SELECT segment, copy_of, total_lines, n AS extra_requests FROM named JOIN imported USING (segment) WHERE segment <> copy_of"""
 
@@ -86,3 +89,26 @@ kept AS (
 )
 SELECT network, service, hour_ts, CAST(coalesce(l.n, 0) AS BIGINT) AS logged_requests, CAST(coalesce(k.n, 0) AS BIGINT) AS stored_requests
 FROM logged l FULL JOIN kept k USING (network, service, hour_ts) WHERE coalesce(l.n, 0) <> coalesce(k.n, 0)"""
+
+STORE_REPAIR_SQL = f"""WITH {AUDIT_CTES}, {LINES_CTE}, {NAMED_CTE}, {STORED_CTE},
+bounds AS (
+  SELECT CAST(ceil(epoch(min(opened_at)) / 3600) * 3600 AS BIGINT) AS since,
+    CAST(floor(least(epoch(max(rotated_at)), {{cutoff}}) / 3600) * 3600 AS BIGINT) AS until FROM log_segments
+),
+minutes AS (
+  SELECT network, service, ts // 60 AS minute, count(*) AS n, count(CASE WHEN status >= 500 THEN 1 END) AS e,
+    sum(response_time) AS rt, count(response_time) AS timed
+  FROM requests, bounds
+  WHERE ts >= since AND ts < until AND segment NOT IN (SELECT segment FROM named WHERE segment <> copy_of) GROUP BY ALL
+),
+anew AS (
+  SELECT network, service, minute // 60 * 3600 AS hour_ts, CAST(sum(n) AS BIGINT) AS request_count, CAST(sum(e) AS BIGINT) AS error_count,
+    sum(rt) / nullif(sum(timed), 0) AS avg_response_time, max(n) / 60 AS peak_rps
+  FROM minutes GROUP BY ALL
+),
+gone AS (SELECT network, service, ts - (ts % 3600) AS hour_ts, count(*) AS n FROM request_log GROUP BY ALL)
+SELECT a.*, true AS rebuilt, coalesce(g.n, 0) AS raw_removed FROM anew a LEFT JOIN gone g USING (network, service, hour_ts)
+UNION ALL
+SELECT s.*, false, 0 FROM stored s, bounds
+WHERE coalesce(s.hour_ts < since OR s.hour_ts >= until, true)
+  OR NOT EXISTS (SELECT 1 FROM host_map h WHERE h.network = s.network AND h.service = s.service)"""

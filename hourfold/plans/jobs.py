@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourfold.model import HOURLY_SCHEMA, KEY, RAW_COLUMNS, load_periods, select_periods
-from hourfold.operators import catalog, chart, clients, concurrency, health, ingest, reconcile, rollup, segments, stats, tiers
+from hourfold.operators import catalog, chart, clients, concurrency, forecast, health, ingest, reconcile, rollup, segments, stats, tiers
 from hourfold.plans import reports
 from hourfold.plans.compaction import compact_into
+from hourfold.plans.repair import repair_into, repaired_hours
 from hourfold.session import new_work_path
 from hourfold.sources.store import KEPT_SECONDS, TierStore, append_raw, read_raw
 from hourfold.sources.tables import TrafficTables
@@ -400,6 +401,11 @@ def error_budget_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF) -
     return health.error_budget(*_report_inputs(spark, root), as_of)
 
 
+def traffic_forecast_job(spark: SparkSession, root: str, as_of: int = STORE_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return forecast.traffic_forecast(t.raw(), t.hourly(), t.keys(), as_of)
+
+
 # --- clients, connections and log files -------------------------------------------
 
 
@@ -438,6 +444,17 @@ def store_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.store_reconcile(ingest.import_events(t.access_lines(), t.host_map()), t.raw(), t.hourly())
 
 
+def store_repair_job(spark: SparkSession, root: str, cutoff: int = STORE_CUTOFF) -> DataFrame:
+    """Rebuild the stored hours that the logs cover and return the repaired hourly tier.
+
+    The repaired store is a new one that begins with the stored tables.
+    """
+    t = _tables(spark, root)
+    store = TierStore(spark, new_work_path(spark, "repair"))
+    store.adopt(t.path("request_log"), t.path("hourly_stats"), t.path("rollup_legacy"))
+    return repaired_hours(store, repair_into(store, t.access_lines(), t.log_segments(), t.host_map(), cutoff))
+
+
 # --- catalog ----------------------------------------------------------------
 
 

@@ -23,13 +23,14 @@ from hourfold.sources.logs import read_log_files
 from hourfold.sources.tables import TrafficTables
 from hourfold.streaming.compact import COMPACT_TRIGGER_SECONDS, start_compaction
 from hourfold.streaming.follow import import_then_follow
+from hourfold.streaming.incidents import start_incidents
 from hourfold.streaming.ingest import INGEST_TRIGGER_SECONDS, start_ingest
 from hourfold.streaming.minutes import start_minute_counts
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hourfold.streaming", description="Follow a folder of closed log files.")
-    parser.add_argument("job", choices=["compact", "ingest", "minutes"])
+    parser.add_argument("job", choices=["compact", "ingest", "minutes", "incidents"])
     parser.add_argument("root", help="folder holding the host map")
     parser.add_argument("--inbox", required=True, help="folder that closed log files are moved into")
     parser.add_argument("--store", required=True, help="folder of the result")
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         history = read_log_files(spark, args.history)
         query = import_then_follow(history, int(time.time()) - LIVE_WINDOW, *where, trigger_seconds=seconds)
     else:
-        start = {"compact": start_compaction, "ingest": start_ingest, "minutes": start_minute_counts}[args.job]
+        start = {"compact": start_compaction, "ingest": start_ingest, "minutes": start_minute_counts, "incidents": start_incidents}[args.job]
         query = start(spark, *where, trigger_seconds=seconds)
     query.awaitTermination()
     return 0

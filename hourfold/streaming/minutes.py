@@ -44,6 +44,10 @@ class MinuteStore(SnapshotStore):
     day_schema = MINUTE_COUNTS_SCHEMA
     day_time_column = "minute_ts"
 
+    def derived(self, previous: int | None, days: list[str], minutes: DataFrame) -> dict[str, DataFrame]:
+        """Further tables of the next version, from the complete ``minutes`` of the ``days`` it changes."""
+        return {}
+
 
 def minute_partials(events: DataFrame) -> DataFrame:
     """Requests and errors per key and minute of a batch of events."""
@@ -76,11 +80,14 @@ def add_minutes(store: MinuteStore, partials: DataFrame, batch: tuple[str, int])
     store.start_attempt(version)
     days = [str(r["date"]) for r in partials.select(utc_date(F.col("minute_ts")).alias("date")).distinct().collect()]
     merged = upsert_minutes(store.read_day_table(previous, days), partials)
-    return store.commit(version, None, {}, store.write_days(version, merged, previous, days), batch)
+    folders = store.write_days(version, merged, previous, days)
+    changed = store.read_days({day: folders[day] for day in days})
+    tables = {name: store.write(version, name, table) for name, table in store.derived(previous, days, changed).items()}
+    return store.commit(version, None, tables, folders, batch)
 
 
-def minute_counts_batch(spark: SparkSession, table_root: str, host_map: DataFrame) -> Callable[[DataFrame, int], None]:
-    store = MinuteStore(spark, table_root)
+def minute_counts_batch(store: MinuteStore, host_map: DataFrame) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that adds a batch of lines to ``store``."""
 
     def process(lines: DataFrame, batch_id: int) -> None:
         stream = stream_id(lines.sparkSession)
@@ -105,11 +112,12 @@ def start_minute_counts(
     checkpoint: str,
     trigger_seconds: float | None = 5,
     max_files_per_trigger: int | None = None,
+    store_type: type[MinuteStore] = MinuteStore,
 ) -> StreamingQuery:
-    """Start maintaining per-minute counts of the segments in ``folder``."""
+    """Start maintaining per-minute counts of the segments in ``folder``, and what ``store_type`` derives from them."""
     lines = log_segment_stream(spark, folder, max_files_per_trigger)
     return (
-        lines.writeStream.foreachBatch(minute_counts_batch(spark, table_root, host_map))
+        lines.writeStream.foreachBatch(minute_counts_batch(store_type(spark, table_root), host_map))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger_seconds))
         .start()

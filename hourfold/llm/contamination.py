@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -142,37 +141,35 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     Null and empty texts have no words and find nothing; windows of an item
     without an id are found, but name no item.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
-    parts = []
+    nothing = [F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("item_ids")]
+    found = docs.select("doc_id", "text", *nothing)
     for part in _passes(items.select(F.col("item_id").cast("string").alias("item_id"), "text")):
-        parts.append(_scan(texts, _shipped(part)))
-    if len(parts) == 1:
-        return parts[0]
-    found = reduce(DataFrame.union, parts)
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-    )
-
-
-def _scan(texts: DataFrame, items) -> DataFrame:
+        found = found.mapInArrow(_scanner(_shipped(part)), found.schema)
+    return found.drop("text")
+
+
+def _scanner(items):
+    """Adds what ``items`` find in each row to what earlier passes found."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         benchmark = Benchmark(items.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 counts, hits, found = benchmark.scan(part.column("text").to_pylist())
+                known = [part.column(name).to_pylist() for name in ("hits", "item_ids")]
+                hits, found = ([sorted({*a, *b}) if a else b for a, b in zip(*both)] for both in zip(known, (hits, found)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
+                        part.column("text"),
                         pa.array(counts, pa.int64()),
                         pa.array(hits, pa.list_(pa.int32())),
                         pa.array(found, pa.list_(pa.string())),
                     ],
-                    ["doc_id", "n_words", "hits", "item_ids"],
+                    ["doc_id", "text", "n_words", "hits", "item_ids"],
                 )
 
-    return texts.mapInArrow(scan, "doc_id long, n_words long, hits array<int>, item_ids array<string>")
+    return scan
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -239,5 +239,15 @@ def _links_between_groups(compared: DataFrame, groups: DataFrame, sets: DataFram
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group; all columns stay as they are."""
-    return rows_with_ids(docs, "doc_id", near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("id")))
+    """Keep the document with the smallest doc_id of every group; all columns stay as they are.
+
+    A row that repeats both doc_id and text stays once.  Documents without
+    an id have no place in a group: each different text of theirs stays.
+    """
+    kept = stored(near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("id")), "kept")
+    repeated = stored(kept.groupBy("id").count().where("count > 1").select("id"), "repeated")
+    others = docs.where("doc_id IS NULL")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "id", "left_anti")
+        others = others.unionByName(rows_with_ids(docs, "doc_id", repeated))
+    return rows_with_ids(docs, "doc_id", kept).unionByName(others.dropDuplicates(["doc_id", "text"]))

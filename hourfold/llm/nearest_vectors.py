@@ -135,7 +135,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.  A row
     is never its own neighbour; ties go to the smaller vec_id; a query with
     fewer than ``k`` others gets all.  Vectors of another length than the
-    most frequent one take no part.  An empty table gives an empty result.
+    most frequent one take no part.  Rows that repeat a query ask once; as
+    neighbours, repeated rows count each.  An empty table gives an empty result.
     """
     vectors = vectors.select("vec_id", "vector")
     sizes = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if(is_query).alias("q"))
@@ -148,7 +149,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         .groupBy("shard").applyInArrow(_pack_trees, "shard int, tree binary"),
         "trees",
     )
-    asked = vectors.where(is_query).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    # A repeated query is searched once, or its neighbours would fill the ranks twice.
+    asked = vectors.where(is_query).dropDuplicates().withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
     home = F.col("block") % shards
     first = _search(trees, asked.withColumn("floor", F.lit(float("-inf"))), home == F.col("shard"), shards, k)
     if shards == 1:

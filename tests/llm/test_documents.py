@@ -70,6 +70,13 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_documents_without_an_id_stay_once(spark):
+    text, other = _sentences(1, 5), _sentences(2, 5)
+    rows = [(1, text), (1, text), (2, text), (3, other), (None, "one"), (None, "one"), (None, None), (4, None), (4, None), (4, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, text), (3, other), (None, "one"), (None, None), (4, None), (4, "")]))
+
+
 def test_every_sketch_coordinate_estimates_similarity():
     shingles = np.arange(1, 1201, dtype=np.uint64)
     both = np.concatenate([shingles[:1000], shingles[200:]])
@@ -111,6 +118,8 @@ def test_contamination_matches_brute_force(spark, monkeypatch, per_pass):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = contamination.find_contamination(texts, benchmark).collect()
     assert {r.doc_id: (r.n_words, list(r.hits), list(r.item_ids)) for r in found} == expected
+    twice = contamination.find_contamination(texts.union(texts.where("doc_id = 2").withColumn("text", F.lit("clean"))), benchmark)
+    assert sorted((r.n_words, len(r.hits)) for r in twice.where("doc_id = 2").collect()) == [(1, 0), (27, 13)]
     clean = {r.doc_id for r in contamination.drop_contaminated(texts, benchmark).collect()}
     assert clean == {d for d, (_, hits, _) in expected.items() if not hits}
     assert contamination.find_contamination(texts, benchmark.limit(0)).where(F.size("hits") > 0).isEmpty()

@@ -139,6 +139,9 @@ def test_search_matches_brute_force(spark, monkeypatch, shard_rows):
         order = [k for k in np.lexsort((np.arange(len(rows)), -scores)) if k != query][:20]
         expected += [(query, rank, int(k), int(scores[k])) for rank, k in enumerate(order, start=1)]
     assert sorted(map(tuple, found.collect())) == expected
+    again = nearest_vectors.whole_vectors(table.union(table.where("vec_id = 20")))
+    asked = nearest_vectors.top_k(again, F.col("vec_id") == 20)
+    assert sorted(map(tuple, asked.collect())) == [row for row in expected if row[0] == 20]
     few = nearest_vectors.whole_vectors(table.where("vec_id < 4"))
     assert nearest_vectors.top_k(few, F.col("vec_id") == 0).count() == 3
     assert nearest_vectors.top_k(few.limit(0), F.col("vec_id") == 0).count() == 0

@@ -5,7 +5,7 @@
 
 ``compact`` keeps both tiers current, and imports ``--history`` first if the
 store is empty; ``ingest`` appends to a raw tier table; ``minutes`` keeps
-counts per minute.  The job runs until it is stopped, and goes on where it
+counts per minute, ``incidents`` also the stretches with too many errors.  The job runs until it is stopped, and goes on where it
 was when it is started again.  ``--once`` ends it when all files that are
 there have been read.
 """

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.functions.timefmt import DAY, HOUR, MINUTE, MONTHS, days_from_civil, days_in_month
+from hourfold.functions.timefmt import HOUR, MINUTE, MONTHS
 
 # The line grammar: host, client, [time], "request", status, bytes, response time.
 
@@ -29,12 +29,12 @@ _LINE_FIELDS = (
 )
 _LINE_FIELDS_OUT = "$2]$3]$4]$1"
 
-# Rewrites a time text into "d/mon/y/h/m/s/sign/hh/mm" at its first match;
-# text without a match becomes eight separators.
+# Rewrites a time text into "month/year/dTH:m:sZ/±hh/±mm" at its first match;
+# text without a match becomes four separators.
 _TIME_FIELDS = (
     r"^(?:[\s\S]*?(\d+)/(\w+)/(\d+):(\d+):(\d+):(\d+)\s+([+-])(\d\d)(\d\d)[\s\S]*|[\s\S]*)$"
 )
-_TIME_FIELDS_OUT = "$1/$2/$3/$4/$5/$6/$7/$8/$9"
+_TIME_FIELDS_OUT = "$2/$3/$1T$4:$5:$6Z/$7$8/$7$9"
 
 # Longest prefix of the response text that reads as a decimal number.
 _DECIMAL_PREFIX = r"^(\d+\.?\d*|\.\d+)"
@@ -65,64 +65,22 @@ def parse_response_time(response_text: Column) -> Column:
     return F.when(prefix == "", F.lit(None).cast("double")).otherwise(prefix.try_cast("double"))
 
 
-_TIME_PARTS = ["day", "month", "year", "hour", "minute", "second", "sign", "offset_hours", "offset_minutes"]
-
-
 def with_event_time(df: DataFrame, text: str = "time_text", target: str = "ts") -> DataFrame:
     """Add ``target``: epoch seconds of the access-log time in ``text``, or null.
 
     The first ``d/Mon/yyyy:H:m:s ±hhmm`` in the text counts; the month is an
     English abbreviation in any letter case.  Null when nothing matches, the
-    month is unknown or the date, time or offset does not exist.  The time
-    pattern runs once per row: its fields are projected first and the
-    arithmetic reads those columns.
+    month is unknown, a number has too many digits or the date, time or
+    offset does not exist.  The time pattern runs once per row, and Spark's
+    own timestamp cast checks the date: written out as arithmetic, it made
+    the compiled code of an import too large for the JVM to optimise.
     """
-    prefix = f"_{target}_"
-    parts = F.split(F.regexp_replace(F.col(text), _TIME_FIELDS, _TIME_FIELDS_OUT), "/")
-    staged = df.withColumn(f"{prefix}parts", parts)
-    fields = []
-    for i, name in enumerate(_TIME_PARTS, start=1):
-        raw = F.element_at(f"{prefix}parts", i)
-        if name == "month":
-            value = F.array_position(F.array(*[F.lit(m.lower()) for m in MONTHS]), F.lower(raw))
-        elif name == "sign":
-            value = F.when(raw == "-", F.lit(-1)).otherwise(F.lit(1))
-        else:
-            value = raw.try_cast("long")
-        fields.append(value.alias(f"{prefix}{name}"))
-    staged = staged.select("*", *fields)
-    ts = _time_from_parts(*[F.col(f"{prefix}{name}") for name in _TIME_PARTS])
-    temporary = [f"{prefix}parts"] + [f"{prefix}{name}" for name in _TIME_PARTS]
-    return staged.withColumn(target, ts).drop(*temporary)
-
-
-def _time_from_parts(
-    day: Column,
-    month: Column,
-    year: Column,
-    hour: Column,
-    minute: Column,
-    second: Column,
-    sign: Column,
-    offset_hours: Column,
-    offset_minutes: Column,
-) -> Column:
-    valid = (
-        (month > 0)
-        & year.between(0, 9999)
-        & day.between(1, 31)
-        & (day <= days_in_month(year, month))
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-        & offset_hours.between(0, 23)
-        & offset_minutes.between(0, 59)
-    )
-    local = (
-        days_from_civil(year, month, day) * F.lit(DAY)
-        + hour * F.lit(HOUR)
-        + minute * F.lit(MINUTE)
-        + second
-    )
-    offset = sign * (offset_hours * F.lit(HOUR) + offset_minutes * F.lit(MINUTE))
-    return F.when(F.coalesce(valid, F.lit(False)), (local - offset).cast("long"))
+    parts = f"_{target}_parts"
+    field = [F.element_at(parts, i) for i in range(1, 6)]
+    month = F.array_position(F.array(*[F.lit(m.lower()) for m in MONTHS]), F.lower(field[0]))
+    local = F.concat_ws("-", field[1], month.cast("string"), field[2]).try_cast("timestamp")
+    hours, minutes = field[3].try_cast("int"), field[4].try_cast("int")
+    exists = (F.length(field[1]) == 4) & hours.between(-23, 23) & minutes.between(-59, 59)
+    ts = F.when(exists, F.unix_seconds(local) - hours * HOUR - minutes * MINUTE)
+    split = F.split(F.regexp_replace(F.col(text), _TIME_FIELDS, _TIME_FIELDS_OUT), "/")
+    return df.withColumn(parts, split).withColumn(target, ts).drop(parts)

@@ -16,8 +16,6 @@ from hourfold.model import DAY, HOUR, MINUTE
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 # English weekday abbreviations, Sunday first.
 WEEKDAYS = ["Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat"]
-# Days per month in a common year, January first.
-MONTH_DAYS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 # 1970-01-01 was a Thursday: weekday index (Sunday = 0) of epoch day 0.
 EPOCH_WEEKDAY = 4
 
@@ -61,32 +59,6 @@ def epoch_seconds_exact(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def is_leap_year(year: Column) -> Column:
-    return ((F.pmod(year, F.lit(4)) == 0) & (F.pmod(year, F.lit(100)) != 0)) | (F.pmod(year, F.lit(400)) == 0)
-
-
-def days_in_month(year: Column, month: Column) -> Column:
-    """Length of ``month`` (1..12) of ``year`` in the proleptic Gregorian calendar."""
-    common = F.try_element_at(F.array(*[F.lit(d) for d in MONTH_DAYS]), month.cast("int"))
-    return common + F.when((month == 2) & is_leap_year(year), F.lit(1)).otherwise(F.lit(0))
-
-
-def days_from_civil(year: Column, month: Column, day: Column) -> Column:
-    """Days since 1970-01-01 of a valid proleptic Gregorian date."""
-    shifted = year - F.when(month <= 2, F.lit(1)).otherwise(F.lit(0))
-    era = int_div(shifted, 400)
-    year_of_era = shifted - era * F.lit(400)
-    month_from_march = F.pmod(month + F.lit(9), F.lit(12))
-    day_of_year = int_div(month_from_march * F.lit(153) + F.lit(2), 5) + day - F.lit(1)
-    day_of_era = (
-        year_of_era * F.lit(365)
-        + int_div(year_of_era, 4)
-        - int_div(year_of_era, 100)
-        + day_of_year
-    )
-    return era * F.lit(146097) + day_of_era - F.lit(719468)
-
-
 def month_abbrev(month: Column) -> Column:
     return F.try_element_at(F.array(*[F.lit(m) for m in MONTHS]), month.cast("int"))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 GRAMMAR_RE = r'^(\S+)\s+(\S+)\s+\[([^\]]+)\]\s+"([^"]*)"\s+(\d+)\s+(\d+)\s+([\d.]+)'
 # Time text: day, month, year, hour, minute, second, sign, offset hh, mm.
 TIME_RE = r"(\d+)/(\w+)/(\d+):(\d+):(\d+):(\d+)\s+([+-])(\d\d)(\d\d)"
+# What a real time has: a year of four digits, other numbers of at most two.
+TIME_DIGITS_RE = r"^\d\d?/\w+/\d{4}:\d\d?:\d\d?:\d\d?\s"
 DECIMAL_PREFIX_RE = r"^(\d+\.?\d*|\.\d+)"
 
 
@@ -68,7 +70,8 @@ time_parts AS (
 ),
 timed AS (
   SELECT *,
-    CASE WHEN t_month IS NOT NULL AND t_year BETWEEN 1 AND 9999 AND t_day BETWEEN 1 AND 31
+    CASE WHEN regexp_matches(regexp_extract(time_text, '{TIME_RE}'), '{TIME_DIGITS_RE}')
+              AND t_month IS NOT NULL AND t_day BETWEEN 1 AND 31
               AND t_hour < 24 AND t_minute < 60 AND t_second < 60 AND t_oh < 24 AND t_om < 60
          THEN CAST(epoch(try_strptime(printf('%04d-%02d-%02d', t_year, t_month, t_day), '%Y-%m-%d')) AS BIGINT)
               + t_hour * 3600 + t_minute * 60 + t_second

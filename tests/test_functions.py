@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from hourfold.functions.logline import with_event_time
 from hourfold.functions.numbers import compact_number, fixed, full_number, percent_text, rate
 from hourfold.functions.timefmt import bucket_label, log_time_text
 
@@ -72,3 +73,25 @@ def test_staged_compact_number_matches_the_expression(spark):
     direct = [r[0] for r in df.orderBy("i").select(compact_number(F.col("x"))).collect()]
     assert staged == direct
     assert staged[-1] is None
+
+
+def test_log_times_that_exist_and_those_that_do_not(spark):
+    """Whatever the session zone; the time texts are made up for the test."""
+    texts = {
+        "28/Feb/2026:01:01:00 +0000": 1772240460,
+        "x 8/fEB/2026:1:1:0   -0330 y": 1770525060,
+        "29/Feb/2024:23:59:59 +2359": 1709164859,
+        "7/Sep/2025:00:30:00 +0000": 1757205000,  # skipped by the clocks of Santiago
+        **dict.fromkeys(
+            ["028/Feb/2026:01:01:00 +0000", "28/Feb/026:01:01:00 +0000", "28/Feb/2026:001:01:00 +0000", "29/Feb/2026:01:01:00 +0000",
+             "28/Feb/2026:24:01:00 +0000", "28/Feb/2026:01:01:60 +0000", "28/Foo/2026:01:01:00 +0000", "28/Feb/2026:01:01:00 +2400",
+             "28/Feb/2026:01:01:00 -0960", "-", ""]
+        ),
+    }
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        rows = with_event_time(spark.createDataFrame([(text,) for text in texts], "time_text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert {r.time_text: r.ts for r in rows} == texts

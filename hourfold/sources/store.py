@@ -44,7 +44,9 @@ from hourfold.model import DAY, HOURLY_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from hourfold.session import move_path, path_exists, remove_path
 from hourfold.sources.tables import read_hourly_tier
 
-RAW_PARTITIONS = ["network", "date"]
+# Days only: folders of each network too would grow in number with networks
+# times days, and an import would mostly open small files.
+RAW_PARTITIONS = ["date"]
 
 # Data that a newer version replaced stays readable for so long.
 KEPT_SECONDS = 3600
@@ -80,10 +82,9 @@ def with_event_date(events: DataFrame) -> DataFrame:
 def clustered_by_partition(events: DataFrame) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
-    Without it every task opens a file in every (network, date) folder it
-    meets.  The rebalance hint lets adaptive execution split a hot folder's
-    rows over several tasks and merge small ones, so a network holding a
-    third of all traffic does not land in one task.
+    Without it every task opens a file in every day folder it meets.  The
+    rebalance hint lets adaptive execution split a busy day's rows over
+    several tasks and merge small ones.
     """
     return with_event_date(events.select(*RAW_COLUMNS)).hint("rebalance", *RAW_PARTITIONS)
 
@@ -92,8 +93,8 @@ def append_raw(events: DataFrame, path: str) -> None:
     """Append typed request events to a raw tier table.
 
     Rows are never merged or deduplicated: identical rows are separate
-    requests.  Files are partitioned by network and UTC day, and existing
-    files are never overwritten.
+    requests.  Files are partitioned by UTC day, and existing files are
+    never overwritten.
     """
     (
         clustered_by_partition(events)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from hourfold.model import HOURLY_SCHEMA, RAW_SCHEMA
@@ -25,6 +27,14 @@ def test_appending_a_batch_twice_doubles_it(spark, scratch):
     assert back.filter(F.col("status").isNull()).count() == 2
 
 
+def test_more_networks_do_not_mean_more_folders(spark, scratch):
+    rows = [(f"n{i}", "s", day + i, 200, 0.1) for i in range(20) for day in (DAY1, DAY2)]
+    append_raw(spark.createDataFrame(rows, RAW_SCHEMA), f"{scratch}/raw")
+    folders = sorted(path.name for path in Path(f"{scratch}/raw").iterdir() if path.is_dir())
+    assert folders == ["date=2026-02-28", "date=2026-03-01"]
+    assert sorted(tuple(r) for r in read_raw(spark, f"{scratch}/raw").collect()) == sorted(rows)
+
+
 def test_versions_replace_only_changed_days(spark, scratch):
     store = TierStore(spark, f"{scratch}/store")
     assert store.latest() is None

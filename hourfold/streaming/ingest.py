@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hourfold.operators.ingest import import_events
-from hourfold.sources.store import RAW_PARTITIONS, clustered_by_partition
+from hourfold.sources.store import RAW_PARTITIONS, with_event_date
 from hourfold.streaming.source import log_segment_stream, trigger_options
 
 INGEST_TRIGGER_SECONDS = 5
@@ -30,9 +30,13 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start appending imported events of new segments in ``folder`` to the
-    raw tier table at ``raw_path`` (partitioned by network and UTC day)."""
+    raw tier table at ``raw_path`` (partitioned by UTC day).
+
+    A log file covers few days, so every task writes its own files: dealing
+    the rows out by day would leave a batch to as many tasks as it has days.
+    """
     lines = log_segment_stream(spark, folder, max_files_per_trigger)
-    events = clustered_by_partition(import_events(lines, host_map))
+    events = with_event_date(import_events(lines, host_map))
     return (
         events.writeStream.format("parquet")
         .option("path", raw_path)

@@ -190,6 +190,25 @@ def test_ingest_and_minute_counts_resume_from_checkpoint(spark, scratch):
     assert counts == {10 * 3600 + 300: 9, 11 * 3600 + 3540: 2}
 
 
+def test_ingest_writes_a_batch_of_one_day_with_every_task(spark, scratch):
+    """Busy days are not left to one task, and networks do not add folders."""
+    inbox = Path(scratch) / "inbox"
+    inbox.mkdir()
+    for index in range(3):
+        _drop(inbox, index, [_line("10:05:10"), _line("10:05:11").replace("rpc.main", "rpc.next")] * 2, scratch)
+    hosts = _hosts(spark).union(spark.createDataFrame([("rpc.next.test", "nextnet", "rpc")]))
+    previous = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")  # a task for each file
+    try:
+        start_ingest(spark, str(inbox), hosts, f"{scratch}/raw", f"{scratch}/ck", trigger_seconds=None).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", previous)
+    days = [path for path in Path(f"{scratch}/raw").iterdir() if "=" in path.name]
+    assert [path.name for path in days] == ["date=2026-02-28"]
+    assert len(list(days[0].glob("*.parquet"))) == 3
+    assert {(r["network"], r["count"]) for r in read_raw(spark, f"{scratch}/raw").groupBy("network").count().collect()} == {("mainnet", 6), ("nextnet", 6)}
+
+
 def test_segment_stream_names_each_file(spark, scratch):
     inbox = Path(scratch) / "inbox"
     inbox.mkdir()

@@ -24,8 +24,9 @@ from hourfold.functions.timefmt import HOUR, MINUTE, MONTHS
 # Rewrites a line into "time]status]response]host"; a line that does not fit
 # becomes "]]]".  Time text, status and response time cannot hold ']', so
 # splitting at the first three ']' is exact even if the host holds one.
+# What one part matches, the next one never can, so the quantifiers are possessive.
 _LINE_FIELDS = (
-    r'^(?:(\S+)\s+\S+\s+\[([^\]]+)\]\s+"[^"]*"\s+(\d+)\s+\d+\s+([\d.]+)[\s\S]*|[\s\S]*)$'
+    r'(?s)^(?:(\S++)\s++\S++\s++\[([^\]]++)\]\s++"[^"]*+"\s++(\d++)\s++\d++\s++([\d.]++).*+|.*+)'
 )
 _LINE_FIELDS_OUT = "$2]$3]$4]$1"
 
@@ -36,6 +37,9 @@ _TIME_FIELDS = (
 )
 _TIME_FIELDS_OUT = "$2/$3/$1T$4:$5:$6Z/$7$8/$7$9"
 
+# Text that begins as servers write the time: its fields stand at fixed places.
+_USUAL_TIME = r"^\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}"
+
 # Longest prefix of the response text that reads as a decimal number.
 _DECIMAL_PREFIX = r"^(\d+\.?\d*|\.\d+)"
 
@@ -60,9 +64,21 @@ def parse_status(status_text: Column) -> Column:
 
 
 def parse_response_time(response_text: Column) -> Column:
-    """Longest decimal prefix: ``1.2.3`` gives 1.2, ``.5`` 0.5, ``.`` null."""
+    """Longest decimal prefix of digits and dots: ``1.2.3`` gives 1.2, ``.5`` 0.5, ``.`` null.
+
+    Only text that is no number as a whole is searched for its prefix.
+    """
     prefix = F.regexp_extract(response_text, _DECIMAL_PREFIX, 1)
-    return F.when(prefix == "", F.lit(None).cast("double")).otherwise(prefix.try_cast("double"))
+    return F.coalesce(response_text.try_cast("double"), prefix.try_cast("double"))
+
+
+def _time_fields(text: Column) -> Column:
+    """Array ``[month, year, dTh:m:sZ, ±hh, ±mm]`` of the first time in ``text``."""
+    day_and_clock = F.concat(F.substring(text, 1, 2), F.lit("T"), F.substring(text, 13, 8), F.lit("Z"))
+    minutes = F.concat(F.substring(text, 22, 1), F.substring(text, 25, 2))
+    usual = F.array(F.substring(text, 4, 3), F.substring(text, 8, 4), day_and_clock, F.substring(text, 22, 3), minutes)
+    searched = F.split(F.regexp_replace(text, _TIME_FIELDS, _TIME_FIELDS_OUT), "/")
+    return F.when(text.rlike(_USUAL_TIME), usual).otherwise(searched)
 
 
 def with_event_time(df: DataFrame, text: str = "time_text", target: str = "ts") -> DataFrame:
@@ -71,9 +87,10 @@ def with_event_time(df: DataFrame, text: str = "time_text", target: str = "ts")
     The first ``d/Mon/yyyy:H:m:s ±hhmm`` in the text counts; the month is an
     English abbreviation in any letter case.  Null when nothing matches, the
     month is unknown, a number has too many digits or the date, time or
-    offset does not exist.  The time pattern runs once per row, and Spark's
-    own timestamp cast checks the date: written out as arithmetic, it made
-    the compiled code of an import too large for the JVM to optimise.
+    offset does not exist.  Times as servers write them are cut at fixed
+    places, only others are searched with the time pattern.  Spark's own
+    timestamp cast checks the date: written out as arithmetic, it made the
+    compiled code of an import too large for the JVM to optimise.
     """
     parts = f"_{target}_parts"
     field = [F.element_at(parts, i) for i in range(1, 6)]
@@ -82,5 +99,4 @@ def with_event_time(df: DataFrame, text: str = "time_text", target: str = "ts")
     hours, minutes = field[3].try_cast("int"), field[4].try_cast("int")
     exists = (F.length(field[1]) == 4) & hours.between(-23, 23) & minutes.between(-59, 59)
     ts = F.when(exists, F.unix_seconds(local) - hours * HOUR - minutes * MINUTE)
-    split = F.split(F.regexp_replace(F.col(text), _TIME_FIELDS, _TIME_FIELDS_OUT), "/")
-    return df.withColumn(parts, split).withColumn(target, ts).drop(parts)
+    return df.withColumn(parts, _time_fields(F.col(text))).withColumn(target, ts).drop(parts)

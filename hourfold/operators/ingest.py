@@ -63,7 +63,7 @@ def split_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     passthrough = [c for c in lines.columns if keep_value or c != "value"]
     return captured.select(
         *passthrough,
-        F.coalesce(F.col("value").rlike(BLANK_PATTERN), F.lit(True)).alias("blank"),
+        F.when(fits, F.lit(False)).otherwise(F.coalesce(F.col("value").rlike(BLANK_PATTERN), F.lit(True))).alias("blank"),
         F.coalesce(fits, F.lit(False)).alias("fits"),
         F.when(fits, F.element_at("_fields", 4)).alias("host"),
         F.when(fits, F.element_at("_fields", 1)).alias("time_text"),

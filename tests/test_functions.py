@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from hourfold.functions import logline
 from hourfold.functions.logline import with_event_time
 from hourfold.functions.numbers import compact_number, fixed, full_number, percent_text, rate
 from hourfold.functions.timefmt import bucket_label, log_time_text
@@ -95,3 +96,11 @@ def test_log_times_that_exist_and_those_that_do_not(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert {r.time_text: r.ts for r in rows} == texts
+
+
+def test_usual_log_times_are_read_without_a_search(spark, monkeypatch):
+    """The search, which here finds nothing, is only for other texts; the times are made up for the test."""
+    monkeypatch.setattr(logline, "_TIME_FIELDS_OUT", "////")
+    texts = {"28/Feb/2026:01:01:00 +0000": 1772240460, "28/feb/2026:01:01:00 -0130 y": 1772245860, "at 28/Feb/2026:01:01:00 +0000": None}
+    rows = with_event_time(spark.createDataFrame([(text,) for text in texts], "time_text string")).collect()
+    assert {r.time_text: r.ts for r in rows} == texts
